@@ -67,9 +67,9 @@ def country_totals(ranking: DataFrame, years=DEFAULT_YEARS, k: int = 10) -> Data
 
 
 def leaderboard(ranking: DataFrame, year: int = 2015) -> DataFrame:
-    """One release year of a ranking, in rank order (then delivery, then name)."""
+    """One release year of a ranking, in rank order (then delivery, then name, NULLs last)."""
     return (ranking.where(F.col("year_release_date") == year)
-            .orderBy("rank", "create_date", ranking.columns[1]))
+            .orderBy("rank", "create_date", F.asc_nulls_last(ranking.columns[1])))
 
 
 def title_listing(country_company: DataFrame) -> DataFrame:
