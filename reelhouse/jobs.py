@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.datasets import DATASETS
+from reelhouse.operators.relational import latest_per_key
 from reelhouse.plans import bronze, gold, reports
 from reelhouse.plans.silver import Silver, load_silver
 from reelhouse.session import new_run_dir
@@ -260,5 +261,251 @@ def report_year_leaderboard(spark, root):
 
 def report_titles(spark, root):
     rows = gold.country_company(Silver.derived(spark, root, ENVIRONMENT), None)
-    latest = gold.latest_per_key(rows, ["movie_id", "country_id", "company_id"], "create_date")
+    latest = latest_per_key(rows, ["movie_id", "country_id", "company_id"], "create_date")
     return reports.title_listing(latest)
+
+
+# ---------------------------------------------------------------------------
+# audits
+
+
+def audit_raw_counts(spark, root):
+    """Rows per delivery of every delivered dataset, before loading."""
+    from reelhouse.operators.quality import batch_counts
+
+    tables = {name: read_raw(spark, root, name) for name in DATASETS}
+    return batch_counts(tables, label="dataset")
+
+
+def audit_batch_counts(spark, root):
+    """Rows per delivery of every silver table."""
+    from reelhouse.operators.quality import batch_counts
+
+    silver = Silver.derived(spark, root, ENVIRONMENT)
+    return batch_counts({d.silver_name: silver[d.silver_table] for d in DATASETS.values()})
+
+
+def audit_stage_counts(spark, root):
+    """Rows through the stages of the movie, language and genre join (latest delivery)."""
+    from reelhouse.operators.quality import stage_counts
+
+    latest = deliveries(spark, root)[-1]
+    silver = Silver.derived(spark, root, ENVIRONMENT)
+
+    def of(df):
+        return df.where(df["file_date"] == latest)
+
+    return stage_counts({
+        "movies": of(silver["movies"]),
+        "movie_language": of(silver["movie_language"]),
+        "movie_genre": of(silver["movie_genre"]),
+        "movies_since_2000": gold.delivery_movies(silver, [latest], 2000),
+        "result": gold.movie_genre_language(silver, [latest]),
+    })
+
+
+def _gold_movie_genre_language_rows(spark, root):
+    rows = gold.movie_genre_language(Silver.derived(spark, root, ENVIRONMENT), None)
+    return latest_per_key(rows, ["movie_id", "language_id", "genre_id"], "create_date")
+
+
+def audit_duplicate_groups(spark, root):
+    """Repeated (title, language, genre, delivery) groups of the language-genre table."""
+    from reelhouse.operators.quality import duplicate_groups
+
+    return duplicate_groups(_gold_movie_genre_language_rows(spark, root),
+                            ["title", "language_name", "genre_name", "create_date"])
+
+
+def window_duplicate_rows(spark, root):
+    """Silver movie rows whose id repeats within a delivery, with the repeat count."""
+    from reelhouse.operators.quality import duplicate_rows
+
+    movies = Silver.derived(spark, root, ENVIRONMENT)["movies"]
+    return duplicate_rows(movies, ["movie_id", "file_date"],
+                          ["movie_id", "title", "budget", "release_date", "revenue",
+                           "year_release_date", "file_date"])
+
+
+def audit_duplicate_gap(spark, root):
+    """Total, distinct and repeated rows of silver movies (load time ignored)."""
+    from reelhouse.operators.quality import duplicate_summary
+
+    movies = Silver.derived(spark, root, ENVIRONMENT)["movies"]
+    return duplicate_summary(movies, exclude=["ingestion_date"])
+
+
+def table_row_counts(spark, root):
+    """Row counts of three silver tables under the labels the project uses."""
+    from reelhouse.operators.quality import table_counts
+
+    silver = Silver.derived(spark, root, ENVIRONMENT)
+    return table_counts({"movies": silver["movies"], "genres": silver["movie_genre"],
+                         "languages": silver["language_role"]})
+
+
+def distinct_release_years(spark, root):
+    """The first twenty distinct release years of silver movies (NULL first)."""
+    from pyspark.sql import functions as F
+
+    movies = Silver.derived(spark, root, ENVIRONMENT)["movies"]
+    return (movies.select("year_release_date").distinct()
+            .orderBy(F.asc_nulls_first("year_release_date")).limit(20))
+
+
+def movie_preview(spark, root):
+    """The five bronze movie rows with the smallest ids."""
+    from pyspark.sql import functions as F
+
+    rows = bronze.bronze_rows(read_raw(spark, root, "movie"), "movie")
+    return (rows.select("movieId", "title", "budget", "releaseDate", "revenue")
+            .orderBy(F.asc_nulls_last("movieId"), "title", "budget", "releaseDate", "revenue")
+            .limit(5))
+
+
+def table_read_by_path(spark, root):
+    """Load silver genre, then read it back by its storage location."""
+    from reelhouse.sources.tables import read_path
+
+    store = _store(spark, "table_read_by_path")
+    load_all_deliveries(spark, root, "genre", store)
+    return read_path(spark, store.path(DATASETS["genre"].silver_table))
+
+
+DEDUP_TABLES = ("production_country", "movie_company", "country", "production_company")
+
+
+def dedup_tables(spark, root):
+    """Load four silver tables, rewrite each without whole-row duplicates, report."""
+    from reelhouse.operators.loads import dedup_table
+
+    store = _store(spark, "dedup_tables")
+    results = []
+    for dataset in DEDUP_TABLES:
+        ds = DATASETS[dataset]
+        try:
+            load_all_deliveries(spark, root, dataset, store)
+            before, after = dedup_table(store, ds.silver_table)
+            results.append((ds.silver_name, before, after, "ok"))
+        except Exception:
+            results.append((ds.silver_name, None, None, "failed"))
+    return spark.createDataFrame(
+        results, "table_name string, rows_before bigint, rows_after bigint, status string")
+
+
+def bridge_orphans(spark, root):
+    """Bridge rows per delivery pointing to a movie or dimension never delivered."""
+    from reelhouse.plans import analyses
+
+    return analyses.bridge_orphans(Silver.derived(spark, root, ENVIRONMENT))
+
+
+# ---------------------------------------------------------------------------
+# catalogue analyses
+
+
+def movies_current(spark, root):
+    """The latest delivered version of every movie."""
+    from reelhouse.plans import analyses
+
+    return analyses.movies_current(Silver.derived(spark, root, ENVIRONMENT))
+
+
+def yearly_release_summary(spark, root):
+    from reelhouse.plans import analyses
+
+    return analyses.yearly_release_summary(movies_current(spark, root))
+
+
+def cast_size_per_movie(spark, root):
+    from reelhouse.plans import analyses
+
+    silver = Silver.derived(spark, root, ENVIRONMENT)
+    return analyses.cast_size_per_movie(analyses.movies_current(silver), silver["movie_cast"])
+
+
+def person_filmography(spark, root):
+    from reelhouse.plans import analyses
+
+    silver = Silver.derived(spark, root, ENVIRONMENT)
+    return analyses.person_filmography(silver["movie_cast"], silver["person"])
+
+
+def movie_batch_changes(spark, root):
+    from reelhouse.plans import analyses
+
+    return analyses.movie_batch_changes(Silver.derived(spark, root, ENVIRONMENT)["movies"])
+
+
+def country_name_history(spark, root):
+    from reelhouse.plans import analyses
+
+    return analyses.country_name_history(Silver.derived(spark, root, ENVIRONMENT)["country"])
+
+
+def duplicate_titles(spark, root):
+    from reelhouse.plans import analyses
+
+    return analyses.duplicate_titles(movies_current(spark, root))
+
+
+def genre_pair_counts(spark, root):
+    from reelhouse.plans import analyses
+
+    silver = Silver.derived(spark, root, ENVIRONMENT)
+    return analyses.genre_pair_counts(analyses.movies_current(silver), silver["movie_genre"],
+                                      silver["genre"])
+
+
+def overview_term_counts(spark, root):
+    from reelhouse.plans import analyses
+
+    return analyses.overview_term_counts(read_raw(spark, root, "movie"))
+
+
+def movie_language_roles(spark, root):
+    from reelhouse.plans import analyses
+
+    return analyses.movie_language_roles(read_raw(spark, root, "movie_language"),
+                                         read_raw(spark, root, "language"),
+                                         read_raw(spark, root, "language_role"))
+
+
+def approx_distinct_performers_by_year(spark, root):
+    from reelhouse.plans import analyses
+
+    silver = Silver.derived(spark, root, ENVIRONMENT)
+    return analyses.approx_distinct_performers_by_year(analyses.movies_current(silver),
+                                                       silver["movie_cast"])
+
+
+def approx_revenue_quantiles_by_genre(spark, root):
+    from reelhouse.plans import analyses
+
+    silver = Silver.derived(spark, root, ENVIRONMENT)
+    return analyses.approx_revenue_quantiles_by_genre(analyses.movies_current(silver),
+                                                      silver["movie_genre"], silver["genre"])
+
+
+def approx_top_companies(spark, root):
+    from reelhouse.plans import analyses
+
+    return analyses.top_companies_by_links(Silver.derived(spark, root, ENVIRONMENT)["movie_company"])
+
+
+def movie_quarantine(spark, root):
+    """Check every delivered movie row; load passing rows, set failing ones aside."""
+    from pyspark.sql import functions as F
+
+    from reelhouse.operators.loads import replace_partitions
+    from reelhouse.plans import analyses
+
+    store = _store(spark, "movie_quarantine")
+    raw = read_raw(spark, root, "movie")
+    checked = raw.withColumn("reason", analyses.quarantine_reason())
+    for file_date in delivery_dates(raw):
+        delivery = checked.where(F.col("file_date") == file_date)
+        load_silver(store, "movie", delivery.where(F.col("reason").isNull()), file_date, ENVIRONMENT)
+        replace_partitions(store, "movie_quarantine", delivery.where(F.col("reason").isNotNull()),
+                           "file_date", [file_date])
+    return checked.select("movieId", "file_date", "reason")

@@ -21,6 +21,10 @@ from pyspark.sql import functions as F
 
 from reelhouse.datasets import DATASETS, Dataset
 
+from reelhouse.functions.shipping import ship_with_tasks
+
+ship_with_tasks(__name__)
+
 DATE_FOLDER = r"/([0-9]{4}-[0-9]{2}-[0-9]{2})/"
 
 
