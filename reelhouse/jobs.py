@@ -509,3 +509,57 @@ def movie_quarantine(spark, root):
         replace_partitions(store, "movie_quarantine", delivery.where(F.col("reason").isNotNull()),
                            "file_date", [file_date])
     return checked.select("movieId", "file_date", "reason")
+
+
+# ---------------------------------------------------------------------------
+# weekly runs
+
+
+def _weekly_stores(spark, label):
+    root = new_run_dir(spark, label)
+    return TableStore(spark, f"{root}/silver"), TableStore(spark, f"{root}/gold")
+
+
+def weekly_batch_run(spark, root):
+    """Run every delivery end to end, in date order; row counts per table and delivery."""
+    from reelhouse.plans.batch import run_weekly, table_counts
+
+    silver_store, gold_store = _weekly_stores(spark, "weekly_batch_run")
+    dates = deliveries(spark, root)
+    for file_date in dates:
+        run_weekly(silver_store, gold_store, root, file_date, ENVIRONMENT)
+    return table_counts(silver_store, gold_store, dates[-1])
+
+
+def batch_restart(spark, root):
+    """Every delivery run; the last one stops half way and is started again.
+
+    The finished last delivery is then run once more, which must change
+    nothing; the counts equal those of an uninterrupted run.
+    """
+    from reelhouse.plans.batch import STEPS, run_weekly, table_counts
+
+    silver_store, gold_store = _weekly_stores(spark, "batch_restart")
+    dates = deliveries(spark, root)
+    for file_date in dates[:-1]:
+        run_weekly(silver_store, gold_store, root, file_date, ENVIRONMENT)
+    last = dates[-1]
+    run_weekly(silver_store, gold_store, root, last, ENVIRONMENT, steps=STEPS[: len(STEPS) // 2])
+    run_weekly(silver_store, gold_store, root, last, ENVIRONMENT)
+    run_weekly(silver_store, gold_store, root, last, ENVIRONMENT)
+    return table_counts(silver_store, gold_store, last)
+
+
+def gold_movie_facts_cumulative(spark, root):
+    """Facts of every delivery merged into one table with created and updated days."""
+    import datetime as dt
+
+    from reelhouse.operators.loads import merge_columns
+    from reelhouse.plans.batch import cumulative_facts
+
+    store = _store(spark, "gold_movie_facts_cumulative")
+    silver = Silver.derived(spark, root, ENVIRONMENT)
+    for file_date in deliveries(spark, root):
+        merge_columns(store, "results_movie_cumulative", cumulative_facts(silver, file_date),
+                      ["movie_id", "country_id", "company_id"], dt.date.fromisoformat(file_date))
+    return store.read("results_movie_cumulative")
