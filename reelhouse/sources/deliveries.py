@@ -60,26 +60,28 @@ def delivery_dates(df: DataFrame, column: str = "file_date") -> list[str]:
     return sorted(r[0] for r in rows)
 
 
-def _reader(spark: SparkSession, ds: Dataset):
+def _reader(spark: SparkSession, ds: Dataset, null_value: str):
     reader = spark.read.schema(ds.raw_schema)
     if ds.layout.fmt == "csv":
         return reader.options(header=ds.layout.header, multiLine=ds.layout.multiline,
-                              quote='"', escape='"', mode="PERMISSIVE",
+                              quote='"', escape='"', mode="PERMISSIVE", nullValue=null_value,
                               ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
     return reader.options(multiLine=ds.layout.multiline, mode="PERMISSIVE")
 
 
 def read_delivery_files(spark: SparkSession, root: str, dataset: str | Dataset,
-                        file_date: str | None = None) -> DataFrame:
+                        file_date: str | None = None, null_value: str = "") -> DataFrame:
     """Delivered rows read from the dated file layout.
 
     ``file_date`` selects one delivery folder; without it every dated folder
-    is read and ``file_date`` is taken from each file's folder name.
+    is read and ``file_date`` is taken from each file's folder name.  In CSV
+    files a field equal to ``null_value`` is NULL; with the default an empty
+    field is NULL, as in the delivered files.
     """
     ds = _dataset(dataset)
     folder = file_date if file_date is not None else "*"
     path = f"{root.rstrip('/')}/{folder}/{ds.layout.entry}"
-    reader = _reader(spark, ds)
+    reader = _reader(spark, ds, null_value)
     df = reader.csv(path) if ds.layout.fmt == "csv" else reader.json(path)
     date = (F.lit(file_date) if file_date is not None
             else F.regexp_extract(F.col("_metadata.file_path"), DATE_FOLDER, 1))
@@ -87,13 +89,14 @@ def read_delivery_files(spark: SparkSession, root: str, dataset: str | Dataset,
 
 
 def write_delivery_files(df: DataFrame, root: str, dataset: str | Dataset,
-                         dates: list[str] | None = None) -> None:
+                         dates: list[str] | None = None, null_value: str = "") -> None:
     """Write delivered rows back out in the dataset's dated file layout.
 
     Each delivery becomes ``<root>/<file_date>/<entry>`` as a folder of part
     files.  CSV fields are always quoted so commas, quotes, newlines and
-    blanks survive; multi-line JSON datasets are written as one JSON array
-    per part file.
+    blanks survive; NULL is written as ``null_value`` (an empty string can
+    only be told apart from NULL with a non-empty marker such as ``\\N``).
+    Multi-line JSON datasets are written as one JSON array per part file.
     """
     ds = _dataset(dataset)
     dates = dates if dates is not None else delivery_dates(df)
@@ -104,6 +107,7 @@ def write_delivery_files(df: DataFrame, root: str, dataset: str | Dataset,
         if ds.layout.fmt == "csv":
             (part.write.mode("overwrite")
              .options(header=ds.layout.header, quote='"', escape='"', quoteAll=True,
+                      nullValue=null_value, emptyValue='""',
                       ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
              .csv(target))
         elif not ds.layout.multiline:
