@@ -16,11 +16,12 @@ def test_weekly_counts_match_jobs_and_restart(spark):
     raw = rows_of(jobs.audit_raw_counts(spark, SF))
     for dataset, file_date, n in raw:
         assert counts[(DATASETS[dataset].silver_name, file_date)] == n
-    ranking = jobs.gold_country_ranking(spark, SF).groupBy("create_date").count().collect()
-    for create_date, n in ranking:
-        assert counts[("gold_country_ranking", str(create_date))] == n
-    mgl = jobs.gold_movie_genre_language(spark, SF).groupBy("create_date").count().collect()
-    for create_date, n in mgl:
-        assert counts[("gold_movie_genre_language", str(create_date))] == n
+    # A weekly run labels a delivery with the dimension rows delivered so far, so
+    # only the latest delivery's gold rows must equal the replayed jobs.
+    latest = "2024-12-30"
+    for name in ("gold_country_ranking", "gold_movie_genre_language", "gold_country_company",
+                 "gold_genre_ranking"):
+        table = getattr(jobs, name)(spark, SF)
+        assert counts[(name, latest)] == table.where(f"create_date = '{latest}'").count()
     facts = jobs.gold_movie_facts(spark, SF).count()
     assert counts[("gold_movie_facts", "2024-12-30")] == facts
