@@ -563,3 +563,48 @@ def gold_movie_facts_cumulative(spark, root):
         merge_columns(store, "results_movie_cumulative", cumulative_facts(silver, file_date),
                       ["movie_id", "country_id", "company_id"], dt.date.fromisoformat(file_date))
     return store.read("results_movie_cumulative")
+
+
+# ---------------------------------------------------------------------------
+# graphs
+
+PLACEHOLDER_PERFORMERS = (1,)  # the "Uncredited Performer" placeholder
+
+
+def _credits(spark, root, excluded=PLACEHOLDER_PERFORMERS):
+    from pyspark.sql import functions as F
+
+    cast = Silver.derived(spark, root, ENVIRONMENT)["movie_cast"]
+    return (cast.where(F.col("movie_id").isNotNull() & F.col("person_id").isNotNull()
+                       & ~F.col("person_id").isin(list(excluded)))
+            .select("movie_id", "person_id").distinct())
+
+
+def costar_components(spark, root):
+    """Connected groups of performers linked by shared movies."""
+    from reelhouse.operators.graph import connected_components
+
+    return connected_components(_credits(spark, root), "person_id", "movie_id")
+
+
+def costar_distance(spark, root, start=None):
+    """Co-star steps from a start performer (default: the smallest id) to every reachable one."""
+    from pyspark.sql import functions as F
+
+    from reelhouse.operators.graph import hop_distances
+
+    credits = _credits(spark, root)
+    if start is None:
+        start = credits.agg(F.min("person_id")).first()[0]
+    return hop_distances(credits, "person_id", "movie_id", start)
+
+
+def company_coproduction_components(spark, root):
+    """Connected groups of companies linked by jointly produced movies."""
+    from pyspark.sql import functions as F
+
+    from reelhouse.operators.graph import connected_components
+
+    links = Silver.derived(spark, root, ENVIRONMENT)["movie_company"] \
+        .where(F.col("movie_id").isNotNull() & F.col("company_id").isNotNull())
+    return connected_components(links, "company_id", "movie_id")
