@@ -608,3 +608,50 @@ def company_coproduction_components(spark, root):
     links = Silver.derived(spark, root, ENVIRONMENT)["movie_company"] \
         .where(F.col("movie_id").isNotNull() & F.col("company_id").isNotNull())
     return connected_components(links, "company_id", "movie_id")
+
+
+# ---------------------------------------------------------------------------
+# models
+
+
+def _revenue_model_inputs(spark, root):
+    from pyspark.sql import functions as F
+
+    from reelhouse.functions import as_number
+    from reelhouse.operators.models import revenue_features
+    from reelhouse.plans import analyses
+
+    silver = Silver.derived(spark, root, ENVIRONMENT)
+    current = analyses.movies_current(silver)
+    durations = (silver["movies"].where(F.col("movie_id").isNotNull())
+                 .groupBy("movie_id").agg(F.max(F.struct("file_date", "duration_time")).alias("d"))
+                 .select("movie_id", as_number("d.duration_time").alias("duration")))
+    movies = (current.select("movie_id", "budget", "year_release_date",
+                             as_number("revenue").alias("revenue"))
+              .where((F.col("budget") > 0) & (F.col("revenue") > 0))
+              .join(durations, "movie_id", "left"))
+    genres = (silver["movie_genre"].join(silver["genre"].select("genre_id", "genre_name").distinct(),
+                                         "genre_id")
+              .select("movie_id", F.col("genre_name").alias("name")).distinct())
+    countries = (silver["production_country"]
+                 .join(silver["country"].select("country_id", "country_name").distinct(), "country_id")
+                 .select("movie_id", F.col("country_name").alias("name")).distinct())
+    features = revenue_features(movies, genres, countries)
+    held = F.col("movie_id") % 5 == 0
+    return features.where(~held), features.where(held)
+
+
+def revenue_model(spark, root):
+    """Revenue predicted for held-out movies (ids divisible by 5) by a model trained on the rest."""
+    import logging
+
+    from reelhouse.operators.models import fit_revenue_model, held_out_score, predict_revenue
+
+    train, held_out = _revenue_model_inputs(spark, root)
+    train = train.checkpoint()
+    model = fit_revenue_model(train)
+    predictions = predict_revenue(model, held_out)
+    score = held_out_score(predictions, held_out, train)
+    logging.getLogger("reelhouse").info("revenue model: held-out log MAE %.4f, median baseline %.4f",
+                                        score.model_error, score.baseline_error)
+    return predictions
