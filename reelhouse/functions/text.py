@@ -11,6 +11,7 @@ import unicodedata
 
 import pandas as pd
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 from reelhouse.functions.shipping import ship_with_tasks
 
@@ -32,13 +33,13 @@ def _normalise_title(text):
     return " ".join(unicodedata.normalize("NFC", text).casefold().split())
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def fold_text(texts: pd.Series) -> pd.Series:
     """Unicode NFC form, then full case folding."""
     return texts.map(_fold, na_action="ignore")
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def normalise_title(titles: pd.Series) -> pd.Series:
     """NFC, case-folded, trimmed, inner white-space runs made one space."""
     return titles.map(_normalise_title, na_action="ignore")

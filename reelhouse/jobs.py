@@ -379,16 +379,21 @@ def dedup_tables(spark, root):
     """Load four silver tables, rewrite each without whole-row duplicates, report."""
     from reelhouse.operators.loads import dedup_table
 
+    from concurrent.futures import ThreadPoolExecutor
+
     store = _store(spark, "dedup_tables")
-    results = []
-    for dataset in DEDUP_TABLES:
+
+    def one(dataset):
         ds = DATASETS[dataset]
         try:
             load_all_deliveries(spark, root, dataset, store)
             before, after = dedup_table(store, ds.silver_table)
-            results.append((ds.silver_name, before, after, "ok"))
+            return ds.silver_name, before, after, "ok"
         except Exception:
-            results.append((ds.silver_name, None, None, "failed"))
+            return ds.silver_name, None, None, "failed"
+
+    with ThreadPoolExecutor(max_workers=len(DEDUP_TABLES)) as pool:
+        results = list(pool.map(one, DEDUP_TABLES))
     return spark.createDataFrame(
         results, "table_name string, rows_before bigint, rows_after bigint, status string")
 
@@ -655,3 +660,81 @@ def revenue_model(spark, root):
     logging.getLogger("reelhouse").info("revenue model: held-out log MAE %.4f, median baseline %.4f",
                                         score.model_error, score.baseline_error)
     return predictions
+
+
+def movie_clusters(spark, root, k: int = 8):
+    """Current movies grouped by budget, revenue, runtime, year and genres (k-means)."""
+    from pyspark.sql import functions as F
+
+    from reelhouse.functions import as_number
+    from reelhouse.operators.models import cluster_movies
+    from reelhouse.plans import analyses
+
+    silver = Silver.derived(spark, root, ENVIRONMENT)
+    current = analyses.movies_current(silver)
+    runtime = (silver["movies"].where(F.col("movie_id").isNotNull())
+               .groupBy("movie_id").agg(F.max(F.struct("file_date", "duration_time")).alias("d"))
+               .select("movie_id", as_number("d.duration_time").alias("runtime")))
+    genres = (silver["movie_genre"].join(silver["genre"].select("genre_id", "genre_name").distinct(),
+                                         "genre_id")
+              .groupBy("movie_id").agg(F.collect_set("genre_name").alias("genres")))
+    def positive_log(c):
+        return F.when(c > 0, F.log(c))
+
+    features = (current.join(runtime, "movie_id", "left").join(genres, "movie_id", "left")
+                .select("movie_id",
+                        positive_log(F.col("budget").cast("double")).alias("log_budget"),
+                        positive_log(as_number("revenue")).alias("log_revenue"),
+                        "runtime", F.col("year_release_date").cast("double").alias("year"),
+                        F.coalesce("genres", F.array().cast("array<string>")).alias("genres")))
+    return cluster_movies(features.checkpoint(), k)
+
+
+def _genre_tagging_inputs(spark, root):
+    from pyspark.sql import functions as F
+
+    from reelhouse.functions.text import fold_text
+    from reelhouse.operators.relational import latest_version
+
+    silver = Silver.derived(spark, root, ENVIRONMENT)
+    raw = read_raw(spark, root, "movie").select(F.col("movieId").alias("movie_id"), "file_date",
+                                                "overview")
+    docs = (latest_version(raw, "movie_id", "file_date", ["movie_id", "file_date", "overview"])
+            .where(F.col("overview").isNotNull())
+            .select("movie_id", fold_text("overview").alias("text")))
+    labels = (silver["movie_genre"].join(silver["genre"].select("genre_id", "genre_name").distinct(),
+                                         "genre_id")
+              .where(F.col("movie_id").isNotNull() & F.col("genre_name").isNotNull())
+              .select("movie_id", "genre_name").distinct())
+    held = F.col("movie_id") % 5 == 0
+    return docs, labels, held
+
+
+def genre_from_overview(spark, root):
+    """Three most likely genres, learned from overview text, for each held-out movie.
+
+    Trained on movies whose id is not divisible by 5; the held-out movies are
+    scored, and precision of the top genre is logged beside always guessing
+    the most common genre.
+    """
+    import logging
+
+    from pyspark.sql import functions as F
+
+    from reelhouse.operators.models import fit_genre_tagger, tag_genres
+
+    docs, labels, held = _genre_tagging_inputs(spark, root)
+    train_docs = docs.where(~held).checkpoint()
+    model = fit_genre_tagger(train_docs, labels.where(~held))
+    tags = tag_genres(model, docs.where(held)).checkpoint()
+    top = tags.where(F.col("rnk") == 1).join(labels, ["movie_id", "genre_name"], "left_semi").count()
+    scored = tags.select("movie_id").distinct().count()
+    common = labels.where(~held).groupBy("genre_name").count().orderBy(F.desc("count")).first()
+    base = 0
+    if common is not None:
+        base = (labels.where(held & (F.col("genre_name") == common[0]))
+                .join(tags.select("movie_id").distinct(), "movie_id", "left_semi").count())
+    logging.getLogger("reelhouse").info(
+        "genre tagging: top-genre precision %.3f, most-common-genre baseline %.3f",
+        top / max(scored, 1), base / max(scored, 1))
+    return tags

@@ -62,3 +62,65 @@ def held_out_score(predictions: DataFrame, held_out: DataFrame, train: DataFrame
         F.avg(F.abs(F.log("predicted_revenue") - F.log("revenue"))).alias("model"),
         F.avg(F.abs(F.log(F.lit(float(median))) - F.log("revenue"))).alias("baseline")).first()
     return HeldOutScore(model_error=row["model"], baseline_error=row["baseline"])
+
+
+def cluster_movies(features: DataFrame, k: int = 8, seed: int = 7) -> DataFrame:
+    """K-means groups of movies over standardised numeric and genre features.
+
+    ``features`` holds movie_id, log_budget, log_revenue, runtime, year and a
+    ``genres`` array; missing numbers are filled with the column median.
+    Returns (movie_id, cluster).
+    """
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.feature import StandardScaler
+
+    numeric = ["log_budget", "log_revenue", "runtime", "year"]
+    stages = [
+        Imputer(inputCols=numeric, outputCols=[c + "_f" for c in numeric], strategy="median"),
+        CountVectorizer(inputCol="genres", outputCol="genre_vec", binary=True),
+        VectorAssembler(inputCols=[c + "_f" for c in numeric] + ["genre_vec"], outputCol="raw"),
+        StandardScaler(inputCol="raw", outputCol="features", withMean=False, withStd=True),
+        KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=seed, maxIter=30),
+    ]
+    model = Pipeline(stages=stages).fit(features)
+    return model.transform(features).select("movie_id", F.col("cluster").cast("int"))
+
+
+def fit_genre_tagger(train_docs: DataFrame, train_labels: DataFrame, seed: int = 7):
+    """A multinomial logistic regression from overview terms to genre names.
+
+    ``train_docs`` holds (movie_id, text) with text already folded;
+    ``train_labels`` (movie_id, genre_name).  A movie with several genres
+    contributes one training row per genre, so the class probabilities
+    rank a movie's likely genres.
+    """
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import HashingTF, IDF, RegexTokenizer, StringIndexer
+
+    from reelhouse.functions.text import TERM_SEPARATOR
+
+    rows = train_docs.join(train_labels, "movie_id")
+    stages = [
+        RegexTokenizer(inputCol="text", outputCol="terms", pattern=TERM_SEPARATOR, gaps=True,
+                       toLowercase=False),
+        HashingTF(inputCol="terms", outputCol="tf", numFeatures=1 << 18),
+        IDF(inputCol="tf", outputCol="features", minDocFreq=2),
+        StringIndexer(inputCol="genre_name", outputCol="label", handleInvalid="skip"),
+        LogisticRegression(family="multinomial", maxIter=60, regParam=0.02, elasticNetParam=0.0),
+    ]
+    return Pipeline(stages=stages).fit(rows)
+
+
+def tag_genres(model, docs: DataFrame, k: int = 3) -> DataFrame:
+    """The ``k`` most likely genres of each document: (movie_id, genre_name, score, rnk)."""
+    from pyspark.ml.functions import vector_to_array
+    from pyspark.sql import Window
+
+    labels = model.stages[3].labels
+    scored = model.transform(docs.withColumn("genre_name", F.lit(None).cast("string")))
+    probs = scored.select("movie_id", F.posexplode(vector_to_array("probability")).alias("idx", "score"))
+    names = F.element_at(F.array(*[F.lit(n) for n in labels]), F.col("idx") + 1)
+    ranked = probs.withColumn("rnk", F.row_number().over(
+        Window.partitionBy("movie_id").orderBy(F.desc("score"), "idx")))
+    return (ranked.where(F.col("rnk") <= k)
+            .select("movie_id", names.alias("genre_name"), "score", F.col("rnk").cast("int")))

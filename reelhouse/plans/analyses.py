@@ -175,9 +175,15 @@ def approx_distinct_performers_by_year(current: DataFrame, cast: DataFrame,
     """
     credits = cast.where(F.col("person_id").isNotNull()).select("movie_id", "person_id")
     joined = current.select("movie_id", "year_release_date").join(credits, "movie_id")
-    return joined.groupBy("year_release_date").agg(
-        F.approx_count_distinct("person_id", rsd).alias("performers"),
-        F.countDistinct("movie_id").alias("movie_count"))
+    # Two aggregates instead of one: an exact distinct count next to a sketch
+    # would make Spark carry a sketch buffer for every (year, movie) group.
+    performers = joined.groupBy("year_release_date").agg(
+        F.approx_count_distinct("person_id", rsd).alias("performers"))
+    movies = (joined.select("year_release_date", "movie_id").distinct()
+              .groupBy("year_release_date").agg(F.count(F.lit(1)).alias("movie_count"))
+              .withColumnRenamed("year_release_date", "__year"))
+    both = performers.join(movies, performers["year_release_date"].eqNullSafe(movies["__year"]))
+    return both.select("year_release_date", "performers", "movie_count")
 
 
 def approx_revenue_quantiles_by_genre(current: DataFrame, movie_genre: DataFrame,

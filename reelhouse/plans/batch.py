@@ -11,6 +11,7 @@ a finished delivery again changes nothing.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from typing import Sequence
 
 from pyspark.sql import DataFrame
@@ -50,41 +51,57 @@ def _day(file_date: str, load_time) -> dt.date:
 
 def run_weekly(silver_store: TableStore, gold_store: TableStore, raw_root: str, file_date: str,
                environment: str = "dev", load_time=None,
-               steps: Sequence[str] | None = None) -> None:
-    """Run the steps of one weekly delivery (all of them by default), in order."""
-    spark = silver_store.spark
+               steps: Sequence[str] | None = None, parallelism: int = 4) -> None:
+    """Run the steps of one weekly delivery (all of them by default).
+
+    Silver loads, then gold builds, then reports: the steps within each phase
+    are independent of each other, so up to ``parallelism`` of them are
+    submitted to Spark at once from a thread pool.  The first failing step
+    fails the run.
+    """
     wanted = list(STEPS if steps is None else steps)
     unknown = set(wanted) - set(STEPS)
     if unknown:
         raise ValueError(f"unknown steps {sorted(unknown)}")
-    todo = [s for s in STEPS if s in wanted]
     silver = Silver.stored(silver_store)
-    for step in todo:
-        kind, name = step.split(":")
-        if kind == "silver":
-            delivery = read_raw(spark, raw_root, name, file_date)
-            load_silver(silver_store, name, delivery, file_date, environment, load_time)
-        elif step == "gold:movie_genre_language":
-            gold.save_latest(gold_store, gold.MOVIE_GENRE_LANGUAGE,
-                             gold.movie_genre_language(silver, [file_date]),
-                             ["movie_id", "language_id", "genre_id"], [file_date])
-        elif step == "gold:country_company":
-            gold.save_latest(gold_store, gold.COUNTRY_COMPANY,
-                             gold.country_company(silver, [file_date]),
-                             ["movie_id", "country_id", "company_id"], [file_date])
-        elif step == "gold:genre_ranking":
-            gold.save_latest(gold_store, gold.GENRE_RANKING,
-                             gold.yearly_ranking(silver, "genre", [file_date]),
-                             ["year_release_date", "genre_name"], [file_date])
-        elif step == "gold:country_ranking":
-            gold.save_yearly_ranking(gold_store, gold.COUNTRY_RANKING,
-                                     gold.yearly_ranking(silver, "country", [file_date]),
-                                     "country_name", [file_date])
-        elif step == "gold:movie_facts":
-            gold.rebuild_facts(gold_store, gold.movie_facts(silver, file_date),
-                               _day(file_date, load_time))
-        else:
-            _save_report(gold_store, name)
+    for phase in (SILVER_STEPS, GOLD_STEPS, REPORT_STEPS):
+        todo = [s for s in phase if s in wanted]
+        if not todo:
+            continue
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            futures = [pool.submit(_run_step, step, silver_store, gold_store, silver, raw_root,
+                                   file_date, environment, load_time) for step in todo]
+            for future in futures:
+                future.result()
+
+
+def _run_step(step: str, silver_store: TableStore, gold_store: TableStore, silver: Silver,
+              raw_root: str, file_date: str, environment: str, load_time) -> None:
+    kind, name = step.split(":")
+    if kind == "silver":
+        delivery = read_raw(silver_store.spark, raw_root, name, file_date)
+        load_silver(silver_store, name, delivery, file_date, environment, load_time)
+    elif step == "gold:movie_genre_language":
+        gold.save_latest(gold_store, gold.MOVIE_GENRE_LANGUAGE,
+                         gold.movie_genre_language(silver, [file_date]),
+                         ["movie_id", "language_id", "genre_id"], [file_date])
+    elif step == "gold:country_company":
+        gold.save_latest(gold_store, gold.COUNTRY_COMPANY,
+                         gold.country_company(silver, [file_date]),
+                         ["movie_id", "country_id", "company_id"], [file_date])
+    elif step == "gold:genre_ranking":
+        gold.save_latest(gold_store, gold.GENRE_RANKING,
+                         gold.yearly_ranking(silver, "genre", [file_date]),
+                         ["year_release_date", "genre_name"], [file_date])
+    elif step == "gold:country_ranking":
+        gold.save_yearly_ranking(gold_store, gold.COUNTRY_RANKING,
+                                 gold.yearly_ranking(silver, "country", [file_date]),
+                                 "country_name", [file_date])
+    elif step == "gold:movie_facts":
+        gold.rebuild_facts(gold_store, gold.movie_facts(silver, file_date),
+                           _day(file_date, load_time))
+    else:
+        _save_report(gold_store, name)
 
 
 def _save_report(store: TableStore, name: str) -> None:

@@ -253,3 +253,84 @@ TITLES_SQL = ("WITH cc AS (" + COUNTRY_COMPANY_SQL + ")\n"
               "SELECT movie_id, country_id, company_id, title, budget, revenue, duration_time, "
               "release_date, country_name, company_name, create_date FROM cc "
               "ORDER BY title ASC NULLS FIRST")
+
+# --- audits -------------------------------------------------------------------
+
+AUDIT_RAW_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS dataset, file_date, COUNT(*) AS row_count FROM raw_{name} GROUP BY file_date"
+    for name in ("movie", "language", "genre", "country", "person", "movie_genre", "movie_cast",
+                 "language_role", "production_company", "movie_company", "movie_language",
+                 "production_country"))
+
+AUDIT_BATCH_COUNTS_SQL = SILVER + "\n" + "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, file_date, COUNT(*) AS row_count FROM {t} GROUP BY file_date"
+    for t in ("silver_movies", "silver_languages", "silver_genre", "silver_country", "silver_person",
+              "silver_movie_genre", "silver_movie_cast", "silver_language_role",
+              "silver_production_company", "silver_movie_company", "silver_movie_language",
+              "silver_production_country"))
+
+TABLE_ROW_COUNTS_SQL = SILVER + """
+SELECT 'movies' AS label, COUNT(*) AS row_count FROM silver_movies
+UNION ALL SELECT 'genres', COUNT(*) FROM silver_movie_genre
+UNION ALL SELECT 'languages', COUNT(*) FROM silver_language_role"""
+
+DUPLICATE_GAP_SQL = SILVER + """
+SELECT COUNT(*) AS total_rows,
+       (SELECT COUNT(*) FROM (SELECT DISTINCT movie_id, title, budget, popularity, release_date,
+               revenue, duration_time, movie_status, tag_line, vote_average, vote_count,
+               year_release_date, environment, file_date FROM silver_movies)) AS distinct_rows,
+       COUNT(*) - (SELECT COUNT(*) FROM (SELECT DISTINCT movie_id, title, budget, popularity,
+               release_date, revenue, duration_time, movie_status, tag_line, vote_average,
+               vote_count, year_release_date, environment, file_date FROM silver_movies))
+         AS repeated_rows
+FROM silver_movies"""
+
+DUPLICATE_ROWS_SQL = SILVER + """
+SELECT movie_id, title, budget, release_date, revenue, year_release_date, file_date,
+       COUNT(*) OVER (PARTITION BY movie_id, file_date) AS cnt
+FROM silver_movies
+QUALIFY cnt > 1"""
+
+DISTINCT_RELEASE_YEARS_SQL = SILVER + """
+SELECT DISTINCT year_release_date FROM silver_movies ORDER BY year_release_date NULLS FIRST LIMIT 20"""
+
+STAGE_COUNTS_SQL = ("WITH mgl AS (" + MOVIE_GENRE_LANGUAGE_SQL.replace(
+    "QUALIFY create_date = MAX(create_date) OVER (PARTITION BY movie_id, language_id, genre_id)",
+    "WHERE create_date = (SELECT CAST(MAX(file_date) AS DATE) FROM raw_movie)") + "),\n"
+    + "latest AS (SELECT MAX(file_date) AS d FROM raw_movie)\n" + """
+SELECT 'movies' AS stage, COUNT(*) AS row_count FROM raw_movie WHERE file_date = (SELECT d FROM latest)
+UNION ALL SELECT 'movie_language', COUNT(*) FROM raw_movie_language WHERE file_date = (SELECT d FROM latest)
+UNION ALL SELECT 'movie_genre', COUNT(*) FROM raw_movie_genre WHERE file_date = (SELECT d FROM latest)
+UNION ALL SELECT 'movies_since_2000', COUNT(*) FROM raw_movie
+  WHERE file_date = (SELECT d FROM latest) AND regexp_full_match(releaseDate, """ + _DATE + """)
+    AND year(TRY_CAST(releaseDate AS DATE)) >= 2000
+UNION ALL SELECT 'result', COUNT(*) FROM mgl""")
+
+DUPLICATE_GROUPS_SQL = ("WITH mgl AS (" + MOVIE_GENRE_LANGUAGE_SQL + ")\n" + """
+SELECT title, language_name, genre_name, create_date, COUNT(*) AS cnt
+FROM mgl GROUP BY ALL HAVING COUNT(*) > 1""")
+
+BRIDGE_ORPHANS_SQL = SILVER + """,
+movie_ids AS (SELECT DISTINCT movie_id FROM silver_movies WHERE movie_id IS NOT NULL),
+flags AS (
+  SELECT 'movie_cast' AS bridge, file_date, movie_id, person_id AS dim_id, 'person' AS dim,
+         person_id IN (SELECT person_id FROM silver_person WHERE person_id IS NOT NULL) AS known
+  FROM silver_movie_cast
+  UNION ALL SELECT 'movie_genre', file_date, movie_id, genre_id, 'genre',
+         genre_id IN (SELECT genre_id FROM silver_genre WHERE genre_id IS NOT NULL)
+  FROM silver_movie_genre
+  UNION ALL SELECT 'movie_language', file_date, movie_id, language_id, 'language',
+         language_id IN (SELECT language_id FROM silver_languages WHERE language_id IS NOT NULL)
+  FROM silver_movie_language
+  UNION ALL SELECT 'movie_company', file_date, movie_id, company_id, 'company',
+         company_id IN (SELECT company_id FROM silver_production_company WHERE company_id IS NOT NULL)
+  FROM silver_movie_company
+  UNION ALL SELECT 'production_country', file_date, movie_id, country_id, 'country',
+         country_id IN (SELECT country_id FROM silver_country WHERE country_id IS NOT NULL)
+  FROM silver_production_country),
+orphans AS (
+  SELECT bridge, 'movie' AS missing, file_date FROM flags
+  WHERE movie_id IS NULL OR movie_id NOT IN (SELECT movie_id FROM movie_ids)
+  UNION ALL
+  SELECT bridge, dim, file_date FROM flags WHERE dim_id IS NULL OR NOT known)
+SELECT bridge, missing, file_date, COUNT(*) AS row_count FROM orphans GROUP BY ALL"""

@@ -64,25 +64,118 @@ def start_movie_ingest(store: TableStore, landing: str, checkpoint: str, environ
     return writer.start()
 
 
+def _start(spark: SparkSession, landing: str, dataset: str, checkpoint: str, merge,
+           files_per_trigger: int | None, available_now: bool) -> StreamingQuery:
+    writer = (delivery_stream(spark, landing, dataset, files_per_trigger).writeStream
+              .foreachBatch(merge).option("checkpointLocation", checkpoint))
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
+
+
+def _bucket(key: str, buckets: int) -> F.Column:
+    return F.pmod(F.xxhash64(key), F.lit(buckets))
+
+
+def start_latest_rows(store: TableStore, landing: str, checkpoint: str, dataset: str,
+                      table: str, key: str, columns: list[str], buckets: int = 16,
+                      files_per_trigger: int | None = None,
+                      available_now: bool = True) -> StreamingQuery:
+    """Keep, per non-NULL ``key``, the silver row of the latest delivery that brought it.
+
+    Each micro-batch keeps one row per key (its latest delivery) and upserts it
+    into a table bucketed by the key's hash, so a trigger rewrites only the
+    buckets it touches.  Deliveries arrive in date order, so the newest row
+    replaces the stored one.
+    """
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        rows = silver_rows(batch, dataset)
+        latest = latest_version(rows, key, "file_date", columns)
+        upsert(store, table, latest.withColumn("bucket", _bucket(key, buckets)), [key, "bucket"],
+               partition_by="bucket")
+
+    return _start(store.spark, landing, dataset, checkpoint, merge, files_per_trigger, available_now)
+
+
+def start_distinct_rows(store: TableStore, landing: str, checkpoint: str, dataset: str,
+                        table: str, columns: list[str], bucket_by: str, buckets: int = 16,
+                        files_per_trigger: int | None = None,
+                        available_now: bool = True) -> StreamingQuery:
+    """Accumulate the distinct values of ``columns`` seen in any delivery.
+
+    Merging on all the columns makes a replayed micro-batch change nothing.
+    """
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        rows = silver_rows(batch, dataset).select(*columns).distinct()
+        upsert(store, table, rows.withColumn("bucket", _bucket(bucket_by, buckets)),
+               columns + ["bucket"], partition_by="bucket")
+
+    return _start(store.spark, landing, dataset, checkpoint, merge, files_per_trigger, available_now)
+
+
 def start_person_latest(store: TableStore, landing: str, checkpoint: str,
                         files_per_trigger: int | None = None,
                         available_now: bool = True) -> StreamingQuery:
-    """Keep each person's row from the latest delivery that brought it.
+    """Each person's name from the latest delivery (see :func:`start_latest_rows`)."""
+    return start_latest_rows(store, landing, checkpoint, "person", PERSON_CURRENT_TABLE,
+                             "person_id", ["person_id", "name", "file_date"],
+                             PERSON_BUCKETS, files_per_trigger, available_now)
+
+
+# State tables kept by the movie, cast, bridge and country streams.
+MOVIES_CURRENT_TABLE = "movies_current_stream"
+CREDITS_TABLE = "credits_stream"
+MOVIE_COUNTRY_TABLE = "movie_country_stream"
+COUNTRY_NAMES_TABLE = "country_names_stream"
+
+
+def start_movies_current(store: TableStore, landing: str, checkpoint: str, **options) -> StreamingQuery:
+    return start_latest_rows(store, landing, checkpoint, "movie", MOVIES_CURRENT_TABLE, "movie_id",
+                             ["movie_id", "title", "budget", "revenue", "year_release_date",
+                              "file_date"], **options)
+
+
+def start_credits(store: TableStore, landing: str, checkpoint: str, **options) -> StreamingQuery:
+    return start_distinct_rows(store, landing, checkpoint, "movie_cast", CREDITS_TABLE,
+                               ["movie_id", "person_id", "character_name"], "movie_id", **options)
+
+
+def start_movie_countries(store: TableStore, landing: str, checkpoint: str, **options) -> StreamingQuery:
+    return start_distinct_rows(store, landing, checkpoint, "production_country", MOVIE_COUNTRY_TABLE,
+                               ["movie_id", "country_id"], "movie_id", **options)
+
 
-    Each micro-batch keeps one row per person (its latest delivery) and
-    upserts it into a table bucketed by person id, so a trigger rewrites
-    only the buckets it touches.  Deliveries arrive in date order, so the
-    newest row replaces the stored one.
+def start_country_names(store: TableStore, landing: str, checkpoint: str, **options) -> StreamingQuery:
+    return start_distinct_rows(store, landing, checkpoint, "country", COUNTRY_NAMES_TABLE,
+                               ["country_id", "country_name"], "country_id", **options)
+
+
+def credited_movies(store: TableStore) -> DataFrame:
+    """Credits seen in any delivery joined to the current version of their movie.
+
+    Credits and movies are kept as tables by their own streams, so a credit
+    that arrives before or after its movie (by any number of deliveries)
+    joins as soon as both have arrived; credits of movies never delivered
+    stay out.
     """
-    spark = store.spark
+    credits = store.read(CREDITS_TABLE).drop("bucket")
+    movies = store.read(MOVIES_CURRENT_TABLE).select("movie_id", "title")
+    return credits.join(movies, "movie_id").select("movie_id", "person_id", "character_name", "title")
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = silver_rows(batch, "person").select("person_id", "name", "file_date")
-        latest = latest_version(rows, "person_id", "file_date", ["person_id", "name", "file_date"])
-        bucketed = latest.withColumn("bucket", F.pmod(F.xxhash64("person_id"), F.lit(PERSON_BUCKETS)))
-        upsert(store, PERSON_CURRENT_TABLE, bucketed, ["person_id", "bucket"], partition_by="bucket")
 
-    writer = (delivery_stream(spark, landing, "person", files_per_trigger).writeStream
-              .foreachBatch(merge).option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+def country_totals(store: TableStore, min_year: int = 2015) -> DataFrame:
+    """Budget and revenue totals per release year and country over current movies.
+
+    Computed from the state the streams keep, so a corrected movie counts
+    only with its latest values and a renamed country under every name it
+    was delivered with.
+    """
+    from reelhouse.functions import as_number
+
+    movies = (store.read(MOVIES_CURRENT_TABLE).where(F.col("year_release_date") >= min_year)
+              .select("movie_id", "year_release_date", "budget", as_number("revenue").alias("revenue")))
+    names = store.read(COUNTRY_NAMES_TABLE).select("country_id", "country_name")
+    pairs = (store.read(MOVIE_COUNTRY_TABLE).select("movie_id", "country_id").join(names, "country_id")
+             .select("movie_id", "country_name").distinct())
+    return (movies.join(pairs, "movie_id").groupBy("year_release_date", "country_name")
+            .agg(F.count(F.lit(1)).alias("movie_count"), F.sum("budget").alias("total_budget"),
+                 F.sum("revenue").alias("total_revenue")))

@@ -130,3 +130,18 @@ def test_person_filmography_brute_force(spark):
     cast = cast[cast.person_id.notna() & cast.movie_id.notna()]
     counts = cast.groupby("person_id").movie_id.nunique()
     assert {k: v[1] for k, v in got.items()} == {int(k): int(v) for k, v in counts.items()}
+
+
+def test_cast_size_brute_force(spark):
+    got = {r.movie_id: (r.year_release_date, r.cast_size) for r in jobs.cast_size_per_movie(spark, ODD).collect()}
+    movies = silver_pd(spark, "movies")
+    movies = movies[movies.movie_id.notna()]
+    latest = movies.groupby("movie_id").file_date.max()
+    cast = silver_pd(spark, "movie_cast")
+    sizes = cast[cast.person_id.notna()].groupby("movie_id").person_id.nunique()
+    assert set(got) == set(int(m) for m in latest.index)
+    for movie, (year, size) in got.items():
+        assert size == int(sizes.get(movie, 0))
+        rows = movies[(movies.movie_id == movie) & (movies.file_date == latest[movie])]
+        years = set(None if y != y else int(y) for y in rows.year_release_date)
+        assert year in years

@@ -46,9 +46,19 @@ CASES = {
     "report_country_totals": (jobs.report_country_totals, R.COUNTRY_TOTALS_SQL),
     "report_year_leaderboard": (jobs.report_year_leaderboard, R.YEAR_LEADERBOARD_SQL),
     "report_titles": (jobs.report_titles, R.TITLES_SQL),
+    "audit_raw_counts": (jobs.audit_raw_counts, R.AUDIT_RAW_COUNTS_SQL),
+    "audit_batch_counts": (jobs.audit_batch_counts, R.AUDIT_BATCH_COUNTS_SQL),
+    "table_row_counts": (jobs.table_row_counts, R.TABLE_ROW_COUNTS_SQL),
+    "audit_duplicate_gap": (jobs.audit_duplicate_gap, R.DUPLICATE_GAP_SQL),
+    "window_duplicate_rows": (jobs.window_duplicate_rows, R.DUPLICATE_ROWS_SQL),
+    "distinct_release_years": (jobs.distinct_release_years, R.DISTINCT_RELEASE_YEARS_SQL),
+    "audit_stage_counts": (jobs.audit_stage_counts, R.STAGE_COUNTS_SQL),
+    "audit_duplicate_groups": (jobs.audit_duplicate_groups, R.DUPLICATE_GROUPS_SQL),
+    "bridge_orphans": (jobs.bridge_orphans, R.BRIDGE_ORPHANS_SQL),
+    "table_read_by_path": (jobs.table_read_by_path, R.SILVER_GENRE_SQL),
 }
 
-ORDERED = {"report_year_leaderboard", "report_titles", "report_top_countries",
+ORDERED = {"report_year_leaderboard", "distinct_release_years", "report_titles", "report_top_countries",
            "report_top_companies", "report_country_totals", "report_top_countries_per_movie",
            "report_top_companies_per_movie"}
 
