@@ -725,8 +725,8 @@ def genre_from_overview(spark, root):
 
     docs, labels, held = _genre_tagging_inputs(spark, root)
     train_docs = docs.where(~held).checkpoint()
-    model = fit_genre_tagger(train_docs, labels.where(~held))
-    tags = tag_genres(model, docs.where(held)).checkpoint()
+    model, names = fit_genre_tagger(train_docs, labels.where(~held))
+    tags = tag_genres(model, names, docs.where(held)).checkpoint()
     top = tags.where(F.col("rnk") == 1).join(labels, ["movie_id", "genre_name"], "left_semi").count()
     scored = tags.select("movie_id").distinct().count()
     common = labels.where(~held).groupBy("genre_name").count().orderBy(F.desc("count")).first()

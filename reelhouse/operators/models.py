@@ -86,38 +86,40 @@ def cluster_movies(features: DataFrame, k: int = 8, seed: int = 7) -> DataFrame:
     return model.transform(features).select("movie_id", F.col("cluster").cast("int"))
 
 
-def fit_genre_tagger(train_docs: DataFrame, train_labels: DataFrame, seed: int = 7):
+def fit_genre_tagger(train_docs: DataFrame, train_labels: DataFrame, vocabulary: int = 1 << 14):
     """A multinomial logistic regression from overview terms to genre names.
 
     ``train_docs`` holds (movie_id, text) with text already folded;
     ``train_labels`` (movie_id, genre_name).  A movie with several genres
-    contributes one training row per genre, so the class probabilities
-    rank a movie's likely genres.
+    contributes one training row per genre, so the class probabilities rank
+    a movie's likely genres.  The vocabulary is capped at the ``vocabulary``
+    most frequent terms, which bounds the model (terms x genres
+    coefficients) whatever the data size.  Returns (model, genre names by
+    class index).
     """
     from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import HashingTF, IDF, RegexTokenizer, StringIndexer
+    from pyspark.ml.feature import IDF, RegexTokenizer, StringIndexer
 
     from reelhouse.functions.text import TERM_SEPARATOR
 
-    rows = train_docs.join(train_labels, "movie_id")
+    indexer = StringIndexer(inputCol="genre_name", outputCol="label").fit(train_labels)
+    rows = indexer.transform(train_docs.join(train_labels, "movie_id"))
     stages = [
         RegexTokenizer(inputCol="text", outputCol="terms", pattern=TERM_SEPARATOR, gaps=True,
                        toLowercase=False),
-        HashingTF(inputCol="terms", outputCol="tf", numFeatures=1 << 18),
+        CountVectorizer(inputCol="terms", outputCol="tf", vocabSize=vocabulary, minDF=2.0),
         IDF(inputCol="tf", outputCol="features", minDocFreq=2),
-        StringIndexer(inputCol="genre_name", outputCol="label", handleInvalid="skip"),
-        LogisticRegression(family="multinomial", maxIter=60, regParam=0.02, elasticNetParam=0.0),
+        LogisticRegression(family="multinomial", maxIter=30, regParam=0.02, elasticNetParam=0.0),
     ]
-    return Pipeline(stages=stages).fit(rows)
+    return Pipeline(stages=stages).fit(rows), list(indexer.labels)
 
 
-def tag_genres(model, docs: DataFrame, k: int = 3) -> DataFrame:
+def tag_genres(model, labels: list[str], docs: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` most likely genres of each document: (movie_id, genre_name, score, rnk)."""
     from pyspark.ml.functions import vector_to_array
     from pyspark.sql import Window
 
-    labels = model.stages[3].labels
-    scored = model.transform(docs.withColumn("genre_name", F.lit(None).cast("string")))
+    scored = model.transform(docs)
     probs = scored.select("movie_id", F.posexplode(vector_to_array("probability")).alias("idx", "score"))
     names = F.element_at(F.array(*[F.lit(n) for n in labels]), F.col("idx") + 1)
     ranked = probs.withColumn("rnk", F.row_number().over(
