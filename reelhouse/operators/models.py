@@ -109,7 +109,7 @@ def fit_genre_tagger(train_docs: DataFrame, train_labels: DataFrame, vocabulary:
                        toLowercase=False),
         CountVectorizer(inputCol="terms", outputCol="tf", vocabSize=vocabulary, minDF=2.0),
         IDF(inputCol="tf", outputCol="features", minDocFreq=2),
-        LogisticRegression(family="multinomial", maxIter=30, regParam=0.02, elasticNetParam=0.0),
+        LogisticRegression(family="multinomial", maxIter=30, regParam=1.0, elasticNetParam=0.0),
     ]
     return Pipeline(stages=stages).fit(rows), list(indexer.labels)
 
