@@ -107,6 +107,30 @@ def truncate(store: TableStore, name: str, schema: T.StructType,
     replace_table(store, name, empty, partition_by)
 
 
+def refresh_table(store: TableStore, name: str, df: DataFrame) -> DataFrame:
+    """Empty a table, then load ``df`` cast to the table's declared schema.
+
+    The table is created with ``df``'s schema if it does not exist.  ``df``
+    may read the table itself: the new content is staged before any rows are
+    removed, and every existing partition is rewritten (emptied when ``df``
+    has no rows for it).
+    """
+    if not store.is_declared(name):
+        store.declare(name, df.schema)
+    schema = store.schema(name)
+    columns = store.partition_columns(name)
+    column = columns[0] if columns else None
+    conformed = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    if column is None:
+        staged_rewrite(store, name, conformed, None)
+        store.declare(name, schema, (), force=True)
+        return store.read(name)
+    existing = fs.list_partition_values(store.spark, store.path(name), column)
+    incoming = [str(v) for v in delivery_dates(conformed, column)]
+    staged_rewrite(store, name, conformed, column, sorted(set(existing) | set(incoming)))
+    return store.read(name)
+
+
 # ---------------------------------------------------------------------------
 # partition writes
 

@@ -81,3 +81,11 @@ def list_partition_values(spark: SparkSession, path: str, column: str) -> list[s
         if status.isDirectory() and name.startswith(prefix):
             values.append(unquote(name[len(prefix):]))
     return sorted(values)
+
+
+def list_children(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly below ``path`` (empty if it does not exist)."""
+    fs, hpath = _resolve(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return sorted(status.getPath().getName() for status in fs.listStatus(hpath))

@@ -92,5 +92,23 @@ class TableStore:
         """The table's rows, typed by its declared schema (empty if unwritten)."""
         return read_path(self.spark, self.path(name), self.schema(name))
 
+    def read_batch(self, name: str, value, column: str | None = None) -> DataFrame:
+        """One partition (one delivery) of a table; the filter prunes the other folders."""
+        from pyspark.sql import functions as F
+
+        column = column or self.partition_columns(name)[0]
+        return self.read(name).where(F.col(column) == F.lit(value))
+
+    def register_views(self, prefix: str = "") -> list[str]:
+        """Expose every declared table of the store to Spark SQL as a temporary view."""
+        from reelhouse.sources import fs
+
+        names = []
+        for entry in fs.list_children(self.spark, self.root):
+            if not entry.startswith("_") and self.is_declared(entry):
+                self.read(entry).createOrReplaceTempView(prefix + entry)
+                names.append(prefix + entry)
+        return names
+
     def partition_exists(self, name: str, column: str, value) -> bool:
         return fs.has_data(self.spark, f"{self.path(name)}/{column}={value}")
