@@ -100,7 +100,11 @@ class TableStore:
         return self.read(name).where(F.col(column) == F.lit(value))
 
     def register_views(self, prefix: str = "") -> list[str]:
-        """Expose every declared table of the store to Spark SQL as a temporary view."""
+        """Expose every declared table of the store to Spark SQL as a temporary view.
+
+        A view keeps the file listing it was made with; register the views
+        again after a table is rewritten.
+        """
         from reelhouse.sources import fs
 
         names = []

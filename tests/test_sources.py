@@ -66,6 +66,8 @@ def test_table_batch_read_and_views(spark, scratch):
     batch = store.read_batch("languages", "2024-12-23")
     assert batch.count() == read_raw(spark, data_dir("sf0.001"), "language", "2024-12-23").count()
     assert "languages" in store.register_views()
+    expected = batch.count()
     refresh_table(store, "languages", batch)
-    assert store.read("languages").count() == batch.count()
-    assert spark.sql("SELECT COUNT(*) FROM languages").first()[0] >= 0
+    assert store.read("languages").count() == expected
+    store.register_views()
+    assert spark.sql("SELECT COUNT(*) FROM languages").first()[0] == expected
