@@ -556,17 +556,30 @@ def batch_restart(spark, root):
 
 
 def gold_movie_facts_cumulative(spark, root):
-    """Facts of every delivery merged into one table with created and updated days."""
+    """Facts of every delivery merged into one table with created and updated days.
+
+    One run per delivery, in date order, merges that delivery's facts by
+    (movie, country, company) without emptying the table.  A run whose facts
+    hold one key twice with different values is rejected before it writes
+    anything, so the table stays as the earlier runs left it and the later
+    runs go on.
+    """
     import datetime as dt
+    import logging
 
-    from reelhouse.operators.loads import merge_columns
-    from reelhouse.plans.batch import cumulative_facts
+    from reelhouse.operators.loads import RepeatedKeyError, merge_columns
+    from reelhouse.plans.batch import CUMULATIVE_FACTS_SCHEMA, cumulative_facts
 
     store = _store(spark, "gold_movie_facts_cumulative")
     silver = Silver.derived(spark, root, ENVIRONMENT)
     for file_date in deliveries(spark, root):
-        merge_columns(store, "results_movie_cumulative", cumulative_facts(silver, file_date),
-                      ["movie_id", "country_id", "company_id"], dt.date.fromisoformat(file_date))
+        try:
+            merge_columns(store, "results_movie_cumulative", cumulative_facts(silver, file_date),
+                          ["movie_id", "country_id", "company_id"], dt.date.fromisoformat(file_date))
+        except RepeatedKeyError as err:
+            logging.getLogger(__name__).warning("run for %s rejected: %s", file_date, err)
+    if not store.is_declared("results_movie_cumulative"):
+        return spark.createDataFrame([], CUMULATIVE_FACTS_SCHEMA)
     return store.read("results_movie_cumulative")
 
 

@@ -37,6 +37,10 @@ from reelhouse.sources.tables import TableStore
 SAFE_VALUE = re.compile(r"^[0-9A-Za-z_.:+-]+$")
 
 
+class RepeatedKeyError(ValueError):
+    """A load's source holds one key twice with different values; nothing was written."""
+
+
 def _value_text(value) -> str:
     text = str(value)
     if not SAFE_VALUE.match(text):
@@ -278,7 +282,7 @@ def merge_columns(store: TableStore, name: str, source: DataFrame, keys: Sequenc
     source = source.distinct()
     clash = source.groupBy(*keys).count().where(F.col("count") > 1).limit(1).collect()
     if clash:
-        raise ValueError(f"source holds key {clash[0][:len(keys)]} with differing values")
+        raise RepeatedKeyError(f"source holds key {clash[0][:len(keys)]} with differing values")
     day = F.lit(day).cast("date")
     values = [c for c in source.columns if c not in keys]
     inserted = source.select(*source.columns, day.alias(created),

@@ -135,6 +135,13 @@ def table_counts(silver_store: TableStore, gold_store: TableStore,
     return batch_counts(tables)
 
 
+# Columns of the cumulative fact table: the facts, then the creation and update days.
+CUMULATIVE_FACTS_SCHEMA = (
+    "movie_id bigint, country_id bigint, company_id bigint, year_release_date int, "
+    "country_name string, company_name string, budget double, revenue double, "
+    "created_date date, updated_date date")
+
+
 def cumulative_facts(silver: Silver, delivery: str) -> DataFrame:
     """One delivery's facts with names from each id's latest delivered row.
 

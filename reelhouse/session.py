@@ -39,13 +39,17 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs write their tables and lineage-cutting checkpoints below it.  Only
-    when the session names none (a local test session) is a private folder
-    created and registered as the checkpoint directory.
+    a session on a local master that names none (a test session) gets a
+    private folder, created and registered as the checkpoint directory; on a
+    cluster a machine-local folder would be invisible to the executors and
+    lost with the machine, so the setting is required there.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="reelhouse-")
         spark.sparkContext.setCheckpointDir(root)
     elif not spark.sparkContext.getCheckpointDir():

@@ -25,3 +25,35 @@ def test_weekly_counts_match_jobs_and_restart(spark):
         assert counts[(name, latest)] == table.where(f"create_date = '{latest}'").count()
     facts = jobs.gold_movie_facts(spark, SF).count()
     assert counts[("gold_movie_facts", "2024-12-30")] == facts
+
+
+def _replayed_cumulative_facts(spark, root):
+    """The cumulative fact table replayed run by run in plain Python."""
+    import datetime as dt
+    from collections import Counter
+
+    from reelhouse.plans.batch import cumulative_facts
+    from reelhouse.plans.silver import Silver
+
+    silver = Silver.derived(spark, root, "dev")
+    table, rejected = {}, []
+    for file_date in jobs.deliveries(spark, root):
+        rows = set(rows_of(cumulative_facts(silver, file_date)))
+        if any(n > 1 for n in Counter(r[:3] for r in rows).values()):
+            rejected.append(file_date)
+            continue
+        day = dt.date.fromisoformat(file_date)
+        for row in rows:
+            key = row[:3]
+            table[key] = row + ((table[key][-2], day) if key in table else (day, None))
+    return list(table.values()), rejected
+
+
+def test_cumulative_facts_equal_a_replay_and_skip_rejected_runs(spark):
+    for folder in ("odd", "sf0.001"):
+        root = data_dir(folder)
+        expected, rejected = _replayed_cumulative_facts(spark, root)
+        actual = rows_of(jobs.gold_movie_facts_cumulative(spark, root))
+        assert_same_bag(actual, expected)
+        if folder == "odd":
+            assert rejected, "the odd tables hold a delivery with a clashing key"
