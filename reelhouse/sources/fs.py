@@ -32,6 +32,12 @@ def has_data(spark: SparkSession, path: str) -> bool:
     return False
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create the folder (and its parents) if it does not exist yet."""
+    fs, hpath = _resolve(spark, path)
+    fs.mkdirs(hpath)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write (or overwrite) a small text file, such as a state marker."""
     fs, hpath = _resolve(spark, path)

@@ -1,37 +1,52 @@
-"""Streams of deliveries merged into stored tables with ``foreachBatch``.
+"""Streams of deliveries kept as append-only tables, read as current state.
 
 A landing folder receives each delivery as new Parquet files (the
-delivered columns plus ``file_date``).  The file source remembers which
-files it has processed in the query's checkpoint, so a stopped query
-resumes where it left off.  Every micro-batch is merged into its table with
-the restart-safe loads of :mod:`reelhouse.operators.loads`, keyed so that a
-micro-batch replayed after a failure replaces exactly its own earlier
-attempt: no row is lost or doubled.
+delivered columns plus ``file_date``).  Each stream projects the arriving
+rows as the silver load does and appends them to its table through Spark's
+Parquet file sink.  The sink records every committed micro-batch in the
+table's ``_spark_metadata`` log and the query records its progress in its
+checkpoint, so a stopped query resumes where it left off, and a
+micro-batch replayed after a failure is written once: no row is lost or
+doubled.  Readers of the table see committed micro-batches only.
+
+A trigger therefore writes only its own rows, however large the table has
+grown.  The state a reader wants (the latest row per key, the distinct
+links seen in any delivery) is derived when the table is read, with
+aggregates that Spark combines map-side before the shuffle.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from reelhouse.datasets import DATASETS
-from reelhouse.operators.loads import upsert
+from reelhouse.datasets import DATASETS, silver_table_schema
 from reelhouse.operators.relational import latest_version
 from reelhouse.plans.silver import silver_rows
+from reelhouse.sources import fs
 from reelhouse.sources.tables import TableStore
 
 MOVIE_STREAM_TABLE = "movies_stream"
-PERSON_CURRENT_TABLE = "person_current"
-PERSON_BUCKETS = 16
+PERSON_STREAM_TABLE = "person_stream"
+MOVIES_STREAM_TABLE = "movie_versions_stream"
+CREDITS_TABLE = "credits_stream"
+MOVIE_COUNTRY_TABLE = "movie_country_stream"
+COUNTRY_NAMES_TABLE = "country_names_stream"
+
+MOVIE_VERSION_COLUMNS = ["movie_id", "title", "budget", "revenue", "year_release_date", "file_date"]
+PERSON_COLUMNS = ["person_id", "name", "file_date"]
 
 
 def delivery_stream(spark: SparkSession, landing: str, dataset: str,
                     files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of delivered rows from the Parquet files landing below ``landing``."""
+    """A stream of delivered rows from the Parquet files landing below ``landing``.
+
+    The landing folder is created if absent, so a query can be started
+    before the first delivery arrives.
+    """
+    fs.make_folder(spark, landing)
     ds = DATASETS[dataset]
     schema = T.StructType(ds.raw_schema.fields + [T.StructField("file_date", T.StringType())])
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
@@ -40,142 +55,131 @@ def delivery_stream(spark: SparkSession, landing: str, dataset: str,
     return reader.parquet(landing)
 
 
-def start_movie_ingest(store: TableStore, landing: str, checkpoint: str, environment: str = "dev",
-                       files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Merge arriving movie deliveries into the silver movies table.
+def append_stream(store: TableStore, table: str, rows: DataFrame, checkpoint: str,
+                  partition_by: str | None = "file_date",
+                  available_now: bool = True) -> StreamingQuery:
+    """Append a stream's rows to a stored table, exactly once per micro-batch.
 
-    Rows are projected exactly as a silver load does, stamped with the
-    trigger's load time, and merged on (movie, delivery, micro-batch): the
-    delivery's rows accumulate across the micro-batches that bring them, and
-    a replayed micro-batch replaces only its own rows.
+    With ``available_now`` the query processes what has landed (in
+    ``maxFilesPerTrigger`` steps) and stops; otherwise it keeps running.
     """
-    spark = store.spark
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        loaded_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        rows = silver_rows(batch, "movie", environment, loaded_at) \
-            .withColumn("stream_batch", F.lit(batch_id).cast("bigint"))
-        upsert(store, MOVIE_STREAM_TABLE, rows, ["movie_id", "file_date", "stream_batch"],
-               partition_by="file_date")
-
-    writer = (delivery_stream(spark, landing, "movie", files_per_trigger).writeStream
-              .foreachBatch(merge).option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
-
-
-def _start(spark: SparkSession, landing: str, dataset: str, checkpoint: str, merge,
-           files_per_trigger: int | None, available_now: bool) -> StreamingQuery:
-    writer = (delivery_stream(spark, landing, dataset, files_per_trigger).writeStream
-              .foreachBatch(merge).option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer
+    store.declare(table, rows.schema, (partition_by,) if partition_by else ())
+    writer = (rows.writeStream.format("parquet").outputMode("append")
+              .option("path", store.path(table)).option("checkpointLocation", checkpoint))
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
-def _bucket(key: str, buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(key), F.lit(buckets))
+def _silver_stream(store: TableStore, landing: str, dataset: str, columns: list[str],
+                   files_per_trigger: int | None, environment: str = "dev") -> DataFrame:
+    stream = delivery_stream(store.spark, landing, dataset, files_per_trigger)
+    # current_timestamp() is fixed per micro-batch: each trigger gets its own load time.
+    return silver_rows(stream, dataset, environment, F.current_timestamp()).select(*columns)
 
 
-def start_latest_rows(store: TableStore, landing: str, checkpoint: str, dataset: str,
-                      table: str, key: str, columns: list[str], buckets: int = 16,
-                      files_per_trigger: int | None = None,
-                      available_now: bool = True) -> StreamingQuery:
-    """Keep, per non-NULL ``key``, the silver row of the latest delivery that brought it.
+def start_movie_ingest(store: TableStore, landing: str, checkpoint: str, environment: str = "dev",
+                       files_per_trigger: int | None = None,
+                       available_now: bool = True) -> StreamingQuery:
+    """Load arriving movie deliveries into the silver movies table.
 
-    Each micro-batch keeps one row per key (its latest delivery) and upserts it
-    into a table bucketed by the key's hash, so a trigger rewrites only the
-    buckets it touches.  Deliveries arrive in date order, so the newest row
-    replaces the stored one.
+    Rows are projected exactly as a silver load does, stamped with the
+    trigger's load time, and appended to the delivery's partition, so a
+    delivery split over several triggers accumulates all of its rows.
     """
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = silver_rows(batch, dataset)
-        latest = latest_version(rows, key, "file_date", columns)
-        upsert(store, table, latest.withColumn("bucket", _bucket(key, buckets)), [key, "bucket"],
-               partition_by="bucket")
-
-    return _start(store.spark, landing, dataset, checkpoint, merge, files_per_trigger, available_now)
+    columns = silver_table_schema(DATASETS["movie"]).fieldNames()
+    rows = _silver_stream(store, landing, "movie", columns, files_per_trigger, environment)
+    return append_stream(store, MOVIE_STREAM_TABLE, rows, checkpoint, "file_date", available_now)
 
 
-def start_distinct_rows(store: TableStore, landing: str, checkpoint: str, dataset: str,
-                        table: str, columns: list[str], bucket_by: str, buckets: int = 16,
+def start_person_latest(store: TableStore, landing: str, checkpoint: str,
                         files_per_trigger: int | None = None,
                         available_now: bool = True) -> StreamingQuery:
-    """Accumulate the distinct values of ``columns`` seen in any delivery.
+    """Record arriving person rows; :func:`current_persons` reads each person's latest."""
+    rows = _silver_stream(store, landing, "person", PERSON_COLUMNS, files_per_trigger)
+    return append_stream(store, PERSON_STREAM_TABLE, rows, checkpoint, "file_date", available_now)
 
-    Merging on all the columns makes a replayed micro-batch change nothing.
-    """
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = silver_rows(batch, dataset).select(*columns).distinct()
-        upsert(store, table, rows.withColumn("bucket", _bucket(bucket_by, buckets)),
-               columns + ["bucket"], partition_by="bucket")
 
-    return _start(store.spark, landing, dataset, checkpoint, merge, files_per_trigger, available_now)
+def start_movies_current(store: TableStore, landing: str, checkpoint: str,
+                         files_per_trigger: int | None = None,
+                         available_now: bool = True) -> StreamingQuery:
+    """Record arriving movie versions; :func:`current_movies` reads the latest per movie."""
+    rows = _silver_stream(store, landing, "movie", MOVIE_VERSION_COLUMNS, files_per_trigger)
+    return append_stream(store, MOVIES_STREAM_TABLE, rows, checkpoint, "file_date", available_now)
 
 
-def start_person_latest(store: TableStore, landing: str, checkpoint: str,
-                        files_per_trigger: int | None = None,
-                        available_now: bool = True) -> StreamingQuery:
-    """Each person's name from the latest delivery (see :func:`start_latest_rows`)."""
-    return start_latest_rows(store, landing, checkpoint, "person", PERSON_CURRENT_TABLE,
-                             "person_id", ["person_id", "name", "file_date"],
-                             PERSON_BUCKETS, files_per_trigger, available_now)
+def start_credits(store: TableStore, landing: str, checkpoint: str,
+                  files_per_trigger: int | None = None,
+                  available_now: bool = True) -> StreamingQuery:
+    """Record arriving cast credits (movie, performer, character)."""
+    rows = _silver_stream(store, landing, "movie_cast",
+                          ["movie_id", "person_id", "character_name", "file_date"],
+                          files_per_trigger)
+    return append_stream(store, CREDITS_TABLE, rows, checkpoint, "file_date", available_now)
 
 
-# State tables kept by the movie, cast, bridge and country streams.
-MOVIES_CURRENT_TABLE = "movies_current_stream"
-CREDITS_TABLE = "credits_stream"
-MOVIE_COUNTRY_TABLE = "movie_country_stream"
-COUNTRY_NAMES_TABLE = "country_names_stream"
+def start_movie_countries(store: TableStore, landing: str, checkpoint: str,
+                          files_per_trigger: int | None = None,
+                          available_now: bool = True) -> StreamingQuery:
+    """Record arriving movie-country links."""
+    rows = _silver_stream(store, landing, "production_country",
+                          ["movie_id", "country_id", "file_date"], files_per_trigger)
+    return append_stream(store, MOVIE_COUNTRY_TABLE, rows, checkpoint, "file_date", available_now)
 
 
-def start_movies_current(store: TableStore, landing: str, checkpoint: str, **options) -> StreamingQuery:
-    return start_latest_rows(store, landing, checkpoint, "movie", MOVIES_CURRENT_TABLE, "movie_id",
-                             ["movie_id", "title", "budget", "revenue", "year_release_date",
-                              "file_date"], **options)
+def start_country_names(store: TableStore, landing: str, checkpoint: str,
+                        files_per_trigger: int | None = None,
+                        available_now: bool = True) -> StreamingQuery:
+    """Record arriving country names."""
+    rows = _silver_stream(store, landing, "country", ["country_id", "country_name", "file_date"],
+                          files_per_trigger)
+    return append_stream(store, COUNTRY_NAMES_TABLE, rows, checkpoint, "file_date", available_now)
 
 
-def start_credits(store: TableStore, landing: str, checkpoint: str, **options) -> StreamingQuery:
-    return start_distinct_rows(store, landing, checkpoint, "movie_cast", CREDITS_TABLE,
-                               ["movie_id", "person_id", "character_name"], "movie_id", **options)
+# ---------------------------------------------------------------------------
+# current state, derived on read
 
 
-def start_movie_countries(store: TableStore, landing: str, checkpoint: str, **options) -> StreamingQuery:
-    return start_distinct_rows(store, landing, checkpoint, "production_country", MOVIE_COUNTRY_TABLE,
-                               ["movie_id", "country_id"], "movie_id", **options)
+def current_persons(store: TableStore) -> DataFrame:
+    """One row per non-NULL person: the name from the latest delivery that brought it."""
+    return latest_version(store.read(PERSON_STREAM_TABLE), "person_id", "file_date", PERSON_COLUMNS)
 
 
-def start_country_names(store: TableStore, landing: str, checkpoint: str, **options) -> StreamingQuery:
-    return start_distinct_rows(store, landing, checkpoint, "country", COUNTRY_NAMES_TABLE,
-                               ["country_id", "country_name"], "country_id", **options)
+def current_movies(store: TableStore) -> DataFrame:
+    """One row per non-NULL movie: its version from the latest delivery that brought it."""
+    return latest_version(store.read(MOVIES_STREAM_TABLE), "movie_id", "file_date",
+                          MOVIE_VERSION_COLUMNS)
 
 
 def credited_movies(store: TableStore) -> DataFrame:
     """Credits seen in any delivery joined to the current version of their movie.
 
-    Credits and movies are kept as tables by their own streams, so a credit
-    that arrives before or after its movie (by any number of deliveries)
-    joins as soon as both have arrived; credits of movies never delivered
-    stay out.
+    Credits and movies are recorded by their own streams, so a credit that
+    arrives before or after its movie (by any number of deliveries) joins as
+    soon as both have arrived; credits of movies never delivered stay out.
     """
-    credits = store.read(CREDITS_TABLE).drop("bucket")
-    movies = store.read(MOVIES_CURRENT_TABLE).select("movie_id", "title")
+    credits = (store.read(CREDITS_TABLE).select("movie_id", "person_id", "character_name")
+               .distinct())
+    movies = current_movies(store).select("movie_id", "title")
     return credits.join(movies, "movie_id").select("movie_id", "person_id", "character_name", "title")
 
 
 def country_totals(store: TableStore, min_year: int = 2015) -> DataFrame:
     """Budget and revenue totals per release year and country over current movies.
 
-    Computed from the state the streams keep, so a corrected movie counts
-    only with its latest values and a renamed country under every name it
-    was delivered with.
+    Computed from the recorded streams, so a corrected movie counts only
+    with its latest values and a renamed country under every name it was
+    delivered with.
     """
     from reelhouse.functions import as_number
 
-    movies = (store.read(MOVIES_CURRENT_TABLE).where(F.col("year_release_date") >= min_year)
+    movies = (current_movies(store).where(F.col("year_release_date") >= min_year)
               .select("movie_id", "year_release_date", "budget", as_number("revenue").alias("revenue")))
-    names = store.read(COUNTRY_NAMES_TABLE).select("country_id", "country_name")
-    pairs = (store.read(MOVIE_COUNTRY_TABLE).select("movie_id", "country_id").join(names, "country_id")
-             .select("movie_id", "country_name").distinct())
+    names = store.read(COUNTRY_NAMES_TABLE).select("country_id", "country_name").distinct()
+    pairs = (store.read(MOVIE_COUNTRY_TABLE).select("movie_id", "country_id").distinct()
+             .join(names, "country_id").select("movie_id", "country_name").distinct())
     return (movies.join(pairs, "movie_id").groupBy("year_release_date", "country_name")
             .agg(F.count(F.lit(1)).alias("movie_count"), F.sum("budget").alias("total_budget"),
                  F.sum("revenue").alias("total_revenue")))
