@@ -719,35 +719,19 @@ def _genre_tagging_inputs(spark, root):
                                          "genre_id")
               .where(F.col("movie_id").isNotNull() & F.col("genre_name").isNotNull())
               .select("movie_id", "genre_name").distinct())
-    held = F.col("movie_id") % 5 == 0
-    return docs, labels, held
+    return docs, labels
 
 
 def genre_from_overview(spark, root):
-    """Three most likely genres, learned from overview text, for each held-out movie.
+    """The three most likely genres of every current movie with an overview.
 
-    Trained on movies whose id is not divisible by 5; the held-out movies are
-    scored, and precision of the top genre is logged beside always guessing
-    the most common genre.
+    A genre tagger is learned from the folded overview text of every movie
+    with delivered genre links, then applied to every movie with an
+    overview, so movies delivered without genres get tagged too.
     """
-    import logging
-
-    from pyspark.sql import functions as F
-
     from reelhouse.operators.models import fit_genre_tagger, tag_genres
 
-    docs, labels, held = _genre_tagging_inputs(spark, root)
-    train_docs = docs.where(~held).checkpoint()
-    model, names = fit_genre_tagger(train_docs, labels.where(~held))
-    tags = tag_genres(model, names, docs.where(held)).checkpoint()
-    top = tags.where(F.col("rnk") == 1).join(labels, ["movie_id", "genre_name"], "left_semi").count()
-    scored = tags.select("movie_id").distinct().count()
-    common = labels.where(~held).groupBy("genre_name").count().orderBy(F.desc("count")).first()
-    base = 0
-    if common is not None:
-        base = (labels.where(held & (F.col("genre_name") == common[0]))
-                .join(tags.select("movie_id").distinct(), "movie_id", "left_semi").count())
-    logging.getLogger("reelhouse").info(
-        "genre tagging: top-genre precision %.3f, most-common-genre baseline %.3f",
-        top / max(scored, 1), base / max(scored, 1))
-    return tags
+    docs, labels = _genre_tagging_inputs(spark, root)
+    docs = docs.checkpoint()
+    model, names = fit_genre_tagger(docs, labels)
+    return tag_genres(model, names, docs)
