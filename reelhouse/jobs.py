@@ -605,6 +605,19 @@ def costar_components(spark, root):
     return connected_components(_credits(spark, root), "person_id", "movie_id")
 
 
+def costar_counts(spark, root):
+    """Movies and estimated distinct co-stars of every performer.
+
+    The co-star count is a HyperLogLog estimate built from one sketch per
+    movie, so performer pairs are never listed.
+    """
+    from reelhouse.operators.graph import approx_neighbour_counts
+
+    counts = approx_neighbour_counts(_credits(spark, root), "person_id", "movie_id")
+    return counts.select("person_id", counts["hubs"].alias("movie_count"),
+                         counts["neighbours"].alias("costars"))
+
+
 def costar_distance(spark, root, start=None):
     """Co-star steps from a start performer (default: the smallest id) to every reachable one."""
     from pyspark.sql import functions as F

@@ -82,3 +82,23 @@ def hop_distances(links: DataFrame, node: str, hub: str, start,
         reached = _settle(reached.unionByName(found.withColumn("distance", F.lit(step))))
         frontier = found
     return reached
+
+
+def approx_neighbour_counts(links: DataFrame, node: str, hub: str, lg_k: int = 12) -> DataFrame:
+    """(node, hubs, neighbours): estimated distinct nodes sharing a hub with each node.
+
+    Each hub's nodes are summarised in one HyperLogLog sketch; each node
+    unions the sketches of its hubs and the estimate, less the node itself,
+    is its number of distinct neighbours.  No node-to-node pair is formed,
+    and both steps are aggregates that merge sketches map-side, so a hub
+    with very many nodes, or a node in very many hubs, never reaches one
+    task whole.  Sketch size is fixed by ``lg_k`` (relative error about
+    1.04 / sqrt(2**lg_k)); ``hubs`` is exact.
+    """
+    links = (links.select(hub, node).where(F.col(hub).isNotNull() & F.col(node).isNotNull())
+             .distinct())
+    sketches = links.groupBy(hub).agg(F.hll_sketch_agg(node, lg_k).alias("__sketch"))
+    per_node = (links.join(sketches, hub).groupBy(node)
+                .agg(F.count(F.lit(1)).alias("hubs"), F.hll_union_agg("__sketch").alias("__sketch")))
+    estimate = F.greatest(F.hll_sketch_estimate("__sketch") - 1, F.lit(0))
+    return per_node.select(node, "hubs", estimate.alias("neighbours"))

@@ -63,3 +63,44 @@ def test_distances_match_bfs(spark):
     for start in (1, 15, 200, 300):
         got = {r.person_id: r.distance for r in hop_distances(df, "person_id", "movie_id", start).collect()}
         assert got == brute_distances(LINKS, start)
+
+
+def test_approx_neighbour_counts_against_exact_sets(spark):
+    from reelhouse.operators.graph import approx_neighbour_counts
+
+    # Small made-up links: a large hub, overlapping hubs, a repeated link, a
+    # node alone in its hub, and NULL ids that must be ignored.
+    links = [(1, n) for n in range(1, 301)] + [(2, n) for n in range(250, 420)]
+    links += [(3, 5), (3, 500), (3, 5), (4, 600), (None, 7), (5, None)]
+    df = spark.createDataFrame(links, "hub bigint, node bigint")
+    got = {r.node: (r.hubs, r.neighbours)
+           for r in approx_neighbour_counts(df, "node", "hub").collect()}
+    exact_hubs, members = defaultdict(set), defaultdict(set)
+    for hub, node in links:
+        if hub is not None and node is not None:
+            exact_hubs[node].add(hub)
+            members[hub].add(node)
+    assert set(got) == set(exact_hubs)
+    for node, hubs in exact_hubs.items():
+        neighbours = set().union(*(members[h] for h in hubs)) - {node}
+        assert got[node][0] == len(hubs)
+        assert abs(got[node][1] - len(neighbours)) <= max(1, 0.05 * len(neighbours))
+
+
+def test_costar_counts_job_against_exact_sets_on_odd_tables(spark):
+    from reelhouse import jobs
+    from tests.conftest import data_dir
+
+    root = data_dir("odd")
+    cast = jobs.silver_movie_cast(spark, root).select("movie_id", "person_id").collect()
+    movies_of, cast_of = defaultdict(set), defaultdict(set)
+    for movie, person in cast:
+        if movie is not None and person is not None and person not in jobs.PLACEHOLDER_PERFORMERS:
+            movies_of[person].add(movie)
+            cast_of[movie].add(person)
+    got = {r.person_id: (r.movie_count, r.costars) for r in jobs.costar_counts(spark, root).collect()}
+    assert set(got) == set(movies_of)
+    for person, movies in movies_of.items():
+        costars = set().union(*(cast_of[m] for m in movies)) - {person}
+        assert got[person][0] == len(movies)
+        assert abs(got[person][1] - len(costars)) <= max(1, 0.05 * len(costars))
