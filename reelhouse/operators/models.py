@@ -87,18 +87,19 @@ def cluster_movies(features: DataFrame, k: int = 8, seed: int = 7) -> DataFrame:
 
 
 def fit_genre_tagger(train_docs: DataFrame, train_labels: DataFrame, vocabulary: int = 1 << 14):
-    """A multinomial logistic regression from overview terms to genre names.
+    """A multinomial naive Bayes model from overview terms to genre names.
 
     ``train_docs`` holds (movie_id, text) with text already folded;
     ``train_labels`` (movie_id, genre_name).  A movie with several genres
     contributes one training row per genre, so the class probabilities rank
-    a movie's likely genres.  The vocabulary is capped at the ``vocabulary``
-    most frequent terms, which bounds the model (terms x genres
-    coefficients) whatever the data size.  Returns (model, genre names by
-    class index).
+    a movie's likely genres.  Training is one aggregation of term counts per
+    genre (no iterations over the data), and the genre frequencies enter as
+    the class prior.  The vocabulary keeps the ``vocabulary`` most frequent
+    terms, which bounds the model (terms x genres counts) whatever the data
+    size.  Returns (model, genre names by class index).
     """
-    from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import IDF, RegexTokenizer, StringIndexer
+    from pyspark.ml.classification import NaiveBayes
+    from pyspark.ml.feature import RegexTokenizer, StringIndexer
 
     from reelhouse.functions.text import TERM_SEPARATOR
 
@@ -107,9 +108,8 @@ def fit_genre_tagger(train_docs: DataFrame, train_labels: DataFrame, vocabulary:
     stages = [
         RegexTokenizer(inputCol="text", outputCol="terms", pattern=TERM_SEPARATOR, gaps=True,
                        toLowercase=False),
-        CountVectorizer(inputCol="terms", outputCol="tf", vocabSize=vocabulary, minDF=2.0),
-        IDF(inputCol="tf", outputCol="features", minDocFreq=2),
-        LogisticRegression(family="multinomial", maxIter=30, regParam=1.0, elasticNetParam=0.0),
+        CountVectorizer(inputCol="terms", outputCol="features", vocabSize=vocabulary, minDF=2.0),
+        NaiveBayes(modelType="multinomial", smoothing=1.0),
     ]
     return Pipeline(stages=stages).fit(rows), list(indexer.labels)
 
