@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import CountVectorizer, Imputer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,16 +35,23 @@ def revenue_features(movies: DataFrame, genres: DataFrame, countries: DataFrame)
                     F.coalesce("countries", empty).alias("countries")))
 
 
-def fit_revenue_model(train: DataFrame, seed: int = 7):
-    """Gradient-boosted trees on log revenue."""
+def fit_revenue_model(train: DataFrame, reg: float = 0.01):
+    """Ridge regression of log revenue on log budget, year, runtime, genres and countries.
+
+    Solved with the normal equations: one pass over the training rows
+    aggregates the Gram matrix, whose size is the number of features.  The
+    features are three numbers plus one indicator per genre and per country
+    seen at least twice, so they are bounded by the fixed-size genre and
+    country lists however many movies there are.
+    """
     stages = [
         Imputer(inputCols=["year", "duration"], outputCols=["year_f", "duration_f"], strategy="median"),
         CountVectorizer(inputCol="genres", outputCol="genre_vec", binary=True),
         CountVectorizer(inputCol="countries", outputCol="country_vec", binary=True, minDF=2.0),
         VectorAssembler(inputCols=["log_budget", "year_f", "duration_f", "genre_vec", "country_vec"],
                         outputCol="features"),
-        GBTRegressor(featuresCol="features", labelCol="log_revenue", maxIter=40, maxDepth=5,
-                     stepSize=0.1, seed=seed),
+        LinearRegression(featuresCol="features", labelCol="log_revenue", solver="normal",
+                         regParam=reg),
     ]
     return Pipeline(stages=stages).fit(train.withColumn("log_revenue", F.log("revenue")))
 
