@@ -254,6 +254,9 @@ def upsert(store: TableStore, name: str, source: DataFrame, keys: Sequence[str],
         return
     target_has_rows = store.has_rows(name)
     if target_has_rows and partition_by not in keys:
+        # The source is read twice (moved keys, then the merge): compute it
+        # once into the shared checkpoint folder.
+        source = source.checkpoint(eager=True)
         prefix = "__key_"
         source_keys = source.select(*[F.col(k).alias(prefix + k) for k in keys])
         target = store.read(name)
