@@ -282,7 +282,9 @@ def merge_columns(store: TableStore, name: str, source: DataFrame, keys: Sequenc
     written.
     """
     keys = list(keys)
-    source = source.distinct()
+    # Read twice (the repeated-key check, then the merge): compute it once
+    # into the shared checkpoint folder.
+    source = source.distinct().checkpoint(eager=True)
     clash = source.groupBy(*keys).count().where(F.col("count") > 1).limit(1).collect()
     if clash:
         raise RepeatedKeyError(f"source holds key {clash[0][:len(keys)]} with differing values")
