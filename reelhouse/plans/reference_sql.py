@@ -334,3 +334,17 @@ orphans AS (
   UNION ALL
   SELECT bridge, dim, file_date FROM flags WHERE dim_id IS NULL OR NOT known)
 SELECT bridge, missing, file_date, COUNT(*) AS row_count FROM orphans GROUP BY ALL"""
+
+# Movies per unordered pair of known genres found together on a current movie.
+GENRE_PAIR_COUNTS_SQL = SILVER + """,
+current_ids AS (SELECT DISTINCT movie_id FROM silver_movies WHERE movie_id IS NOT NULL),
+known AS (SELECT DISTINCT genre_id FROM silver_genre WHERE genre_id IS NOT NULL),
+links AS (
+  SELECT DISTINCT mg.movie_id, mg.genre_id
+  FROM silver_movie_genre mg
+  JOIN known k ON mg.genre_id = k.genre_id
+  JOIN current_ids c ON mg.movie_id = c.movie_id)
+SELECT a.genre_id AS genre_a, b.genre_id AS genre_b, COUNT(*) AS movie_count
+FROM links a JOIN links b ON a.movie_id = b.movie_id AND a.genre_id < b.genre_id
+GROUP BY a.genre_id, b.genre_id
+"""

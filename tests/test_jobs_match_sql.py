@@ -56,6 +56,7 @@ CASES = {
     "audit_duplicate_groups": (jobs.audit_duplicate_groups, R.DUPLICATE_GROUPS_SQL),
     "bridge_orphans": (jobs.bridge_orphans, R.BRIDGE_ORPHANS_SQL),
     "table_read_by_path": (jobs.table_read_by_path, R.SILVER_GENRE_SQL),
+    "genre_pair_counts": (jobs.genre_pair_counts, R.GENRE_PAIR_COUNTS_SQL),
 }
 
 ORDERED = {"report_year_leaderboard", "distinct_release_years", "report_titles", "report_top_countries",
