@@ -43,50 +43,62 @@ def _bronze(spark: SparkSession, root: str, dataset: str) -> DataFrame:
 
 
 def bronze_movies(spark, root):
+    """Movie deliveries landed as bronze: 13 delivered columns, delivered values."""
     return _bronze(spark, root, "movie")
 
 
 def bronze_language(spark, root):
+    """Language list landed as bronze: id and name."""
     return _bronze(spark, root, "language")
 
 
 def bronze_genre(spark, root):
+    """Genre list landed as bronze: id and name."""
     return _bronze(spark, root, "genre")
 
 
 def bronze_countries(spark, root):
+    """Country list landed as bronze: id, ISO code and name."""
     return _bronze(spark, root, "country")
 
 
 def bronze_person(spark, root):
+    """Persons landed as bronze with the nested name as forename and surname, created once."""
     return _bronze(spark, root, "person")
 
 
 def bronze_movie_genre(spark, root):
+    """Movie-genre links landed as bronze."""
     return _bronze(spark, root, "movie_genre")
 
 
 def bronze_movie_cast(spark, root):
+    """Cast credits landed as bronze with character, gender and billing order."""
     return _bronze(spark, root, "movie_cast")
 
 
 def bronze_language_role(spark, root):
+    """Language role list landed as bronze."""
     return _bronze(spark, root, "language_role")
 
 
 def bronze_production_company(spark, root):
+    """Company deliveries landed as bronze: company_id and company_name."""
     return _bronze(spark, root, "production_company")
 
 
 def bronze_movie_company(spark, root):
+    """Movie-company links landed as bronze: movie_id and company_id."""
     return _bronze(spark, root, "movie_company")
 
 
 def bronze_movie_languages(spark, root):
+    """Movie-language links landed as bronze with the role id."""
     return _bronze(spark, root, "movie_language")
 
 
 def bronze_production_country(spark, root):
+    """Movie-country links landed as bronze."""
     return _bronze(spark, root, "production_country")
 
 
@@ -105,50 +117,62 @@ def load_all_deliveries(spark: SparkSession, root: str, dataset: str,
 
 
 def silver_movies(spark, root):
+    """Every movie delivery loaded into silver: parsed release date and year, upsert per delivery."""
     return load_all_deliveries(spark, root, "movie")
 
 
 def silver_languages(spark, root):
+    """Every language delivery loaded into silver, replacing that delivery's partition."""
     return load_all_deliveries(spark, root, "language")
 
 
 def silver_genre(spark, root):
+    """Every genre delivery loaded into silver, replacing that delivery's partition."""
     return load_all_deliveries(spark, root, "genre")
 
 
 def silver_country(spark, root):
+    """Every country delivery loaded into silver by upsert on the country id."""
     return load_all_deliveries(spark, root, "country")
 
 
 def silver_person(spark, root):
+    """Every person delivery loaded into silver with one name column, by upsert on the person id."""
     return load_all_deliveries(spark, root, "person")
 
 
 def silver_movie_genre(spark, root):
+    """Every movie-genre delivery loaded into silver by upsert on movie and genre."""
     return load_all_deliveries(spark, root, "movie_genre")
 
 
 def silver_movie_cast(spark, root):
+    """Every cast delivery loaded into silver (movie, person, character) by upsert on movie and person."""
     return load_all_deliveries(spark, root, "movie_cast")
 
 
 def silver_language_role(spark, root):
+    """Every language role delivery loaded into silver, replacing that delivery's partition."""
     return load_all_deliveries(spark, root, "language_role")
 
 
 def silver_production_company(spark, root):
+    """Every company delivery loaded into silver by upsert on the company id."""
     return load_all_deliveries(spark, root, "production_company")
 
 
 def silver_movie_company(spark, root):
+    """Every movie-company delivery loaded into silver by upsert on movie and company."""
     return load_all_deliveries(spark, root, "movie_company")
 
 
 def silver_movie_language(spark, root):
+    """Every movie-language delivery loaded into silver without the role, by upsert on movie and language."""
     return load_all_deliveries(spark, root, "movie_language")
 
 
 def silver_production_country(spark, root):
+    """Every movie-country delivery loaded into silver by upsert on movie and country."""
     return load_all_deliveries(spark, root, "production_country")
 
 
@@ -234,32 +258,39 @@ def _latest_facts(spark, root) -> DataFrame:
 
 
 def report_top_countries(spark, root):
+    """Top ten countries by revenue for 2010-2015 over the latest delivery's fact rows."""
     return reports.top_countries(_latest_facts(spark, root))
 
 
 def report_top_companies(spark, root):
+    """Top ten production companies by revenue for 2010-2015 over the latest delivery's fact rows."""
     return reports.top_companies(_latest_facts(spark, root))
 
 
 def report_top_countries_per_movie(spark, root):
+    """Top ten countries by revenue for 2010-2015, each movie counted once per country."""
     return reports.top_countries(_latest_facts(spark, root), per_movie=True)
 
 
 def report_top_companies_per_movie(spark, root):
+    """Top ten companies by revenue for 2010-2015, each movie counted once per company."""
     return reports.top_companies(_latest_facts(spark, root), per_movie=True)
 
 
 def report_country_totals(spark, root):
+    """Top ten countries by their yearly ranking totals summed over 2010-2015."""
     ranking = gold.yearly_ranking(Silver.derived(spark, root, ENVIRONMENT), "country", None)
     return reports.country_totals(ranking)
 
 
 def report_year_leaderboard(spark, root):
+    """The 2015 rows of the country ranking, in rank order."""
     ranking = gold.yearly_ranking(Silver.derived(spark, root, ENVIRONMENT), "country", None)
     return reports.leaderboard(ranking, 2015)
 
 
 def report_titles(spark, root):
+    """Movies with country, company, money and dates, ordered by title."""
     rows = gold.country_company(Silver.derived(spark, root, ENVIRONMENT), None)
     latest = latest_per_key(rows, ["movie_id", "country_id", "company_id"], "create_date")
     return reports.title_listing(latest)
@@ -417,12 +448,14 @@ def movies_current(spark, root):
 
 
 def yearly_release_summary(spark, root):
+    """Current movies per release year: count, total budget, total revenue."""
     from reelhouse.plans import analyses
 
     return analyses.yearly_release_summary(movies_current(spark, root))
 
 
 def cast_size_per_movie(spark, root):
+    """Distinct credited performers of every current movie."""
     from reelhouse.plans import analyses
 
     silver = Silver.derived(spark, root, ENVIRONMENT)
@@ -430,6 +463,7 @@ def cast_size_per_movie(spark, root):
 
 
 def person_filmography(spark, root):
+    """Distinct movies of every credited performer, with the performer's current name."""
     from reelhouse.plans import analyses
 
     silver = Silver.derived(spark, root, ENVIRONMENT)
@@ -437,24 +471,28 @@ def person_filmography(spark, root):
 
 
 def movie_batch_changes(spark, root):
+    """Every delivered movie classed new, changed or unchanged against its previous delivery."""
     from reelhouse.plans import analyses
 
     return analyses.movie_batch_changes(Silver.derived(spark, root, ENVIRONMENT)["movies"])
 
 
 def country_name_history(spark, root):
+    """Dated naming versions of every country across deliveries."""
     from reelhouse.plans import analyses
 
     return analyses.country_name_history(Silver.derived(spark, root, ENVIRONMENT)["country"])
 
 
 def duplicate_titles(spark, root):
+    """Current movies sharing a normalised title and release year under different ids."""
     from reelhouse.plans import analyses
 
     return analyses.duplicate_titles(movies_current(spark, root))
 
 
 def genre_pair_counts(spark, root):
+    """Current movies per pair of genres found together on a movie."""
     from reelhouse.plans import analyses
 
     silver = Silver.derived(spark, root, ENVIRONMENT)
@@ -463,12 +501,14 @@ def genre_pair_counts(spark, root):
 
 
 def overview_term_counts(spark, root):
+    """Movies using each overview term, and the term's occurrences."""
     from reelhouse.plans import analyses
 
     return analyses.overview_term_counts(read_raw(spark, root, "movie"))
 
 
 def movie_language_roles(spark, root):
+    """Each movie's languages with the name of the role each plays."""
     from reelhouse.plans import analyses
 
     return analyses.movie_language_roles(read_raw(spark, root, "movie_language"),
@@ -477,6 +517,7 @@ def movie_language_roles(spark, root):
 
 
 def approx_distinct_performers_by_year(spark, root):
+    """Estimated distinct performers per release year, with exact movie counts."""
     from reelhouse.plans import analyses
 
     silver = Silver.derived(spark, root, ENVIRONMENT)
@@ -485,6 +526,7 @@ def approx_distinct_performers_by_year(spark, root):
 
 
 def approx_revenue_quantiles_by_genre(spark, root):
+    """Approximate revenue median and 90th percentile per genre."""
     from reelhouse.plans import analyses
 
     silver = Silver.derived(spark, root, ENVIRONMENT)
@@ -493,6 +535,7 @@ def approx_revenue_quantiles_by_genre(spark, root):
 
 
 def approx_top_companies(spark, root):
+    """Companies holding at least 1% of the distinct movie-company links, with link counts."""
     from reelhouse.plans import analyses
 
     return analyses.top_companies_by_links(Silver.derived(spark, root, ENVIRONMENT)["movie_company"])
