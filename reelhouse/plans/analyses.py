@@ -209,10 +209,14 @@ def top_companies_by_links(movie_company: DataFrame, share: float = 0.01) -> Dat
     """Companies linked to at least ``share`` of all distinct movie-company links.
 
     Counts are exact: the distinct links are counted per company with partial
-    aggregation; only the total reaches the driver, as one number.
+    aggregation; only the total reaches the driver, as one number.  The
+    threshold is compared in decimal arithmetic, so a company at exactly
+    ``share`` of the links is kept.
     """
+    from decimal import Decimal
+
     links = (movie_company.where(F.col("movie_id").isNotNull() & F.col("company_id").isNotNull())
              .select("movie_id", "company_id").distinct())
     per_company = links.groupBy("company_id").agg(F.count(F.lit(1)).alias("movies"))
     total = per_company.agg(F.sum("movies")).first()[0] or 0
-    return per_company.where(F.col("movies") >= F.lit(share * total))
+    return per_company.where(F.col("movies") >= F.lit(Decimal(str(share)) * total))

@@ -348,3 +348,13 @@ SELECT a.genre_id AS genre_a, b.genre_id AS genre_b, COUNT(*) AS movie_count
 FROM links a JOIN links b ON a.movie_id = b.movie_id AND a.genre_id < b.genre_id
 GROUP BY a.genre_id, b.genre_id
 """
+
+# Companies holding at least 1% of the distinct movie-company links, with exact counts.
+TOP_COMPANIES_BY_LINKS_SQL = SILVER + """,
+links AS (
+  SELECT DISTINCT movie_id, company_id FROM silver_movie_company
+  WHERE movie_id IS NOT NULL AND company_id IS NOT NULL),
+per_company AS (SELECT company_id, COUNT(*) AS movies FROM links GROUP BY company_id),
+total AS (SELECT SUM(movies) AS n FROM per_company)
+SELECT company_id, movies FROM per_company, total WHERE movies * 100 >= n
+"""

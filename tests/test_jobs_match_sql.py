@@ -57,6 +57,7 @@ CASES = {
     "bridge_orphans": (jobs.bridge_orphans, R.BRIDGE_ORPHANS_SQL),
     "table_read_by_path": (jobs.table_read_by_path, R.SILVER_GENRE_SQL),
     "genre_pair_counts": (jobs.genre_pair_counts, R.GENRE_PAIR_COUNTS_SQL),
+    "approx_top_companies": (jobs.approx_top_companies, R.TOP_COMPANIES_BY_LINKS_SQL),
 }
 
 ORDERED = {"report_year_leaderboard", "distinct_release_years", "report_titles", "report_top_countries",
