@@ -14,74 +14,79 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelhouse.session import work_root
+
 
 def _settle(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def connected_components(links: DataFrame, node: str, hub: str,
-                         max_rounds: int = 200) -> DataFrame:
+def connected_components(links: DataFrame, node: str, hub: str) -> DataFrame:
     """(node, component): the smallest node reachable through shared hubs.
 
-    Min-label propagation: each hub takes the smallest label of its nodes,
-    each node the smallest label of its hubs; then every node jumps to its
-    label's label (path halving), which keeps the number of rounds close to
-    the logarithm of the component diameter.  Labels only decrease, so an
-    unchanged label sum means a fixed point.
+    Min-label propagation with hooking: each hub takes the smallest label of
+    its nodes and offers it to them; a node that accepts a smaller label also
+    passes it to the node its old label names, so whole groups merge at once;
+    then every node jumps to its label's label.  Labels only decrease, so an
+    unchanged label sum means every component has settled; there is no limit
+    on the rounds, and long chains need few of them.
     """
+    work_root(links.sparkSession)
     links = _settle(links.select(hub, node).where(F.col(hub).isNotNull() & F.col(node).isNotNull())
                     .distinct())
     labels = _settle(links.select(node).distinct().withColumn("label", F.col(node)))
     total = _label_sum(labels)
-    for _ in range(max_rounds):
+    while True:
         hub_label = links.join(labels, node).groupBy(hub).agg(F.min("label").alias("hub_label"))
         offered = links.join(hub_label, hub).groupBy(node).agg(F.min("hub_label").alias("offer"))
-        stepped = (labels.join(offered, node, "left")
-                   .select(node, F.least("label", F.coalesce("offer", "label")).alias("label")))
+        met = labels.join(offered, node)
+        passed_on = (met.where(F.col("offer") < F.col("label"))
+                     .select(F.col("label").alias(node), F.col("offer").alias("label")))
+        stepped = (met.select(node, F.col("offer").alias("label")).unionByName(passed_on)
+                   .groupBy(node).agg(F.min("label").alias("label")))
         parent = stepped.select(F.col(node).alias("__parent"), F.col("label").alias("__parent_label"))
-        jumped = (stepped.join(parent, stepped["label"] == parent["__parent"], "left")
-                  .select(node, F.least("label", F.coalesce("__parent_label", "label")).alias("label")))
-        labels = _settle(jumped)
+        labels = _settle(stepped.join(parent, stepped["label"] == parent["__parent"], "left")
+                         .select(node, F.least("label", "__parent_label").alias("label")))
         new_total = _label_sum(labels)
         if new_total == total:
-            break
+            return labels.select(node, F.col("label").alias("component"))
         total = new_total
-    else:
-        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
-    return labels.select(node, F.col("label").alias("component"))
 
 
 def _label_sum(labels: DataFrame):
     return labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
 
 
-def hop_distances(links: DataFrame, node: str, hub: str, start,
-                  max_rounds: int = 10_000) -> DataFrame:
+def hop_distances(links: DataFrame, node: str, hub: str, start) -> DataFrame:
     """(node, distance): fewest hub-sharing steps from ``start`` to each reachable node.
 
-    Breadth-first: each round expands the newly reached nodes through hubs
-    not expanded before.  Unreachable nodes are left out.
+    Breadth-first until a level finds no new node.  A hub or node met again
+    was met one level before or on the same level, so each level is compared
+    with its two predecessors only and is written once.  Unreachable nodes
+    are left out.
     """
+    work_root(links.sparkSession)
     links = _settle(links.select(hub, node).where(F.col(hub).isNotNull() & F.col(node).isNotNull())
                     .distinct())
     spark = links.sparkSession
-    reached = _settle(spark.createDataFrame([(start, 0)], f"{node} bigint, distance int")
-                      .join(links.select(node).distinct(), node, "left_semi"))
-    frontier = reached.select(node)
-    used_hubs = spark.createDataFrame([], f"{hub} bigint")
-    for step in range(1, max_rounds + 1):
-        hubs = (links.join(frontier, node, "left_semi").select(hub).distinct()
-                .join(used_hubs, hub, "left_anti"))
-        hubs = _settle(hubs)
-        found = (links.join(hubs, hub, "left_semi").select(node).distinct()
-                 .join(reached, node, "left_anti"))
-        found = _settle(found)
-        if found.isEmpty():
-            break
-        used_hubs = _settle(used_hubs.unionByName(hubs))
-        reached = _settle(reached.unionByName(found.withColumn("distance", F.lit(step))))
-        frontier = found
-    return reached
+    node_type = links.schema[node].dataType.simpleString()
+    first = (spark.createDataFrame([(start,)], f"{node} {node_type}")
+             .join(links.select(node).distinct(), node, "left_semi"))
+    levels = [_settle(first)]
+    used_hubs = links.select(hub).limit(0)
+    while not levels[-1].isEmpty():
+        hubs = _settle(links.join(levels[-1], node, "left_semi").select(hub).distinct()
+                       .join(used_hubs, hub, "left_anti"))
+        found = links.join(hubs, hub, "left_semi").select(node).distinct()
+        for level in levels[-2:]:
+            found = found.join(level, node, "left_anti")
+        levels.append(_settle(found))
+        used_hubs = hubs
+    # Levels are merged pairwise, so the plan stays shallow on a long chain.
+    parts = [level.withColumn("distance", F.lit(step)) for step, level in enumerate(levels)]
+    while len(parts) > 1:
+        parts = [a.unionByName(b) for a, b in zip(parts[::2], parts[1::2])] + parts[len(parts) & ~1:]
+    return parts[0]
 
 
 def approx_neighbour_counts(links: DataFrame, node: str, hub: str, lg_k: int = 12) -> DataFrame:

@@ -1,5 +1,6 @@
 """Graph jobs against union-find and breadth-first search in plain Python."""
 
+import random
 from collections import defaultdict, deque
 
 from reelhouse.operators.graph import connected_components, hop_distances
@@ -58,6 +59,17 @@ def test_components_match_union_find(spark):
     assert got == brute_components(LINKS)
 
 
+def test_long_chains_settle_into_one_component(spark):
+    # Chains of 1,000 nodes: shuffled ids, and the two smallest ids at the ends.
+    shuffled = random.Random(3).sample(range(1, 1001), 1000)
+    rest = random.Random(4).sample(range(3, 1001), 998)
+    for ids in (shuffled, [1, *rest, 2]):
+        links = [(hub, node) for hub, pair in enumerate(zip(ids, ids[1:])) for node in pair]
+        df = spark.createDataFrame(links, "movie_id bigint, person_id bigint")
+        got = connected_components(df, "person_id", "movie_id").collect()
+        assert len(got) == 1000 and {r.component for r in got} == {1}
+
+
 def test_distances_match_bfs(spark):
     df = spark.createDataFrame(LINKS, "movie_id bigint, person_id bigint")
     for start in (1, 15, 200, 300):
