@@ -125,6 +125,25 @@ def grade_documents(docs: DataFrame, graded: DataFrame, sample_rows: int = 8000,
                                       "selected boolean")
 
 
+def usable_documents(docs: DataFrame, graded: DataFrame, sample_rows: int = 8000,
+                     least: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` that ``grade_documents`` selects, with all their columns.
+
+    Rows are judged where they are read, without a shuffle; those without ``doc_id`` too.
+    """
+    made = fit_in_one_task(sample(docs, graded, sample_rows), train)
+    if made is None:
+        return docs
+    model = docs.sparkSession.sparkContext.broadcast(made)
+
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches, max_rows=ROWS):
+            reached = tails(text_features(chunk) @ model.value["weights"], model.value["thresholds"])
+            yield chunk.rows.filter(pa.array(reached[:, 0] >= least))
+
+    return docs.mapInArrow(select, docs.schema)
+
+
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """The expected grade of every document, and whether it is good enough to train on."""
     return grade_documents(spark.read.parquet(f"{root}/documents.parquet"),

@@ -66,13 +66,14 @@ def train(batches: list[pa.RecordBatch], rounds: int = 6, batch: int = 16) -> di
         hashes, of, text, _ = sentence_features(chunk)
         kept.append((hashes, of.astype(np.int32), text))
         label.append(np.array(chunk.rows.column("label").to_pylist(), dtype=float))
-    # Features of a single chunk of texts say nothing about others.
-    seen, count = np.unique(np.concatenate([np.unique(hashes) for hashes, _, _ in kept]), return_counts=True)
-    seen = np.append(seen[count > 2], np.uint64(0))
-    kept = [(np.searchsorted(seen, hashes), hashes, of, text) for hashes, of, text in kept]
-    kept = [(at[ok], of[ok], text) for at, hashes, of, text in kept
-            for ok in [seen[np.minimum(at, len(seen) - 2)] == hashes]] if len(seen) > 1 else \
-           [(at[:0], of[:0], text) for at, _, of, text in kept]
+    # A feature of one or two chunks of texts says little about others.
+    each = [np.unique(hashes) for hashes, _, _ in kept]
+    seen, count = np.unique(np.concatenate([np.zeros(1, np.uint64), *each]), return_counts=True)
+    seen = seen[count > 2] if (count > 2).any() else seen[:1]
+    for i, (hashes, of, text) in enumerate(kept):
+        at = np.minimum(np.searchsorted(seen, hashes), len(seen) - 1)
+        known = seen[at] == hashes
+        kept[i] = at[known], of[known], text
     model, bias = FollowTheLeader((len(seen),), rate=0.5, l1=0.3, l2=0.01), FollowTheLeader((1,), rate=0.1)
     start, draw = -5.0, np.random.Generator(np.random.PCG64(12))
     for _ in range(rounds):
@@ -84,7 +85,7 @@ def train(batches: list[pa.RecordBatch], rounds: int = 6, batch: int = 16) -> di
             used, place = np.unique(at, return_inverse=True)
             model.step(np.bincount(place, blame[of], minlength=len(used)), used)
             bias.step(np.array([blame.sum()]))
-    used = np.flatnonzero(model.weights[:-1])
+    used = np.flatnonzero(model.weights)
     return {"features": seen[used], "weights": model.weights[used], "bias": start + bias.weights}
 
 
