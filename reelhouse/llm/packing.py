@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable, Iterator
+from functools import cache
+from itertools import chain, filterfalse
 
 import numpy as np
 import pandas as pd
@@ -28,10 +30,13 @@ PIECES = "doc_id long, start long, ids binary, doc_tokens long, sequence_id long
 class WordTokenizer:
     """Token ids of whole texts, from a tokenizer that never joins two words.
 
-    The tokenizer works word by word, so each distinct word is tokenised once and
+    The tokenizer works word by word, in lower case, and parts letters from signs, so each
+    distinct word is tokenised once, without the signs that follow it, and
     remembered.  The memory is emptied when it holds ``most`` words.
     """
 
+    BAR = "|"
+
     def __init__(self, path: str, most: int = 500_000):
         from tokenizers import Tokenizer
 
@@ -44,11 +49,43 @@ class WordTokenizer:
         split = [text.replace("\n", " ").split(" ") for text in texts]
         if len(self.known) > self.most:
             self.known = {"": b""}
-        new = list(set().union(*split).difference(self.known))
-        for word, made in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-            self.known[word] = np.asarray(made.ids, dtype="<u4").tobytes()
+        self._learn(set(filterfalse(self.known.__contains__, chain.from_iterable(split))))
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
+    def _learn(self, new: set[str]) -> None:
+        known, parts = self.known, {}
+        plain = {word for word in new if word.islower() and word.isalpha()}
+        for word in new - plain:
+            stem = word.rstrip(".,;:!?&%$#*)")
+            # Signs that start special tokens, and the sigma whose small form depends on
+            # its place, need the whole word.
+            if "<|" in word or "\u03a3" in word or not stem or not stem[-1].isalnum():
+                parts[word] = (word, "")
+            else:
+                parts[word] = (stem.lower(), word[len(stem):])
+        wanted = plain.union(*parts.values()).difference(known)
+        # One call tokenises many words, parted by a sign of its own that none of them has.
+        joined = [word for word in wanted if self.BAR not in word]
+        ids = self._ids(f" {self.BAR} ".join([*joined, ""]))
+        bars = np.flatnonzero(ids == self._ids(self.BAR)[0])
+        raw, start = ids.tobytes(), 0
+        for word, end in zip(joined, bars.tolist()):
+            known[word] = raw[4 * start:4 * end]
+            start = end + 1
+        for word in wanted.difference(joined):
+            known[word] = self._ids(word).tobytes()
+        for word, (stem, signs) in parts.items():
+            known[word] = known[stem] + known[signs]
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
+
+
+@cache
+def tokenizer_of(path: str) -> WordTokenizer:
+    """One tokenizer for each file in a worker process: tasks share what it remembers."""
+    return WordTokenizer(path)
+
 
 class OpenSequences:
     """A fixed number of open sequences; ``place`` returns those it closes."""
@@ -104,7 +141,7 @@ def pack(docs: DataFrame, tokenizer: str | None = None, length: int = SEQUENCE,
     """
 
     def pack_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordTokenizer(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+        words = tokenizer_of(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
         task = TaskContext.get().partitionId()
         space, sequence = OpenSequences(length, open_sequences), task << 32
         end = np.array([END_OF_TEXT], dtype="<u4").tobytes()
