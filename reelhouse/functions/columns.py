@@ -12,11 +12,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A whole number written with an optional sign and digits only.
-WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+$"
+WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+\z"
 # A decimal number: optional sign, digits with an optional fraction, optional exponent.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # A calendar date written exactly as yyyy-MM-dd.
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -66,10 +66,11 @@ def mean_2dp(c: Column | str) -> Column:
     """Aggregate: mean of the non-NULL values, rounded half up to 2 places.
 
     The mean is divided in decimal arithmetic (18 fractional digits) from the
-    exact sum and count, so a mean landing on a half rounds up instead of
-    following the binary rounding of a DOUBLE.
+    exact sum and count and rounded once, so a mean landing on a half rounds up
+    instead of following the binary rounding of a DOUBLE.  It is NULL if a value
+    or the mean itself is too large for a decimal number.
     """
     c = _col(c)
-    total = F.sum(c.cast("decimal(38,2)")).cast("decimal(22,2)")
-    mean = F.try_divide(total, F.count(c).cast("decimal(19,0)"))
-    return F.round(mean, 2).cast("decimal(18,2)")
+    exact = c.try_cast("decimal(28,8)")
+    mean = F.try_divide(F.try_sum(exact).try_cast("decimal(28,8)"), F.count(c).cast("decimal(19,0)"))
+    return F.when(F.count(exact) == F.count(c), F.round(mean, 2).try_cast("decimal(18,2)"))

@@ -12,14 +12,15 @@ from reelhouse.operators.relational import rank_within
 def test_text_parsing(spark):
     df = spark.createDataFrame(
         [("123", "2015-06-01"), ("n/a", "2015-02-30"), ("3000000000", "2015-1-5"),
-         (" 12", " 2015-01-05"), ("-7", "unknown"), ("12.0", None), (None, "2016-02-29")],
+         (" 12", " 2015-01-05"), ("-7", "unknown"), ("12.0", None), (None, "2016-02-29"),
+         ("123\n", "2015-06-01\n")],
         "t string, d string")
     got = df.select(as_int32("t").alias("i"), as_number("t").alias("n"),
                     strict_date("d").alias("d")).collect()
-    assert [r.i for r in got] == [123, None, None, None, -7, None, None]
-    assert [r.n for r in got] == [123.0, None, 3e9, None, -7.0, 12.0, None]
+    assert [r.i for r in got] == [123, None, None, None, -7, None, None, None]
+    assert [r.n for r in got] == [123.0, None, 3e9, None, -7.0, 12.0, None, None]
     assert [r.d for r in got] == [dt.date(2015, 6, 1), None, None, None, None, None,
-                                  dt.date(2016, 2, 29)]
+                                  dt.date(2016, 2, 29), None]
 
 
 def test_full_name_is_null_when_a_part_is_null(spark):
@@ -41,3 +42,9 @@ def test_mean_rounds_half_up_from_exact_sum(spark):
     got = dict(df.groupBy("g").agg(mean_2dp("x").alias("m")).collect())
     assert got[1] == Decimal("1.88")  # 15 / 8 = 1.875 rounds up
     assert got[2] is None
+
+
+def test_mean_rounds_once_and_survives_huge_values(spark):
+    df = spark.createDataFrame([(1, 0.006), (1, 0.006), (1, 0.0), (2, 1e40), (2, 1.0)], "g int, x double")
+    got = dict(df.groupBy("g").agg(mean_2dp("x").alias("m")).collect())
+    assert got == {1: Decimal("0.00"), 2: None}
