@@ -17,7 +17,7 @@ from reelhouse.datasets import DATASETS
 from reelhouse.operators.relational import latest_per_key
 from reelhouse.plans import bronze, gold, reports
 from reelhouse.plans.silver import Silver, load_silver
-from reelhouse.session import new_run_dir
+from reelhouse.session import new_run_dir, work_root
 from reelhouse.sources.deliveries import delivery_dates, read_raw
 from reelhouse.sources.tables import TableStore
 
@@ -116,6 +116,16 @@ def load_all_deliveries(spark: SparkSession, root: str, dataset: str,
     return store.read(DATASETS[dataset].silver_table)
 
 
+def load_all_datasets(spark: SparkSession, root: str) -> TableStore:
+    """Load every delivery of all twelve datasets; returns the store of silver tables."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    store = _store(spark, "silver")
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        list(pool.map(lambda dataset: load_all_deliveries(spark, root, dataset, store), DATASETS))
+    return store
+
+
 def silver_movies(spark, root):
     """Every movie delivery loaded into silver: parsed release date and year, upsert per delivery."""
     return load_all_deliveries(spark, root, "movie")
@@ -309,11 +319,75 @@ def audit_raw_counts(spark, root):
 
 
 def audit_batch_counts(spark, root):
-    """Rows per delivery of every silver table."""
+    """Rows per delivery of every silver table as stored by the load."""
     from reelhouse.operators.quality import batch_counts
 
-    silver = Silver.derived(spark, root, ENVIRONMENT)
-    return batch_counts({d.silver_name: silver[d.silver_table] for d in DATASETS.values()})
+    store = load_all_datasets(spark, root)
+    return batch_counts({d.silver_name: store.read(d.silver_table) for d in DATASETS.values()})
+
+
+def load_reconciliation(spark, root, store: TableStore | None = None):
+    """Stored silver rows against the delivered rows: missing and unexpected copies.
+
+    Loads every delivery first unless ``store`` holds loaded tables.
+    """
+    from functools import reduce
+
+    from pyspark.sql import functions as F
+
+    from reelhouse.operators.quality import reconcile
+
+    store = store or load_all_datasets(spark, root)
+    delivered = Silver.derived(spark, root, ENVIRONMENT)
+    checked = []
+    for ds in DATASETS.values():
+        columns = ds.silver_schema.fieldNames() + ["file_date"]
+        gaps = reconcile(delivered[ds.silver_table].select(*columns), store.read(ds.silver_table).select(*columns))
+        checked.append(gaps.select(F.lit(ds.silver_name).alias("table_name"), "*"))
+    return reduce(DataFrame.union, checked)
+
+
+def delivery_profile(spark, root):
+    """How filled and varied each delivered column is, with its most frequent value."""
+    from functools import reduce
+
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+
+    from reelhouse.operators.quality import column_profile
+
+    profiles = []
+    for name, ds in DATASETS.items():
+        columns = {}
+        for field in ds.raw_schema.fields:
+            inner = field.dataType.fieldNames() if isinstance(field.dataType, T.StructType) else [None]
+            columns |= {path: path for path in (f"{field.name}.{i}" if i else field.name for i in inner)}
+        profiles.append(column_profile(read_raw(spark, root, name), columns)
+                        .select(F.lit(ds.raw_table.removeprefix("raw_")).alias("dataset"), "*"))
+    return reduce(DataFrame.union, profiles)
+
+
+def load_delivery_files(spark, files_root, null_value: str = ""):
+    """Load all twelve datasets from dated CSV and JSON files; summary of each stored table.
+
+    ``files_root`` holds one folder per delivery date.  In CSV files a field
+    equal to ``null_value`` is NULL.
+    """
+    from functools import partial, reduce
+
+    from pyspark.sql import functions as F
+
+    from reelhouse.operators.quality import content_summary
+    from reelhouse.plans.batch import SILVER_STEPS, run_weekly
+    from reelhouse.sources.deliveries import delivery_folders, read_delivery_files
+
+    silver_store, gold_store = _weekly_stores(spark, "delivery_files")
+    for file_date in delivery_folders(spark, files_root):
+        run_weekly(silver_store, gold_store, files_root, file_date, ENVIRONMENT, steps=SILVER_STEPS,
+                   read=partial(read_delivery_files, null_value=null_value))
+    return reduce(DataFrame.union, [
+        content_summary(silver_store.read(ds.silver_table), ds.silver_schema.fieldNames())
+        .select(F.lit(ds.silver_name).alias("table_name"), "*") for ds in DATASETS.values()])
 
 
 def audit_stage_counts(spark, root):
@@ -408,10 +482,11 @@ DEDUP_TABLES = ("production_country", "movie_company", "country", "production_co
 
 def dedup_tables(spark, root):
     """Load four silver tables, rewrite each without whole-row duplicates, report."""
-    from reelhouse.operators.loads import dedup_table
-
+    import logging
     from concurrent.futures import ThreadPoolExecutor
 
+    from reelhouse.operators.loads import dedup_table
+
     store = _store(spark, "dedup_tables")
 
     def one(dataset):
@@ -421,6 +496,7 @@ def dedup_tables(spark, root):
             before, after = dedup_table(store, ds.silver_table)
             return ds.silver_name, before, after, "ok"
         except Exception:
+            logging.getLogger(__name__).exception("deduplicating %s failed", ds.silver_name)
             return ds.silver_name, None, None, "failed"
 
     with ThreadPoolExecutor(max_workers=len(DEDUP_TABLES)) as pool:
@@ -602,28 +678,97 @@ def gold_movie_facts_cumulative(spark, root):
     """Facts of every delivery merged into one table with created and updated days.
 
     One run per delivery, in date order, merges that delivery's facts by
-    (movie, country, company) without emptying the table.  A run whose facts
-    hold one key twice with different values is rejected before it writes
-    anything, so the table stays as the earlier runs left it and the later
-    runs go on.
+    (movie, country, company) without emptying the table.  Keys that a
+    delivery holds with different values are merged once and listed in a
+    table beside it.
     """
-    import datetime as dt
-    import logging
-
-    from reelhouse.operators.loads import RepeatedKeyError, merge_columns
-    from reelhouse.plans.batch import CUMULATIVE_FACTS_SCHEMA, cumulative_facts
+    from reelhouse.plans.batch import CUMULATIVE_FACTS, merge_facts
 
     store = _store(spark, "gold_movie_facts_cumulative")
     silver = Silver.derived(spark, root, ENVIRONMENT)
     for file_date in deliveries(spark, root):
-        try:
-            merge_columns(store, "results_movie_cumulative", cumulative_facts(silver, file_date),
-                          ["movie_id", "country_id", "company_id"], dt.date.fromisoformat(file_date))
-        except RepeatedKeyError as err:
-            logging.getLogger(__name__).warning("run for %s rejected: %s", file_date, err)
-    if not store.is_declared("results_movie_cumulative"):
-        return spark.createDataFrame([], CUMULATIVE_FACTS_SCHEMA)
-    return store.read("results_movie_cumulative")
+        merge_facts(store, silver, file_date)
+    return store.read(CUMULATIVE_FACTS)
+
+
+def report_history(spark, root):
+    """Top-ten reports of every weekly run, with each entry's position the week before."""
+    from reelhouse.plans.batch import REPORT_HISTORY, report_moves, save_report_history
+
+    store = _store(spark, "report_history")
+    silver = Silver.derived(spark, root, ENVIRONMENT)
+    dates = deliveries(spark, root)
+    for file_date in dates:
+        save_report_history(store, silver, file_date)
+    return report_moves(store.read(REPORT_HISTORY), dates)
+
+
+# ---------------------------------------------------------------------------
+# the whole catalogue
+
+
+def movie_documents(spark, root):
+    """One document per movie with the names of everything linked to it."""
+    from reelhouse.plans import catalogue
+
+    return catalogue.movie_documents(Silver.derived(spark, root, ENVIRONMENT), read_raw(spark, root, "movie_cast"))
+
+
+def revenue_cube(spark, root):
+    """Movies, budget and revenue by year, genre and country with all subtotals."""
+    from reelhouse.plans import catalogue
+
+    return catalogue.revenue_cube(Silver.derived(spark, root, ENVIRONMENT))
+
+
+def company_master(spark, root):
+    """One master id for companies delivered under several ids with the same name."""
+    from reelhouse.plans import catalogue
+
+    return catalogue.company_master(Silver.derived(spark, root, ENVIRONMENT))
+
+
+def similar_movies(spark, root):
+    """Pairs of movies related through shared performers, rare ones weighing more."""
+    from reelhouse.plans import catalogue
+
+    return catalogue.related_movies(Silver.derived(spark, root, ENVIRONMENT)["movie_cast"], PLACEHOLDER_PERFORMERS)
+
+
+# Which companies earn most on their budgets; zero budgets and revenues are unknown ones.
+COMPANY_RETURN_SQL = """
+SELECT company_id, COUNT(DISTINCT movie_id) AS movie_count, SUM(budget) AS total_budget,
+       SUM(revenue) AS total_revenue, SUM(revenue) / SUM(budget) AS return_ratio
+FROM (SELECT DISTINCT company_id, movie_id, budget, revenue FROM gold_movie_facts
+      WHERE budget > 0 AND revenue > 0)
+GROUP BY company_id
+ORDER BY return_ratio DESC, company_id
+"""
+
+
+def sql_over_catalogue(spark, root, statement: str = COMPANY_RETURN_SQL):
+    """The answer to an SQL query over the silver and gold tables.
+
+    Tables are known as ``silver_<name>`` and ``gold_<name>``, the names that the
+    jobs of this module have.  Only the tables that the query reads are built.
+    """
+    from reelhouse.sources.sql import query
+
+    silver = Silver.derived(spark, root, ENVIRONMENT)
+    latest = deliveries(spark, root)[-1]
+    tables = {ds.silver_name: silver[ds.silver_table] for ds in DATASETS.values()}
+    tables |= {
+        "gold_country_ranking": gold.yearly_ranking(silver, "country"),
+        "gold_genre_ranking": latest_per_key(gold.yearly_ranking(silver, "genre"),
+                                             ["year_release_date", "genre_name"], "create_date"),
+        "gold_genre_sample": latest_per_key(gold.genre_sample(silver), ["year_release_date", "genre_name"],
+                                            "create_date"),
+        "gold_movie_genre_language": _gold_movie_genre_language_rows(spark, root),
+        "gold_country_company": latest_per_key(gold.country_company(silver),
+                                               ["movie_id", "country_id", "company_id"], "create_date"),
+        "gold_movie_facts": gold.stamped_facts(gold.movie_facts(silver, latest), latest),
+    }
+    return query(spark, statement, **tables)
 
 
 # ---------------------------------------------------------------------------
@@ -716,18 +861,21 @@ def _revenue_model_inputs(spark, root):
 
 
 def revenue_model(spark, root):
-    """Revenue predicted for held-out movies (ids divisible by 5) by a model trained on the rest."""
-    import logging
+    """Revenue predicted for held-out movies (ids divisible by 5) by a model trained on the rest.
 
+    The held-out error and that of the median baseline are saved as the table
+    ``revenue_model_error`` of the run.
+    """
+    from reelhouse.operators.loads import replace_table
     from reelhouse.operators.models import fit_revenue_model, held_out_score, predict_revenue
 
     train, held_out = _revenue_model_inputs(spark, root)
+    store = _store(spark, "revenue_model")
     train = train.checkpoint()
     model = fit_revenue_model(train)
     predictions = predict_revenue(model, held_out)
     score = held_out_score(predictions, held_out, train)
-    logging.getLogger("reelhouse").info("revenue model: held-out log MAE %.4f, median baseline %.4f",
-                                        score.model_error, score.baseline_error)
+    replace_table(store, "revenue_model_error", spark.createDataFrame([score]))
     return predictions
 
 
@@ -756,6 +904,7 @@ def movie_clusters(spark, root, k: int = 8):
                         positive_log(as_number("revenue")).alias("log_revenue"),
                         "runtime", F.col("year_release_date").cast("double").alias("year"),
                         F.coalesce("genres", F.array().cast("array<string>")).alias("genres")))
+    work_root(spark)
     return cluster_movies(features.checkpoint(), k)
 
 
@@ -788,6 +937,7 @@ def genre_from_overview(spark, root):
     from reelhouse.operators.models import fit_genre_tagger, tag_genres
 
     docs, labels = _genre_tagging_inputs(spark, root)
+    work_root(spark)
     docs = docs.checkpoint()
-    model, names = fit_genre_tagger(docs, labels)
-    return tag_genres(model, names, docs)
+    weights, priors = fit_genre_tagger(docs, labels)
+    return tag_genres(weights, priors, docs)

@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reelhouse.session import work_root
 from reelhouse.sources import fs
 from reelhouse.sources.deliveries import delivery_dates
 from reelhouse.sources.tables import TableStore
@@ -82,7 +83,7 @@ def replace_table(store: TableStore, name: str, df: DataFrame,
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(store.path(name))
-    store.declare(name, df.schema, tuple(partition_by), force=True)
+    store.declare(name, df.schema, tuple(partition_by))
     return store.read(name)
 
 
@@ -121,13 +122,13 @@ def refresh_table(store: TableStore, name: str, df: DataFrame) -> DataFrame:
     """
     if not store.is_declared(name):
         store.declare(name, df.schema)
+    recover(store, name)
     schema = store.schema(name)
     columns = store.partition_columns(name)
     column = columns[0] if columns else None
     conformed = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
     if column is None:
         staged_rewrite(store, name, conformed, None)
-        store.declare(name, schema, (), force=True)
         return store.read(name)
     existing = fs.list_partition_values(store.spark, store.path(name), column)
     incoming = [str(v) for v in delivery_dates(conformed, column)]
@@ -185,7 +186,6 @@ def _commit(store: TableStore, name: str, state: dict, made_here: bool) -> None:
                     f"{store.path(name)}/{column}={_value_text(value)}")
     else:
         staged.write.mode("overwrite").parquet(store.path(name))
-        store.declare(name, schema, (), force=True)
     fs.write_text(spark, _state_path(store, name), json.dumps({"state": "committed"}))
     if made_here:
         fs.remove_own_folder(spark, store.staging_path(name))
@@ -243,20 +243,22 @@ def upsert(store: TableStore, name: str, source: DataFrame, keys: Sequence[str],
     if not partition_by:
         if not store.has_rows(name):
             source.write.mode("overwrite").parquet(store.path(name))
-            store.declare(name, source.schema, (), force=True)
             return
         staged_rewrite(store, name, merge_rows(store.read(name), source, keys), None)
         return
 
+    target_has_rows = store.has_rows(name)
+    moves = target_has_rows and partition_by not in keys
+    if moves or partitions is None:
+        # The source is read more than once (its partitions, moved keys, then
+        # the merge): compute it once into the shared checkpoint folder.
+        work_root(spark)
+        source = source.checkpoint(eager=True)
     affected = set(str(v) for v in (partitions if partitions is not None
                                     else delivery_dates(source, partition_by)))
     if not affected:
         return
-    target_has_rows = store.has_rows(name)
-    if target_has_rows and partition_by not in keys:
-        # The source is read twice (moved keys, then the merge): compute it
-        # once into the shared checkpoint folder.
-        source = source.checkpoint(eager=True)
+    if moves:
         prefix = "__key_"
         source_keys = source.select(*[F.col(k).alias(prefix + k) for k in keys])
         target = store.read(name)
@@ -282,8 +284,10 @@ def merge_columns(store: TableStore, name: str, source: DataFrame, keys: Sequenc
     written.
     """
     keys = list(keys)
+    recover(store, name)
     # Read twice (the repeated-key check, then the merge): compute it once
     # into the shared checkpoint folder.
+    work_root(store.spark)
     source = source.distinct().checkpoint(eager=True)
     clash = source.groupBy(*keys).count().where(F.col("count") > 1).limit(1).collect()
     if clash:

@@ -1,7 +1,8 @@
-"""Learned models over the catalogue, with Spark ML pipelines."""
+"""Learned models over the catalogue, with Spark ML pipelines and aggregations."""
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline
@@ -10,6 +11,12 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelhouse.functions.text import TERM_SEPARATOR
+from reelhouse.session import work_root
+
+# No limit on iterations: the largest number that Spark ML takes.
+SETTLED = 2**31 - 1
+
 
 @dataclass
 class HeldOutScore:
@@ -40,14 +47,14 @@ def fit_revenue_model(train: DataFrame, reg: float = 0.01):
 
     Solved with the normal equations: one pass over the training rows
     aggregates the Gram matrix, whose size is the number of features.  The
-    features are three numbers plus one indicator per genre and per country
-    seen at least twice, so they are bounded by the fixed-size genre and
-    country lists however many movies there are.
+    features are three numbers plus one indicator per genre and per country, so
+    they are bounded by the fixed-size genre and country lists however many
+    movies there are.
     """
     stages = [
         Imputer(inputCols=["year", "duration"], outputCols=["year_f", "duration_f"], strategy="median"),
         CountVectorizer(inputCol="genres", outputCol="genre_vec", binary=True),
-        CountVectorizer(inputCol="countries", outputCol="country_vec", binary=True, minDF=2.0),
+        CountVectorizer(inputCol="countries", outputCol="country_vec", binary=True),
         VectorAssembler(inputCols=["log_budget", "year_f", "duration_f", "genre_vec", "country_vec"],
                         outputCol="features"),
         LinearRegression(featuresCol="features", labelCol="log_revenue", solver="normal",
@@ -63,7 +70,7 @@ def predict_revenue(model, movies: DataFrame) -> DataFrame:
 
 def held_out_score(predictions: DataFrame, held_out: DataFrame, train: DataFrame) -> HeldOutScore:
     """Mean absolute error of log revenue, against predicting the training median."""
-    median = train.agg(F.percentile("revenue", 0.5)).first()[0]
+    median = train.agg(F.percentile_approx("revenue", 0.5, 10_000)).first()[0]
     scored = predictions.join(held_out.select("movie_id", "revenue"), "movie_id")
     row = scored.agg(
         F.avg(F.abs(F.log("predicted_revenue") - F.log("revenue"))).alias("model"),
@@ -75,8 +82,8 @@ def cluster_movies(features: DataFrame, k: int = 8, seed: int = 7) -> DataFrame:
     """K-means groups of movies over standardised numeric and genre features.
 
     ``features`` holds movie_id, log_budget, log_revenue, runtime, year and a
-    ``genres`` array; missing numbers are filled with the column median.
-    Returns (movie_id, cluster).
+    ``genres`` array; missing numbers are filled with the column median.  The
+    iterations end when no centre moves any more.  Returns (movie_id, cluster).
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import StandardScaler
@@ -87,49 +94,58 @@ def cluster_movies(features: DataFrame, k: int = 8, seed: int = 7) -> DataFrame:
         CountVectorizer(inputCol="genres", outputCol="genre_vec", binary=True),
         VectorAssembler(inputCols=[c + "_f" for c in numeric] + ["genre_vec"], outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=False, withStd=True),
-        KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=seed, maxIter=30),
+        KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=seed, maxIter=SETTLED),
     ]
     model = Pipeline(stages=stages).fit(features)
     return model.transform(features).select("movie_id", F.col("cluster").cast("int"))
 
 
-def fit_genre_tagger(train_docs: DataFrame, train_labels: DataFrame, vocabulary: int = 1 << 14):
-    """A multinomial naive Bayes model from overview terms to genre names.
-
-    ``train_docs`` holds (movie_id, text) with text already folded;
-    ``train_labels`` (movie_id, genre_name).  A movie with several genres
-    contributes one training row per genre, so the class probabilities rank
-    a movie's likely genres.  Training is one aggregation of term counts per
-    genre (no iterations over the data), and the genre frequencies enter as
-    the class prior.  The vocabulary keeps the ``vocabulary`` most frequent
-    terms, which bounds the model (terms x genres counts) whatever the data
-    size.  Returns (model, genre names by class index).
-    """
-    from pyspark.ml.classification import NaiveBayes
-    from pyspark.ml.feature import RegexTokenizer, StringIndexer
-
-    from reelhouse.functions.text import TERM_SEPARATOR
-
-    indexer = StringIndexer(inputCol="genre_name", outputCol="label").fit(train_labels)
-    rows = indexer.transform(train_docs.join(train_labels, "movie_id"))
-    stages = [
-        RegexTokenizer(inputCol="text", outputCol="terms", pattern=TERM_SEPARATOR, gaps=True,
-                       toLowercase=False),
-        CountVectorizer(inputCol="terms", outputCol="features", vocabSize=vocabulary, minDF=2.0),
-        NaiveBayes(modelType="multinomial", smoothing=1.0),
-    ]
-    return Pipeline(stages=stages).fit(rows), list(indexer.labels)
+def _term_counts(docs: DataFrame) -> DataFrame:
+    """(movie_id, term, n): how often each document uses each of its terms."""
+    terms = F.explode(F.split("text", TERM_SEPARATOR)).alias("term")
+    return (docs.select("movie_id", terms).where(F.col("term") != "")
+            .groupBy("movie_id", "term").agg(F.count(F.lit(1)).alias("n")))
 
 
-def tag_genres(model, labels: list[str], docs: DataFrame, k: int = 3) -> DataFrame:
-    """The ``k`` most likely genres of each document: (movie_id, genre_name, score, rnk)."""
-    from pyspark.ml.functions import vector_to_array
-    from pyspark.sql import Window
+def fit_genre_tagger(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, dict[str, float]]:
+    """A multinomial naive Bayes model from overview terms to genre names.
 
-    scored = model.transform(docs)
-    probs = scored.select("movie_id", F.posexplode(vector_to_array("probability")).alias("idx", "score"))
-    names = F.element_at(F.array(*[F.lit(n) for n in labels]), F.col("idx") + 1)
-    ranked = probs.withColumn("rnk", F.row_number().over(
-        Window.partitionBy("movie_id").orderBy(F.desc("score"), "idx")))
-    return (ranked.where(F.col("rnk") <= k)
-            .select("movie_id", names.alias("genre_name"), "score", F.col("rnk").cast("int")))
+    ``docs`` holds (movie_id, text) with text already folded; ``labels``
+    (movie_id, genre_name).  A movie with several genres counts for each.
+    Every term of a labelled movie enters the model, so the term weights are
+    a table, not an object on the driver: (term, weights), one log
+    probability per genre.  Returned with the genres' log priors, the most
+    frequent genre first.
+    """
+    work_root(docs.sparkSession)
+    counted = labels.groupBy("genre_name").count().collect()  # one row per genre
+    counted.sort(key=lambda row: (-row["count"], row["genre_name"]))
+    priors = {row["genre_name"]: math.log(row["count"] / sum(r["count"] for r in counted)) for row in counted}
+    genres = labels.groupBy("movie_id").agg(F.collect_set("genre_name").alias("genres"))
+    uses = [F.sum(F.when(F.array_contains("genres", name), F.col("n")).otherwise(0)) for name in priors]
+    terms = _term_counts(docs).join(genres, "movie_id").groupBy("term").agg(F.array(*uses).alias("uses")).checkpoint()
+    size = terms.agg(F.count(F.lit(1)), *[F.sum(F.col("uses")[i]) for i in range(len(priors))]).first()
+    weights = [F.log((F.col("uses")[i] + 1) / F.lit(float((total or 0) + size[0])))
+               for i, total in enumerate(size[1:])]
+    return terms.select("term", F.array(*weights).alias("weights")), priors
+
+
+def tag_genres(weights: DataFrame, priors: dict[str, float], docs: DataFrame, k: int = 3) -> DataFrame:
+    """The ``k`` most likely genres of each document: (movie_id, genre_name, score, rnk).
+
+    A document without a known term gets the most frequent genres.
+    """
+    sums = [F.sum(F.col("n") * F.col("weights")[i]) for i in range(len(priors))]
+    known = _term_counts(docs).join(weights, "term").groupBy("movie_id").agg(F.array(*sums).alias("sums"))
+    likely = F.array(*[F.struct((F.lit(prior) + F.coalesce(F.col("sums")[i], F.lit(0.0))).alias("log"),
+                                F.lit(-i).alias("turn"), F.lit(name).alias("genre_name"))
+                       for i, (name, prior) in enumerate(priors.items())])
+    ranked = (docs.select("movie_id").join(known, "movie_id", "left")
+              .select("movie_id", F.sort_array(likely, asc=False).alias("ranked")))
+    # Relative to the best genre, so that the exponentials stay in range.
+    best = F.col("ranked")[0]["log"]
+    whole = F.aggregate("ranked", F.lit(0.0), lambda total, one: total + F.exp(one["log"] - best))
+    return (ranked.select("movie_id", best.alias("best"), whole.alias("whole"),
+                          F.posexplode(F.slice("ranked", 1, k)).alias("place", "one"))
+            .select("movie_id", "one.genre_name", (F.exp(F.col("one.log") - F.col("best")) / F.col("whole"))
+                    .alias("score"), (F.col("place") + 1).alias("rnk")))

@@ -98,3 +98,56 @@ def orphan_counts(bridge: DataFrame, checks: Mapping[str, tuple[str, DataFrame]]
                                     F.col(label).alias("row_count"))
                       for label, _ in flags])
     return stacked.where(F.col("row_count") > 0)
+
+
+def reconcile(expected: DataFrame, stored: DataFrame) -> DataFrame:
+    """Expected and stored rows per delivery, and how many copies differ.
+
+    Both tables have the same columns, ``file_date`` among them.  Rows are
+    compared whole (NULL equals NULL) and repeated rows count each time.
+    Returns (file_date, expected_rows, stored_rows, missing_rows, unexpected_rows).
+    """
+    both = (expected.withColumn("__stored", F.lit(0))
+            .unionByName(stored.withColumn("__stored", F.lit(1))))
+    copies = both.groupBy(*expected.columns).agg(
+        F.sum(1 - F.col("__stored")).alias("__e"), F.sum("__stored").alias("__s"))
+    gap = F.col("__e") - F.col("__s")
+    return copies.groupBy("file_date").agg(
+        F.sum("__e").alias("expected_rows"), F.sum("__s").alias("stored_rows"),
+        F.sum(F.greatest(gap, F.lit(0))).alias("missing_rows"),
+        F.sum(F.greatest(-gap, F.lit(0))).alias("unexpected_rows"))
+
+
+def content_summary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Rows, different rows, NULLs and text length of ``columns`` per delivery."""
+    nulls = sum(F.col(c).isNull().cast("long") for c in columns)
+    texts = [F.coalesce(F.length(c), F.lit(0)).cast("long") for c in columns
+             if dict(df.dtypes)[c] == "string"]
+    rows = df.groupBy("file_date", *columns).agg(F.count(F.lit(1)).alias("__n"))
+    return rows.groupBy("file_date").agg(
+        F.sum("__n").alias("row_count"), F.count(F.lit(1)).alias("distinct_count"),
+        F.sum(nulls * F.col("__n")).alias("null_count"),
+        F.sum(sum(texts, F.lit(0).cast("long")) * F.col("__n")).alias("text_length"))
+
+
+def column_profile(df: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """How filled and how varied each column is per delivery, and its top value.
+
+    ``columns`` maps the reported name to a column or struct field.  Values
+    are compared as text; equally frequent ones are decided by the smallest
+    text.  Counting each value first keeps frequent values map-side.
+    """
+    cells = F.explode(F.array(*[F.struct(F.lit(name).alias("column_name"),
+                                         F.col(path).cast("string").alias("value"))
+                                for name, path in columns.items()])).alias("cell")
+    counts = (df.select("file_date", cells).groupBy("file_date", "cell.column_name", "cell.value")
+              .agg(F.count(F.lit(1)).alias("n")))
+    filled = F.col("value").isNotNull()
+    top = F.min(F.when(filled, F.struct((-F.col("n")).alias("n"), "value")))
+    return (counts.groupBy("file_date", "column_name")
+            .agg(F.sum("n").alias("row_count"),
+                 F.sum(F.when(filled, 0).otherwise(F.col("n"))).alias("null_count"),
+                 F.count("value").alias("distinct_count"), top.alias("top"))
+            .select("file_date", "column_name", "row_count", "null_count", "distinct_count",
+                    F.col("top.value").alias("top_value"),
+                    F.coalesce(-F.col("top.n"), F.lit(0)).cast("long").alias("top_count")))

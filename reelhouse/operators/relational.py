@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.functions import mean_2dp
-from reelhouse.operators.loads import key_match
 
 
 def label_bridge(bridge: DataFrame, dimension: DataFrame, key: str, name: str,
@@ -40,15 +39,12 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Rows whose ``order`` value is the largest among rows of their key.
 
     This is the state a sequence of upserts leaves behind when each run
-    replaces every row of the keys it produces.  It is computed with a
-    partial aggregate and a join (which adaptive execution can split when a
-    key is hot) rather than a window over the key.
+    replaces every row of the keys it produces.  One window per key reads
+    ``df`` once; it suits keys that hold few rows, as the keys of upserts do.
     """
-    prefix = "__latest_"
-    latest = (df.groupBy(*keys).agg(F.max(order).alias(prefix + order))
-              .select(*[F.col(k).alias(prefix + k) for k in keys], F.col(prefix + order)))
-    cond = key_match(df, latest, keys, prefix) & (df[order] == latest[prefix + order])
-    return df.join(latest, cond, "left_semi")
+    newest = F.max(order).over(Window.partitionBy(*keys))
+    return (df.withColumn("__newest", newest).where(F.col(order) == F.col("__newest"))
+            .drop("__newest"))
 
 
 def group_summary(df: DataFrame, key: str, count_name: str, count_all: bool = False) -> DataFrame:

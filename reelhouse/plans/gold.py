@@ -16,14 +16,16 @@ table is rebuilt for one delivery.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 from typing import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.functions import as_number, create_date
-from reelhouse.operators.loads import replace_table, truncate, upsert
+from reelhouse.operators.loads import replace_table, upsert
 from reelhouse.operators.relational import label_bridge, latest_per_key, rank_within
+from reelhouse.sources.deliveries import delivery_dates
 from reelhouse.sources.tables import TableStore
 
 Silver = Mapping[str, DataFrame]
@@ -41,6 +43,10 @@ RANKING_DIMENSIONS = {
     "company": ("movie_company", "production_company", "company_id", "company_name"),
 }
 
+# Silver tables that the gold tables read; the first group has rows per movie.
+MOVIE_TABLES = ("movies", "production_country", "movie_company", "movie_genre", "movie_language")
+GOLD_SOURCES = MOVIE_TABLES + ("country", "production_company", "genre", "languages")
+
 # Gold table names.
 COUNTRY_RANKING = "result_group_movie_country"
 GENRE_RANKING = "results_genres_ranking"
@@ -164,6 +170,8 @@ def movie_facts(silver: Silver, delivery: str) -> DataFrame:
     movies = delivery_movies(silver, [delivery]).select(
         "movie_id", "year_release_date", F.col("budget").cast("double").alias("budget"),
         as_number("revenue").alias("revenue"))
+    # The bridges hold every delivery: cut them to this delivery's movies first.
+    silver = of_movies(silver, movies)
     countries = (silver["production_country"].select("movie_id", "country_id")
                  .join(silver["country"].select("country_id", "country_name"), "country_id")
                  .distinct())
@@ -176,6 +184,47 @@ def movie_facts(silver: Silver, delivery: str) -> DataFrame:
                        "movie_id", "country_id", "company_id").distinct()
 
 
+# ---------------------------------------------------------------------------
+# late rows: what a new delivery changes in the gold rows of earlier ones
+
+
+def of_movies(silver: Silver, movies: DataFrame) -> dict[str, DataFrame]:
+    """The silver tables cut to the rows of the given movies (dimensions stay whole)."""
+    ids = movies.select("movie_id").distinct()
+    return {name: silver[name].join(ids, "movie_id", "left_semi") if name in MOVIE_TABLES
+            else silver[name] for name in GOLD_SOURCES}
+
+
+def newly_named(silver: Silver, dimension: str, delivery: str) -> DataFrame:
+    """Ids to which ``delivery`` gives a name that no other delivery gave them."""
+    _, dim, key, name = RANKING_DIMENSIONS[dimension]
+    new = F.col("file_date") == delivery
+    return (silver[dim].where(new).select(key, name)
+            .subtract(silver[dim].where(~new).select(key, name)).select(key).distinct())
+
+
+def changed_deliveries(silver: Silver, dimension: str, delivery: str) -> list[str]:
+    """``delivery`` and the others whose yearly ranking its new names change."""
+    bridge, _, key, _ = RANKING_DIMENSIONS[dimension]
+    relabelled = silver[bridge].join(newly_named(silver, dimension, delivery), key, "left_semi")
+    return sorted({delivery, *delivery_dates(relabelled)})
+
+
+def changed_movies(silver: Silver, delivery: str, dimensions: Sequence[str],
+                   late_bridges: Sequence[str] = ()) -> DataFrame:
+    """Ids of the movies whose joined rows ``delivery`` can change.
+
+    These are the movies it brings, those linked to an id that it names anew
+    in one of ``dimensions``, and those it links in one of ``late_bridges``
+    (bridges that the joined table reads across deliveries).
+    """
+    found = [_in(silver[table], [delivery]) for table in ("movies", *late_bridges)]
+    for dimension in dimensions:
+        bridge, _, key, _ = RANKING_DIMENSIONS[dimension]
+        found.append(silver[bridge].join(newly_named(silver, dimension, delivery), key, "left_semi"))
+    return reduce(DataFrame.union, [df.select("movie_id") for df in found]).distinct()
+
+
 # ---------------------------------------------------------------------------
 # saving
 
@@ -199,14 +248,21 @@ def save_latest(store: TableStore, table: str, rows: DataFrame, keys: Sequence[s
     upsert(store, table, rows, keys, partition_by="create_date", partitions=deliveries)
 
 
-def rebuild_facts(store: TableStore, rows: DataFrame, day) -> None:
-    """Empty the fact table (creating it if absent) and load one delivery.
+def save_movies(store: TableStore, table: str, rows: DataFrame, keys: Sequence[str]) -> None:
+    """Replace all rows of the movies in ``rows``, which span every delivery.
 
-    Every row is new after the table is emptied, so it is inserted with
-    ``created_date = day`` and a NULL ``updated_date``.
+    Each of ``keys`` keeps the rows of its latest delivery, as in :func:`save_latest`.
     """
-    stamped = rows.select(*rows.columns, F.lit(day).cast("date").alias("created_date"),
-                          F.lit(None).cast("date").alias("updated_date"))
-    if not store.is_declared(MOVIE_FACTS):
-        truncate(store, MOVIE_FACTS, stamped.schema)
-    replace_table(store, MOVIE_FACTS, stamped)
+    upsert(store, table, latest_per_key(rows, keys, "create_date"), ["movie_id"],
+           partition_by="create_date")
+
+
+def stamped_facts(rows: DataFrame, day) -> DataFrame:
+    """Fact rows as inserted on ``day``: with that ``created_date`` and a NULL ``updated_date``."""
+    return rows.select("*", F.lit(day).cast("date").alias("created_date"),
+                       F.lit(None).cast("date").alias("updated_date"))
+
+
+def rebuild_facts(store: TableStore, rows: DataFrame, day) -> None:
+    """Empty the fact table (creating it if absent) and load one delivery."""
+    replace_table(store, MOVIE_FACTS, stamped_facts(rows, day))

@@ -16,12 +16,14 @@ columns by position; JSON binds by name.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.datasets import DATASETS, Dataset
-
 from reelhouse.functions.shipping import ship_with_tasks
+from reelhouse.sources import fs
 
 ship_with_tasks(__name__)
 
@@ -60,6 +62,11 @@ def delivery_dates(df: DataFrame, column: str = "file_date") -> list[str]:
     return sorted(r[0] for r in rows)
 
 
+def delivery_folders(spark: SparkSession, root: str) -> list[str]:
+    """The delivery dates that have a folder below ``root``, oldest first."""
+    return [name for name in fs.list_children(spark, root) if re.fullmatch(r"\d{4}-\d{2}-\d{2}", name)]
+
+
 def _reader(spark: SparkSession, ds: Dataset, null_value: str):
     reader = spark.read.schema(ds.raw_schema)
     if ds.layout.fmt == "csv":
@@ -113,17 +120,22 @@ def write_delivery_files(df: DataFrame, root: str, dataset: str | Dataset,
         elif not ds.layout.multiline:
             part.write.mode("overwrite").option("ignoreNullFields", False).json(target)
         else:
-            # One JSON array per part file: each task folds the rows of its own
-            # partition into the single document it writes.
+            # One JSON array per part file, written line by line.
             docs = part.select(
-                F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}).alias("j")
-            ).mapInPandas(_fold_json_array, "value string")
+                F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}).alias("value")
+            ).mapInPandas(_json_array_lines, "value string")
             docs.write.mode("overwrite").text(target)
 
 
-def _fold_json_array(batches):
+def _json_array_lines(batches):
+    """The rows of a partition as the lines of one JSON array."""
     import pandas as pd
 
-    rows = [j for batch in batches for j in batch["j"].tolist()]
-    if rows:
-        yield pd.DataFrame({"value": ["[\n" + ",\n".join(rows) + "\n]"]})
+    before = "["
+    for batch in batches:
+        for start in range(0, len(batch), 1024):
+            lines = batch["value"].iloc[start:start + 1024].tolist()
+            yield pd.DataFrame({"value": [before + lines[0]] + ["," + line for line in lines[1:]]})
+            before = ","
+    if before == ",":
+        yield pd.DataFrame({"value": ["]"]})

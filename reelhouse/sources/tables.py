@@ -2,10 +2,11 @@
 
 A :class:`TableStore` keeps each table as a Parquet folder below one root,
 optionally partitioned (``file_date=…`` or ``create_date=…`` sub-folders).
-The declared schema is kept beside the data in a small ``_schema.json`` file
-(ignored by Parquet readers), so a table read by its location comes back
-with exactly the types it was written with: a ``file_date`` partition stays
-a STRING instead of being re-inferred as a DATE.
+The declared schema is kept in a small file next to the table's folder
+(``_schemas/<table>.json``), where overwriting the table cannot remove it, so a
+table read by its location comes back with exactly the types it was written
+with: a ``file_date`` partition stays a STRING instead of being re-inferred as a
+DATE.
 """
 
 from __future__ import annotations
@@ -17,18 +18,22 @@ from pyspark.sql import types as T
 
 from reelhouse.sources import fs
 
-SCHEMA_FILE = "_schema.json"
+
+def schema_path(path: str) -> str:
+    """Where the declared schema of the table stored at ``path`` is kept."""
+    folder, name = path.rstrip("/").rsplit("/", 1)
+    return f"{folder}/_schemas/{name}.json"
 
 
 def read_path(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a stored table by its location.
 
-    Without an explicit schema the one stored beside the data is used, so
+    Without an explicit schema the declared one is used, so
     partition columns keep their declared types.
     """
     path = path.rstrip("/")
     if schema is None:
-        meta = fs.read_text(spark, f"{path}/{SCHEMA_FILE}")
+        meta = fs.read_text(spark, schema_path(path))
         if meta is None:
             raise FileNotFoundError(f"no table schema stored at {path}")
         schema = T.StructType.fromJson(json.loads(meta)["schema"])
@@ -51,20 +56,18 @@ class TableStore:
     def staging_path(self, name: str) -> str:
         return f"{self.root}/_staging/{name}"
 
-    def declare(self, name: str, schema: T.StructType, partition_by: tuple[str, ...] = (),
-                force: bool = False) -> None:
-        """Record a table's schema and partition columns beside its data."""
+    def declare(self, name: str, schema: T.StructType, partition_by: tuple[str, ...] = ()) -> None:
+        """Record a table's schema and partition columns."""
         partition_by = tuple(partition_by)
-        known = self._meta.get(name)
-        if known == (schema, partition_by) and not force:
+        if self._meta.get(name) == (schema, partition_by):
             return
         self._meta[name] = (schema, partition_by)
-        fs.write_text(self.spark, f"{self.path(name)}/{SCHEMA_FILE}",
+        fs.write_text(self.spark, schema_path(self.path(name)),
                       json.dumps({"schema": schema.jsonValue(), "partition_by": list(partition_by)}))
 
     def _load_meta(self, name: str) -> tuple[T.StructType, tuple[str, ...]] | None:
         if name not in self._meta:
-            text = fs.read_text(self.spark, f"{self.path(name)}/{SCHEMA_FILE}")
+            text = fs.read_text(self.spark, schema_path(self.path(name)))
             if text is None:
                 return None
             meta = json.loads(text)

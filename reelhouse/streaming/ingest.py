@@ -28,7 +28,8 @@ from reelhouse.plans.silver import silver_rows
 from reelhouse.sources import fs
 from reelhouse.sources.tables import TableStore
 
-MOVIE_STREAM_TABLE = "movies_stream"
+# The silver movies table itself, so the gold jobs of the store read the streamed rows.
+MOVIE_STREAM_TABLE = DATASETS["movie"].silver_table
 PERSON_STREAM_TABLE = "person_stream"
 MOVIES_STREAM_TABLE = "movie_versions_stream"
 CREDITS_TABLE = "credits_stream"
@@ -87,7 +88,8 @@ def start_movie_ingest(store: TableStore, landing: str, checkpoint: str, environ
 
     Rows are projected exactly as a silver load does, stamped with the
     trigger's load time, and appended to the delivery's partition, so a
-    delivery split over several triggers accumulates all of its rows.
+    delivery split over several triggers accumulates all of its rows.  A store
+    whose movies are streamed leaves the movie step out of its weekly runs.
     """
     columns = silver_table_schema(DATASETS["movie"]).fieldNames()
     rows = _silver_stream(store, landing, "movie", columns, files_per_trigger, environment)
