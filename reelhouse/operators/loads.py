@@ -279,7 +279,7 @@ def merge_columns(store: TableStore, name: str, source: DataFrame, keys: Sequenc
 
     A key already in the table takes the source's other columns and
     ``updated = day``; a new key is inserted with ``created = day`` and a NULL
-    ``updated``; other rows stay.  Exact repeats in the source collapse; a
+    ``updated``, which running the same day again leaves as it is; other rows stay.  Exact repeats in the source collapse; a
     key held twice with different values fails the load before anything is
     written.
     """
@@ -311,7 +311,7 @@ def merge_columns(store: TableStore, name: str, source: DataFrame, keys: Sequenc
         if c == created:
             out.append(F.when(in_target, F.col(created)).otherwise(day).alias(c))
         elif c == updated:
-            out.append(F.when(in_target & in_source, day)
+            out.append(F.when(in_target & in_source & (F.col(created) != day), day)
                        .otherwise(F.col(updated)).alias(c))
         elif c in keys or c in values:
             out.append(F.when(in_source, F.col(prefix + c)).otherwise(F.col(c)).alias(c))

@@ -358,3 +358,97 @@ per_company AS (SELECT company_id, COUNT(*) AS movies FROM links GROUP BY compan
 total AS (SELECT SUM(movies) AS n FROM per_company)
 SELECT company_id, movies FROM per_company, total WHERE movies * 100 >= n
 """
+
+
+RELATED_MOVIES_SQL = SILVER + """,
+credits AS (SELECT DISTINCT movie_id, person_id FROM silver_movie_cast
+            WHERE movie_id IS NOT NULL AND person_id IS NOT NULL AND person_id <> 1),
+weights AS (SELECT person_id, 1.0::DOUBLE / COUNT(*) AS weight FROM credits GROUP BY person_id)
+SELECT a.movie_id AS movie_a, b.movie_id AS movie_b, CAST(COUNT(*) AS INTEGER) AS shared,
+       SUM(weight) AS score
+FROM credits a JOIN credits b ON a.person_id = b.person_id AND a.movie_id < b.movie_id
+     JOIN weights w ON w.person_id = a.person_id
+GROUP BY ALL HAVING SUM(weight) >= 0.1 - 1e-9"""
+
+REVENUE_CUBE_SQL = SILVER + """,
+latest AS (SELECT movie_id, MAX(file_date) AS file_date FROM silver_movies
+           WHERE movie_id IS NOT NULL GROUP BY movie_id),
+once AS (SELECT movie_id, MAX(year_release_date) AS y, MAX(budget) AS budget, MAX(revenue_value) AS revenue
+         FROM silver_movies JOIN latest USING (movie_id, file_date) GROUP BY movie_id),
+linked AS (SELECT m.*, g.genre_id AS g, c.country_id AS c FROM once m
+           LEFT JOIN silver_movie_genre g ON g.movie_id = m.movie_id AND g.genre_id IS NOT NULL
+           LEFT JOIN silver_production_country c ON c.movie_id = m.movie_id AND c.country_id IS NOT NULL),
+flags AS (SELECT * FROM (VALUES (true), (false)) a(by_year), (VALUES (true), (false)) b(by_genre),
+                        (VALUES (true), (false)) c(by_country)),
+member AS (SELECT DISTINCT by_year, by_genre, by_country, CASE WHEN by_year THEN y END AS year_release_date,
+                  CASE WHEN by_genre THEN g END AS genre_id, CASE WHEN by_country THEN c END AS country_id,
+                  movie_id, budget, revenue
+           FROM linked, flags)
+SELECT by_year, by_genre, by_country, year_release_date, genre_id, country_id, COUNT(*) AS movie_count,
+       CAST(SUM(budget) AS BIGINT) AS total_budget, SUM(revenue) AS total_revenue
+FROM member GROUP BY ALL"""
+
+
+def _named_ids(bridge: str, dimension: str, key: str, name: str) -> str:
+    # Per movie the linked ids in ascending order with their latest names.
+    return f"""SELECT movie_id, list({key} ORDER BY {key}) AS ids, list(name ORDER BY {key}) AS names
+FROM (SELECT DISTINCT movie_id, {key} FROM {bridge} WHERE movie_id IS NOT NULL AND {key} IS NOT NULL)
+LEFT JOIN (SELECT {key}, MAX({name}) AS name FROM {dimension}
+           WHERE ({key}, file_date) IN (SELECT ({key}, MAX(file_date)) FROM {dimension} GROUP BY {key})
+           GROUP BY {key}) USING ({key}) GROUP BY movie_id"""
+
+
+MOVIE_DOCUMENTS_SQL = SILVER + f""",
+g AS ({_named_ids("silver_movie_genre", "silver_genre", "genre_id", "genre_name")}),
+l AS ({_named_ids("silver_movie_language", "silver_languages", "language_id", "language_name")}),
+c AS ({_named_ids("silver_production_country", "silver_country", "country_id", "country_name")}),
+p AS ({_named_ids("silver_movie_company", "silver_production_company", "company_id", "company_name")}),
+billed AS (SELECT movieId AS movie_id, personId AS person_id, MIN(castOrder) AS place FROM raw_movie_cast
+           WHERE movieId IS NOT NULL AND personId IS NOT NULL GROUP BY ALL),
+persons AS (SELECT person_id, MAX(name) AS name FROM silver_person
+            WHERE (person_id, file_date) IN (SELECT (person_id, MAX(file_date)) FROM silver_person GROUP BY person_id)
+            GROUP BY person_id),
+cast_list AS (SELECT movie_id, list(person_id ORDER BY place NULLS LAST, person_id) AS ids,
+                     list(name ORDER BY place NULLS LAST, person_id) AS names
+              FROM billed LEFT JOIN persons USING (person_id) GROUP BY movie_id)
+SELECT m.movie_id, COALESCE(g.ids, []), COALESCE(g.names, []), COALESCE(l.ids, []), COALESCE(l.names, []),
+       COALESCE(c.ids, []), COALESCE(c.names, []), COALESCE(p.ids, []), COALESCE(p.names, []),
+       COALESCE(cast_list.ids, []), COALESCE(cast_list.names, [])
+FROM (SELECT DISTINCT movie_id FROM silver_movies WHERE movie_id IS NOT NULL) m
+LEFT JOIN g USING (movie_id) LEFT JOIN l USING (movie_id) LEFT JOIN c USING (movie_id)
+LEFT JOIN p USING (movie_id) LEFT JOIN cast_list USING (movie_id)"""
+
+COMPANY_RETURN_SQL = _FACTS + """,
+counted AS (SELECT DISTINCT company_id, movie_id, budget, revenue FROM facts WHERE budget > 0 AND revenue > 0)
+SELECT company_id, COUNT(DISTINCT movie_id) AS movie_count, SUM(budget) AS total_budget,
+       SUM(revenue) AS total_revenue, SUM(revenue) / SUM(budget) AS return_ratio
+FROM counted GROUP BY company_id ORDER BY return_ratio DESC, company_id"""
+
+# Delivered columns, to profile each on its own.
+_DELIVERED = {
+    "movie": ["movieId", "title", "budget", "homePage", "overview", "popularity", "yearReleaseDate",
+              "releaseDate", "revenue", "durationTime", "movieStatus", "tagline", "voteAverage", "voteCount"],
+    "language": ["languageId", "languageCode", "languageName"],
+    "genre": ["genreId", "genreName"],
+    "country": ["countryId", "countryIsoCode", "countryName"],
+    "person": ["personId", "personName.forename", "personName.surname"],
+    "movie_genre": ["movieId", "genreId"],
+    "movie_cast": ["movieId", "personId", "characterName", "genderId", "castOrder"],
+    "language_role": ["roleId", "languageRole"],
+    "production_company": ["companyId", "companyName"],
+    "movie_company": ["movieId", "companyId"],
+    "movie_language": ["movieId", "languageId", "languageRoleId"],
+    "production_country": ["movieId", "countryId"],
+}
+
+DELIVERY_PROFILE_SQL = "\nUNION ALL\n".join(f"""
+SELECT '{table}' AS dataset, file_date, '{column}' AS column_name, CAST(SUM(n) AS BIGINT) AS row_count,
+       CAST(COALESCE(SUM(n) FILTER (v IS NULL), 0) AS BIGINT) AS null_count, COUNT(v) AS distinct_count,
+       FIRST(v ORDER BY v IS NULL, n DESC, v) AS top_value,
+       COALESCE(MAX(n) FILTER (v IS NOT NULL), 0) AS top_count
+FROM (SELECT file_date, CAST({column} AS VARCHAR) AS v, COUNT(*) AS n FROM raw_{table} GROUP BY ALL)
+GROUP BY file_date""" for table, columns in _DELIVERED.items() for column in columns)
+
+# After a faultless load every delivered row is stored once.
+RECONCILIATION_SQL = ("SELECT table_name, file_date, row_count AS expected_rows, row_count AS stored_rows, "
+                      "0 AS missing_rows, 0 AS unexpected_rows FROM (" + AUDIT_BATCH_COUNTS_SQL + ")")

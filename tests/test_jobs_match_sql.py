@@ -58,11 +58,18 @@ CASES = {
     "table_read_by_path": (jobs.table_read_by_path, R.SILVER_GENRE_SQL),
     "genre_pair_counts": (jobs.genre_pair_counts, R.GENRE_PAIR_COUNTS_SQL),
     "approx_top_companies": (jobs.approx_top_companies, R.TOP_COMPANIES_BY_LINKS_SQL),
+    "similar_movies": (jobs.similar_movies, R.RELATED_MOVIES_SQL),
+    "revenue_cube": (jobs.revenue_cube, R.REVENUE_CUBE_SQL),
+    "movie_documents": (lambda spark, root: jobs.movie_documents(spark, root).drop("title", "year_release_date"),
+                        R.MOVIE_DOCUMENTS_SQL),
+    "sql_over_catalogue": (jobs.sql_over_catalogue, R.COMPANY_RETURN_SQL),
+    "delivery_profile": (jobs.delivery_profile, R.DELIVERY_PROFILE_SQL),
+    "load_reconciliation": (jobs.load_reconciliation, R.RECONCILIATION_SQL),
 }
 
 ORDERED = {"report_year_leaderboard", "distinct_release_years", "report_titles", "report_top_countries",
            "report_top_companies", "report_country_totals", "report_top_countries_per_movie",
-           "report_top_companies_per_movie"}
+           "report_top_companies_per_movie", "sql_over_catalogue"}
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

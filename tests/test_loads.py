@@ -104,3 +104,31 @@ def test_create_if_absent_writes_once(spark, scratch):
     assert loads.create_if_absent(store, "c", first)
     assert not loads.create_if_absent(store, "c", spark.createDataFrame([(2, "b", "d1")], SCHEMA))
     assert rows(store.read("c")) == [(1, "a", "d1")]
+
+
+def test_merge_stopped_while_replacing_the_table_loses_nothing(spark, scratch, monkeypatch):
+    schema = "k bigint, v double"
+    d16, d23 = dt.date(2024, 12, 16), dt.date(2024, 12, 23)
+    loads.merge_columns(TableStore(spark, scratch), "f", spark.createDataFrame([(1, 1.0), (2, 2.0)], schema),
+                        ["k"], d16)
+    update = spark.createDataFrame([(2, 5.0), (3, 3.0)], schema)
+
+    def stop_half_way(store, name, state, made_here):
+        store.read(name).limit(0).write.mode("overwrite").parquet(store.path(name))
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(loads, "_commit", stop_half_way)
+        with pytest.raises(RuntimeError):
+            loads.merge_columns(TableStore(spark, scratch), "f", update, ["k"], d23)
+    restarted = TableStore(spark, scratch)
+    loads.merge_columns(restarted, "f", update, ["k"], d23)
+    assert rows(restarted.read("f")) == [(1, 1.0, d16, None), (2, 5.0, d16, d23), (3, 3.0, d23, None)]
+
+
+def test_append_adds_rows_and_creates_the_table(spark, scratch):
+    store = TableStore(spark, scratch)
+    day = spark.createDataFrame([(1, "a", "d1")], SCHEMA)
+    loads.append(store, "log", day, ["file_date"])
+    loads.append(store, "log", day, ["file_date"])
+    assert rows(store.read("log")) == [(1, "a", "d1")] * 2
