@@ -94,10 +94,8 @@ def orphan_counts(bridge: DataFrame, checks: Mapping[str, tuple[str, DataFrame]]
         flags.append((label, flag))
     counts = flagged.groupBy("file_date").agg(
         *[F.sum(F.col(flag).cast("long")).alias(label) for label, flag in flags])
-    stacked = _union([counts.select(F.lit(label).alias("missing"), "file_date",
-                                    F.col(label).alias("row_count"))
-                      for label, _ in flags])
-    return stacked.where(F.col("row_count") > 0)
+    stacked = counts.unpivot("file_date", [label for label, _ in flags], "missing", "row_count")
+    return stacked.where(F.col("row_count") > 0).select("missing", "file_date", "row_count")
 
 
 def reconcile(expected: DataFrame, stored: DataFrame) -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.functions import mean_2dp
+from reelhouse.operators.loads import key_match
+from reelhouse.session import work_root
 
 
 def label_bridge(bridge: DataFrame, dimension: DataFrame, key: str, name: str,
@@ -35,6 +37,29 @@ def rank_within(df: DataFrame, partition: Sequence[str], order: Sequence[Column]
     return df.withColumn(name, F.dense_rank().over(window))
 
 
+def rank_within_large(df: DataFrame, partition: Sequence[str], order: Sequence[Column],
+                      name: str = "rank") -> DataFrame:
+    """As :func:`rank_within`, for partitions that may be too large for one task.
+
+    Rows are range-partitioned by ``partition`` and ``order``, so ties stay
+    together and every range follows the one before.  Each range is ranked on its
+    own, then the ranks that earlier ranges used are added.
+    """
+    work_root(df.sparkSession)
+    # Written once: the ranges must be the same for the ranks and for their sums.
+    ranges = (df.repartitionByRange(*partition, *order)
+              .withColumn("__range", F.spark_partition_id()).checkpoint())
+    ranked = rank_within(ranges, ["__range", *partition], order, name)
+    earlier = Window.partitionBy(*partition).orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    used = (ranked.groupBy("__range", *partition).agg(F.max(name).alias("__used"))
+            .withColumn("__before", F.coalesce(F.sum("__used").over(earlier), F.lit(0))))
+    prefix = "__key_"
+    keys = ["__range", *partition]
+    used = used.select(*[F.col(k).alias(prefix + k) for k in keys], "__before")
+    return (ranked.join(used, key_match(ranked, used, keys, prefix))
+            .withColumn(name, F.col(name) + F.col("__before")).select(*df.columns, name))
+
+
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Rows whose ``order`` value is the largest among rows of their key.
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions import as_number, create_date
 from reelhouse.operators.loads import replace_table, upsert
-from reelhouse.operators.relational import label_bridge, latest_per_key, rank_within
+from reelhouse.operators.relational import label_bridge, latest_per_key, rank_within, rank_within_large
 from reelhouse.sources.deliveries import delivery_dates
 from reelhouse.sources.tables import TableStore
 
@@ -94,8 +94,10 @@ def yearly_ranking(silver: Silver, dimension: str, deliveries: Sequence[str] | N
               .groupBy("file_date", "year_release_date", name)
               .agg(F.sum("budget").alias("total_budget"),
                    F.sum("revenue_value").alias("total_revenue")))
-    ranked = rank_within(totals, ["file_date", "year_release_date"],
-                         [F.desc_nulls_last("total_budget"), F.desc_nulls_last("total_revenue")])
+    # Companies grow with the data; the other dimensions are fixed lists.
+    rank = rank_within_large if dimension == "company" else rank_within
+    ranked = rank(totals, ["file_date", "year_release_date"],
+                  [F.desc_nulls_last("total_budget"), F.desc_nulls_last("total_revenue")])
     return ranked.select("year_release_date", name, "total_budget", "total_revenue",
                          F.col("rank").cast("int").alias("rank"),
                          create_date("file_date").alias("create_date"))

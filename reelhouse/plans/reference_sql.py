@@ -452,3 +452,14 @@ GROUP BY file_date""" for table, columns in _DELIVERED.items() for column in col
 # After a faultless load every delivered row is stored once.
 RECONCILIATION_SQL = ("SELECT table_name, file_date, row_count AS expected_rows, row_count AS stored_rows, "
                       "0 AS missing_rows, 0 AS unexpected_rows FROM (" + AUDIT_BATCH_COUNTS_SQL + ")")
+
+MOVIE_PREVIEW_SQL = """
+SELECT movieId, title, budget, releaseDate, revenue FROM raw_movie
+ORDER BY movieId NULLS LAST, title NULLS FIRST, budget NULLS FIRST, releaseDate NULLS FIRST, revenue NULLS FIRST
+LIMIT 5"""
+
+DEDUP_TABLES_SQL = SILVER + "\n" + "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS table_name, COUNT(*) AS rows_before, "
+    f"(SELECT COUNT(*) FROM (SELECT DISTINCT * FROM {table})) AS rows_after, 'ok' AS status FROM {table}"
+    for table in ("silver_production_country", "silver_movie_company", "silver_country",
+                  "silver_production_company"))

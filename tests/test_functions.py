@@ -48,3 +48,20 @@ def test_mean_rounds_once_and_survives_huge_values(spark):
     df = spark.createDataFrame([(1, 0.006), (1, 0.006), (1, 0.0), (2, 1e40), (2, 1.0)], "g int, x double")
     got = dict(df.groupBy("g").agg(mean_2dp("x").alias("m")).collect())
     assert got == {1: Decimal("0.00"), 2: None}
+
+
+def test_ranks_over_ranges_equal_ranks_in_one_window(spark):
+    from pyspark.sql import functions as F
+
+    from reelhouse.operators.relational import rank_within, rank_within_large
+
+    # Ties, NULL values and a NULL group, spread over many ranges.
+    rows = [(None if i % 7 == 0 else i % 3, None if i % 11 == 0 else float(i * 37 % 90)) for i in range(2000)]
+    df = spark.createDataFrame(rows, "g int, v double")
+    order = [F.desc_nulls_last("v")]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        large = rank_within_large(df, ["g"], order)
+        assert sorted(map(str, large.collect())) == sorted(map(str, rank_within(df, ["g"], order).collect()))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")

@@ -64,6 +64,8 @@ CASES = {
                         R.MOVIE_DOCUMENTS_SQL),
     "sql_over_catalogue": (jobs.sql_over_catalogue, R.COMPANY_RETURN_SQL),
     "delivery_profile": (jobs.delivery_profile, R.DELIVERY_PROFILE_SQL),
+    "movie_preview": (jobs.movie_preview, R.MOVIE_PREVIEW_SQL),
+    "dedup_tables": (jobs.dedup_tables, R.DEDUP_TABLES_SQL),
     "load_reconciliation": (jobs.load_reconciliation, R.RECONCILIATION_SQL),
 }
 
