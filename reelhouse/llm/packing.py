@@ -11,6 +11,7 @@ import os
 from collections.abc import Iterable, Iterator
 from functools import cache
 from itertools import chain, filterfalse
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
@@ -57,12 +58,15 @@ class WordTokenizer:
         plain = {word for word in new if word.islower() and word.isalpha()}
         for word in new - plain:
             stem = word.rstrip(".,;:!?&%$#*)")
+            small = stem.lower()
             # Signs that start special tokens, and the sigma whose small form depends on
-            # its place, need the whole word.
-            if "<|" in word or "\u03a3" in word or not stem or not stem[-1].isalnum():
+            # its place, need the whole word.  So do small forms with accents of their own: the
+            # tokenizer would join them to the letter, or put them with the signs after it.
+            if ("<|" in word or "\u03a3" in word or not small or not small[-1].isalnum()
+                    or not is_normalized("NFC", small)):
                 parts[word] = (word, "")
             else:
-                parts[word] = (stem.lower(), word[len(stem):])
+                parts[word] = (small, word[len(stem):])
         wanted = plain.union(*parts.values()).difference(known)
         # One call tokenises many words, parted by a sign of its own that none of them has.
         joined = [word for word in wanted if self.BAR not in word]

@@ -5,7 +5,7 @@ from collections import defaultdict
 import numpy as np
 from tokenizers import Tokenizer
 
-from reelhouse.llm.packing import pack, piece_digests
+from reelhouse.llm.packing import WordTokenizer, pack, piece_digests
 from tests.llm.rows import documents, empty, odd_texts
 
 
@@ -35,6 +35,15 @@ def test_pieces_hold_every_token_once_and_sequences_have_no_gap(spark):
     assert padding < 0.02 * 256 * len(by_sequence) + 256
 
 
+def test_words_alone_give_the_ids_of_the_whole_text():
+    texts = ["İ. x", "H̱Ȕ Ι͂.", "ΑΣ, ΣΑ.", "é! É.",
+             "x². 12% it's. we'll!", "a|b | ||", " a. B)\t(c)*\r\n", "ẞﬁ. ǅ!",
+             "<|endoftext|>. <|x|>", "A.B.C. x/z?q=1&b=2"]
+    words = WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    assert [np.frombuffer(ids, dtype="<u4").tolist() + [2] for ids in words.encode(texts)] == list(
+        whole_ids(texts).values())
+
+
 def test_digests(spark):
     row = piece_digests(pack(documents(spark, [None]))).collect()
     assert [tuple(r)[:5] for r in row] == [(10, 0, 1, zlib.crc32(b"\x02\0\0\0"), 1)]
