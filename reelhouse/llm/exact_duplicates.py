@@ -139,7 +139,7 @@ def duplicate_groups(docs: DataFrame, digest: Callable[[Column], Column] = sha25
     blank; the row with the smallest id stays.  The lower half of the ids is the
     snapshot and the upper half the incoming batch.  A null text is empty and equal
     to an empty one.  Rows without ``doc_id`` are left out; rows that repeat an id are
-    each counted and share its result.  Other columns are ignored.
+    each counted, with the result of their own text.  Other columns are ignored.
 
     A group's rows meet only in sums per text that Spark combines before the
     shuffle, so a text that a third of all documents share is no load on one task.
@@ -165,7 +165,8 @@ def duplicate_groups(docs: DataFrame, digest: Callable[[Column], Column] = sha25
 
     # Byte check: group the texts themselves, and tell apart texts that share a digest.
     texts = (rows.join(members.distinct(), "doc_id")
-             .select("doc_id", "digest", normalised("text").alias("text")))
+             .select("doc_id", "digest", normalised("text").alias("text"))
+             .where(digest(F.col("text")) == F.col("digest")))
     groups = (texts.groupBy("digest", "text").agg(F.min("doc_id").alias("keep_id"),
                                                   F.count(F.lit(1)).alias("group_size")))
     by_digest = (groups.groupBy("digest")

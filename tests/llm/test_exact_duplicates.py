@@ -30,6 +30,13 @@ def test_texts_that_share_a_digest_stay_apart(spark):
     assert {r.doc_id: (r.keep_id, r.group_size, r.kept) for r in got} == {d: v[:3] for d, v in full.items()}
 
 
+def test_rows_of_one_id_count_with_their_own_text(spark):
+    rows = [(1, "a b"), (1, "c"), (2, "a  b"), (1, "a b"), (3, "d"), (3, "d")]
+    got = duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.keep_id, r.group_size) for r in got) == [
+        (1, 1, 1), (1, 1, 3), (1, 1, 3), (2, 1, 3), (3, 3, 2), (3, 3, 2)]
+
+
 def test_empty_table(spark):
     assert duplicate_groups(empty(spark)).collect() == []
 
