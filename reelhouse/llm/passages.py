@@ -68,7 +68,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, period: int
     blanks.  A word is removed if a window of consecutive words that covers it also
     starts in a document with a smaller id.  Windows are judged on the texts as given.
     A null text has no words.  Rows without ``doc_id`` are left out; rows that repeat an
-    id count as one document.  Other columns are ignored.
+    id count as one document and share the places found in any of them.  Other columns are
+    ignored.
 
     The texts are shuffled once, by id; both later steps read that exchange.
     """
@@ -100,7 +101,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, period: int
         listed = found.first[text] + np.where(listed < 0, -1 - listed, listed)
         of_text = np.repeat(np.arange(len(lists)), np.diff(found.first))
         salt = mix(of_text.astype(np.uint64))
+        # Rows that repeat an id with another text list places that this text may not have.
         place = np.searchsorted(at, listed)
+        place = place[(listed < found.first[text + 1]) & (np.append(at, -1)[place] == listed)]
         return np.isin(hashes ^ salt[at], (hashes ^ salt[at])[place])
 
     def hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

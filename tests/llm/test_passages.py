@@ -33,5 +33,13 @@ def test_removed_words_match_brute_force(spark):
     assert sum(w[1] > 0 for w in want) > 20
 
 
+def test_an_id_with_two_texts_leaves_others_alone(spark):
+    shared, other = prose(30, 80), prose(31, 70)
+    rows = [(1, shared), (2, other), (2, f"{prose(32, 300)} {shared}"), (3, None), (4, other), (5, prose(33, 400))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    got = sorted((r.doc_id, r.n_words, r.n_removed) for r in remove_repeated_passages(docs).collect())
+    assert got == [(1, 80, 0), (2, 70, 0), (2, 380, 80), (3, 0, 0), (4, 70, 70), (5, 400, 0)]
+
+
 def test_empty_table(spark):
     assert remove_repeated_passages(empty(spark)).collect() == []
