@@ -1,12 +1,16 @@
 """Analyses checked against brute-force pandas versions on the odd-rows tables."""
 
 import unicodedata
+from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
+from datetime import datetime
 
+import pytest
 import regex
 
 from reelhouse import jobs
 from reelhouse.plans.silver import Silver
+from reelhouse.sources import read_raw
 from tests.conftest import data_dir
 
 ODD = data_dir("odd")
@@ -145,3 +149,122 @@ def test_cast_size_brute_force(spark):
         rows = movies[(movies.movie_id == movie) & (movies.file_date == latest[movie])]
         years = set(None if y != y else int(y) for y in rows.year_release_date)
         assert year in years
+
+
+def latest_rows(spark, name, key):
+    """Every key's raw rows in its latest delivery."""
+    rows = [r for r in read_raw(spark, ODD, name).collect() if r[key] is not None]
+    last = {}
+    for r in rows:
+        last[r[key]] = max(last.get(r[key], ""), r.file_date)
+    found = defaultdict(list)
+    for r in rows:
+        if r.file_date == last[r[key]]:
+            found[r[key]].append(r)
+    return found
+
+
+def number(text):
+    """A text as a number, or None: blanks, signs alone and words are none."""
+    return float(text) if text is not None and regex.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", text) else None
+
+
+def test_yearly_summary_adds_up_current_movies(spark):
+    groups = defaultdict(list)
+    for r in jobs.movies_current(spark, ODD).collect():
+        groups[r.year_release_date].append(r)
+
+    def total(values):
+        known = [v for v in values if v is not None]
+        return sum(known) if known else None
+
+    got = {r.year_release_date: r for r in jobs.yearly_release_summary(spark, ODD).collect()}
+    assert set(got) == set(groups)
+    for year, rows in groups.items():
+        assert got[year].movie_count == len(rows)
+        assert got[year].total_budget == total(r.budget for r in rows)
+        assert got[year].total_revenue == pytest.approx(total(number(r.revenue) for r in rows))
+
+
+def test_language_roles_name_each_language_and_role(spark):
+    languages, roles = latest_rows(spark, "language", "languageId"), latest_rows(spark, "language_role", "roleId")
+    links = {(r.movieId, r.languageId, r.languageRoleId) for r in read_raw(spark, ODD, "movie_language").collect()
+             if r.movieId is not None and r.languageId is not None}
+    got = jobs.movie_language_roles(spark, ODD).collect()
+    assert len(got) == len(links) and {(r.movie_id, r.language_id, r.role_id) for r in got} == links
+    for r in got:
+        assert r.language_name in ([x.languageName for x in languages[r.language_id]]
+                                   if r.language_id in languages else [None])
+        assert r.role_name in ([x.languageRole for x in roles[r.role_id]] if r.role_id in roles else [None])
+
+
+def test_quarantine_names_the_first_failing_check(spark):
+    def reason(r):
+        if r.movieId is None:
+            return "missing_id"
+        if r.budget is not None and not (regex.fullmatch(r"[+-]?\d+", r.budget) and -2**31 <= int(r.budget) < 2**31):
+            return "bad_budget"
+        if r.revenue is not None and number(r.revenue) is None:
+            return "bad_revenue"
+        if r.releaseDate is not None:
+            try:
+                good = datetime.strptime(r.releaseDate, "%Y-%m-%d").strftime("%Y-%m-%d") == r.releaseDate
+            except ValueError:
+                good = False
+            return None if good else "bad_release_date"
+        return None
+
+    want = Counter((r.movieId, r.file_date, reason(r)) for r in read_raw(spark, ODD, "movie").collect())
+    assert Counter(map(tuple, jobs.movie_quarantine(spark, ODD).collect())) == want
+
+
+def movie_genres(spark, file_date=None):
+    """(movie, genre name) links of one delivery or of all, with the names of every delivery."""
+    names = defaultdict(set)
+    for r in read_raw(spark, ODD, "genre").collect():
+        names[r.genreId].add(r.genreName)
+    return {(r.movieId, name) for r in read_raw(spark, ODD, "movie_genre").collect()
+            if r.movieId is not None and r.genreId is not None and file_date in (None, r.file_date)
+            for name in names[r.genreId]}
+
+
+def test_genre_sample_holds_a_movie_of_the_latest_delivery(spark):
+    want = {}
+    movies = Silver.derived(spark, ODD)["movies"].where("year_release_date >= 2015").collect()
+    for file_date in sorted({r.file_date for r in movies}):
+        genres = defaultdict(set)
+        for movie, name in movie_genres(spark, file_date):
+            genres[movie].add(name)
+        groups = defaultdict(set)
+        for r in movies:
+            if r.file_date == file_date:
+                for name in genres[r.movie_id]:
+                    groups[r.year_release_date, name].add((r.budget, r.revenue, file_date))
+        want |= groups
+    got = jobs.gold_genre_sample(spark, ODD).collect()
+    assert len(got) == len(want) and {(r.year_release_date, r.genre_name) for r in got} == set(want)
+    for r in got:
+        assert (r.budget, r.revenue, str(r.create_date)) in want[r.year_release_date, r.genre_name]
+
+
+def test_revenue_quantiles_have_nearly_the_right_rank(spark):
+    revenue = {r.movie_id: number(r.revenue) for r in jobs.movies_current(spark, ODD).collect()}
+    by_genre = defaultdict(list)
+    for movie, name in movie_genres(spark):
+        if (revenue.get(movie) or 0) > 0:
+            by_genre[name].append(revenue[movie])
+    got = {r.genre_name: r for r in jobs.approx_revenue_quantiles_by_genre(spark, ODD).collect()}
+    assert set(got) == set(by_genre)
+    for name, values in by_genre.items():
+        values.sort()
+        assert got[name].movie_count == len(values)
+        for share, found in ((0.5, got[name].p50), (0.9, got[name].p90)):
+            low, high = bisect_left(values, found), bisect_right(values, found)
+            assert found in values
+            assert low <= (share + 0.01) * len(values) and high + 1 >= (share - 0.01) * len(values)
+
+
+def test_every_current_movie_is_in_one_cluster(spark):
+    got = jobs.movie_clusters(spark, ODD, k=4).toPandas()
+    assert sorted(got.movie_id) == sorted(r.movie_id for r in jobs.movies_current(spark, ODD).collect())
+    assert 2 <= got.iloc[:, 1].nunique() <= 4
