@@ -145,8 +145,9 @@ def duplicate_groups(docs: DataFrame, digest: Callable[[Column], Column] = sha25
     shuffle, so a text that a third of all documents share is no load on one task.
     """
     work_root(docs.sparkSession)
-    rows = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
-    digests = rows.select("doc_id", digest(normalised("text")).alias("digest")).checkpoint()
+    # ``raw`` tells apart the texts of rows that repeat an id.
+    rows = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text", F.xxhash64("text").alias("raw"))
+    digests = rows.select("doc_id", "raw", digest(normalised("text")).alias("digest")).checkpoint()
     middle = F.percentile_approx("doc_id", 0.5, 10_000)
     counted = digests.agg(F.count(F.lit(1)).alias("rows"), middle.alias("middle")).first()
     shards = max(1, -(-counted["rows"] // shard_digests))
@@ -164,20 +165,19 @@ def duplicate_groups(docs: DataFrame, digest: Callable[[Column], Column] = sha25
     members = digests.join(repeated, "digest", "left_semi").checkpoint()
 
     # Byte check: group the texts themselves, and tell apart texts that share a digest.
-    texts = (rows.join(members.distinct(), "doc_id")
-             .select("doc_id", "digest", normalised("text").alias("text"))
-             .where(digest(F.col("text")) == F.col("digest")))
+    texts = (rows.join(members.distinct(), ["doc_id", "raw"])
+             .select("doc_id", "digest", normalised("text").alias("text")))
     groups = (texts.groupBy("digest", "text").agg(F.min("doc_id").alias("keep_id"),
                                                   F.count(F.lit(1)).alias("group_size")))
     by_digest = (groups.groupBy("digest")
                  .agg(F.count(F.lit(1)).alias("texts"), F.min("keep_id").alias("keep_id"),
                       F.sum("group_size").alias("group_size"))).checkpoint()
-    agreed = members.join(by_digest.where("texts = 1").drop("texts"), "digest")
+    agreed = members.drop("raw").join(by_digest.where("texts = 1").drop("texts"), "digest")
     clashing = by_digest.where("texts > 1").select("digest")
     if not clashing.isEmpty():
         apart = texts.join(clashing, "digest", "left_semi")
         agreed = agreed.unionByName(apart.join(groups, ["digest", "text"]).drop("text"))
-    single = (digests.join(repeated, "digest", "left_anti")
+    single = (digests.drop("raw").join(repeated, "digest", "left_anti")
               .withColumns({"keep_id": F.col("doc_id"), "group_size": F.lit(1).cast("long")}))
     return (single.unionByName(agreed)
             .select("doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"),
