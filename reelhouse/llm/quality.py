@@ -1,9 +1,11 @@
 """Document quality as an ordered grade.
 
 Ratings are graded: unusable (0), usable with reservations (1) and good (2).  One weighted sum of
-hashed text features is compared with ordered thresholds (cumulative-link regression), so
-all grades share what they say about the text.  The model gives an expected grade and the
-probability of reaching a grade, by which documents are selected.
+hashed text features, the shapes of its letters and its words, is compared with ordered
+thresholds (cumulative-link regression), so all grades share what they say about the text.
+Words also move the second threshold: an insult makes a text less good, not unusable.  The
+model gives an expected grade and the probability of reaching a grade, by which documents
+are selected.
 """
 
 from __future__ import annotations
@@ -17,8 +19,10 @@ from pyspark.sql import functions as F
 
 from reelhouse.llm.learning import FollowTheLeader, fit_in_one_task, is_held_out, sample, sigmoid
 from reelhouse.llm.text import Chunk, chunks, mix, words
+from reelhouse.llm.toxicity import BETWEEN
 
 BUCKETS = 1 << 11
+WORD_BITS = 16
 GRADES = 3
 ROWS = 512
 
@@ -50,42 +54,77 @@ def text_features(chunk: Chunk) -> np.ndarray:
     return np.column_stack([out, np.sqrt(share), np.ones(rows)]).astype(np.float32)
 
 
-def tails(score: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
-    """The probability of reaching grade 1, 2, ... for every score."""
-    return sigmoid(score[:, None] - thresholds)
+def word_features(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets of each text's different lower-case words, text by text, and their number per text."""
+    (lower,) = chunks([chunk.rows], max_bytes=1 << 62, lower=True)
+    found = words(lower, BETWEEN)
+    of = np.repeat(np.arange(len(chunk.offsets) - 1), np.diff(found.first))
+    bucket = (mix(found.hashes) >> np.uint64(64 - WORD_BITS)).astype(np.int64)
+    both = np.unique(of << WORD_BITS | bucket)
+    return ((both & (1 << WORD_BITS) - 1).astype(np.int32),
+            np.bincount(both >> WORD_BITS, minlength=len(chunk.offsets) - 1))
+
+
+def word_scores(buckets: np.ndarray, count: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The weighted sum of each text's words, taken as a vector of length one."""
+    of = np.repeat(np.arange(len(count)), count)
+    return np.bincount(of, weights[buckets], minlength=len(count)) / np.sqrt(np.maximum(count, 1))
+
+
+def tails(score: np.ndarray, distance: np.ndarray) -> np.ndarray:
+    """The probability of reaching grade 1 and grade 2 for every score."""
+    return np.column_stack([sigmoid(score), sigmoid(score - distance)])
+
+
+def distances(start: float, by_words: np.ndarray) -> np.ndarray:
+    """How much more score grade 2 takes than grade 1; an exponential keeps the grades in order."""
+    return np.exp(np.clip(start + by_words, -20, 4))
+
+
+def chances(chunk: Chunk, model: dict[str, np.ndarray]) -> np.ndarray:
+    """The probability of reaching grade 1 and grade 2 for every text."""
+    said = word_features(chunk)
+    score = text_features(chunk) @ model["weights"] + word_scores(*said, model["words"]) - model["thresholds"][0]
+    return tails(score, distances(model["thresholds"][1], word_scores(*said, model["distance_words"])))
 
 
 def train(batches: list[pa.RecordBatch], rounds: int = 20, batch: int = 64) -> dict[str, np.ndarray]:
-    """Shared weights and ordered thresholds from graded texts."""
-    x, grade = [], []
+    """Weights of shapes and words, and the thresholds, from graded texts."""
+    x, grade, said = [], [], []
     for chunk in chunks(batches, max_rows=ROWS):
         x.append(text_features(chunk))
+        buckets, count = word_features(chunk)
+        said += np.split(buckets, np.cumsum(count)[:-1])
         grade += chunk.rows.column("label").to_pylist()
     x, grade = np.concatenate(x), np.array(grade)
     weights = FollowTheLeader((x.shape[1],), rate=1.0, l2=0.01)
-    # Steps between thresholds are exponentials, which keeps them in order.
-    steps = FollowTheLeader((GRADES - 1,), rate=0.2)
+    # Most words say nothing about the grade; the penalty leaves them without a weight.
+    words_score = FollowTheLeader((1 << WORD_BITS,), rate=0.3, l1=0.6, l2=0.01)
+    words_distance = FollowTheLeader((1 << WORD_BITS,), rate=0.5, l1=0.6, l2=0.01)
+    # The first threshold, and the logarithm of the distance to the second.
+    thresholds = FollowTheLeader((GRADES - 1,), rate=0.2)
     draw = np.random.Generator(np.random.PCG64(13))
-
-    def thresholds() -> np.ndarray:
-        return np.cumsum(np.concatenate((steps.weights[:1], np.exp(steps.weights[1:]))))
-
     for _ in range(rounds):
         for at in np.array_split(draw.permutation(len(x)), max(1, len(x) // batch)):
-            limits = thresholds()
-            reached = np.column_stack([np.ones(len(at)), tails(x[at] @ weights.weights, limits), np.zeros(len(at))])
+            buckets, count = np.concatenate([said[i] for i in at]), np.array([len(said[i]) for i in at])
+            score = (x[at] @ weights.weights + word_scores(buckets, count, words_score.weights)
+                     - thresholds.weights[0])
+            distance = distances(thresholds.weights[1], word_scores(buckets, count, words_distance.weights))
+            reached = np.column_stack([np.ones(len(at)), tails(score, distance), np.zeros(len(at))])
             rows = np.arange(len(at))
             upper, lower = reached[rows, grade[at]], reached[rows, grade[at] + 1]
             chance = np.maximum(upper - lower, 1e-9)
             slope_up, slope_down = upper * (1 - upper) / chance, lower * (1 - lower) / chance
-            weights.step(x[at].T @ (slope_down - slope_up))
-            by_limit = np.zeros(GRADES + 1)
-            np.add.at(by_limit, grade[at], slope_up)
-            np.add.at(by_limit, grade[at] + 1, -slope_down)
-            gradient = np.cumsum(by_limit[1:GRADES][::-1])[::-1]
-            gradient[1:] *= np.exp(steps.weights[1:])
-            steps.step(gradient)
-    return {"weights": weights.weights, "thresholds": thresholds()}
+            by_score = slope_down - slope_up
+            by_distance = distance * (np.where(grade[at] == 2, slope_up, 0) - np.where(grade[at] == 1, slope_down, 0))
+            weights.step(x[at].T @ by_score)
+            used, place = np.unique(buckets, return_inverse=True)
+            for model, slope in ((words_score, by_score), (words_distance, by_distance)):
+                each = np.repeat(slope / np.sqrt(np.maximum(count, 1)), count)
+                model.step(np.bincount(place, each, minlength=len(used)), used)
+            thresholds.step(np.array([-by_score.sum(), by_distance.sum()]))
+    return {"weights": weights.weights, "words": words_score.weights, "distance_words": words_distance.weights,
+            "thresholds": thresholds.weights}
 
 
 def ratings(labels: DataFrame) -> DataFrame:
@@ -115,7 +154,7 @@ def grade_documents(docs: DataFrame, graded: DataFrame, sample_rows: int = 8000,
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, max_rows=ROWS):
-            reached = tails(text_features(chunk) @ model.value["weights"], model.value["thresholds"])
+            reached = chances(chunk, model.value)
             yield pa.RecordBatch.from_arrays(
                 [chunk.rows.column("doc_id"), chunk.rows.column("held_out"), pa.array(reached.sum(axis=1)),
                  pa.array(reached[:, 0]), pa.array(reached[:, 0] >= least)],
@@ -138,7 +177,7 @@ def usable_documents(docs: DataFrame, graded: DataFrame, sample_rows: int = 8000
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, max_rows=ROWS):
-            reached = tails(text_features(chunk) @ model.value["weights"], model.value["thresholds"])
+            reached = chances(chunk, model.value)
             yield chunk.rows.filter(pa.array(reached[:, 0] >= least))
 
     return docs.mapInArrow(select, docs.schema)

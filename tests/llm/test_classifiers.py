@@ -63,3 +63,16 @@ def test_grades(spark):
     assert {r.doc_id for r in kept.collect()} == {doc for doc, r in got.items() if r.selected}
     assert all(r.selected for r in grade_documents(docs, ratings(labels.limit(0))).collect())
     assert grade_documents(empty(spark), ratings(labels)).collect() == []
+
+
+def test_grades_depend_on_words(spark):
+    # A made-up insult, of the same letter shapes as any other word, in every third text.
+    texts = [prose(i, 40) + (" grumblewort " if i % 3 == 0 else " marketplace ") + prose(900 + i, 40) for i in range(400)]
+    texts += [prose(2000 + i, 30).upper().replace(" ", "!! ") for i in range(100)]
+    labels = spark.createDataFrame([(10 + i, int(i < 400), int(i < 400 and i % 3 == 0)) for i in range(500)],
+                                   "doc_id long, quality int, toxic int")
+    got = {r.doc_id - 10: r for r in grade_documents(documents(spark, texts), ratings(labels)).collect() if r.held_out}
+    reserved = [r.expected_grade for i, r in got.items() if i < 400 and i % 3 == 0]
+    good = [r.expected_grade for i, r in got.items() if i < 400 and i % 3]
+    assert len(reserved) > 20 and max(reserved) < min(good)
+    assert all(r.selected == (i < 400) for i, r in got.items())
