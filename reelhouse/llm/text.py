@@ -2,9 +2,9 @@
 
 Arrow hands a Spark task its strings as one byte buffer with row offsets.  The
 helpers here work on that buffer directly, so a word or a byte costs a few array
-operations and no Python object.  A batch is cut into chunks of a few megabytes
-(a longer text is a chunk of its own), which bounds the memory of a task
-whatever the length of the texts.
+operations and no Python object.  A batch is cut into chunks of a few megabytes.  A
+longer text is a chunk of its own, which needs memory in proportion to its length,
+or several chunks where the caller names the bytes at which it may be cut.
 """
 
 from __future__ import annotations
@@ -37,20 +37,27 @@ class Chunk:
     """Rows of one batch with their texts as one byte array.
 
     ``offsets`` has one entry more than there are rows: text ``i`` is
-    ``data[offsets[i]:offsets[i + 1]]``.  A null text is empty.
+    ``data[offsets[i]:offsets[i + 1]]``.  A null text is empty.  ``more`` says that the
+    chunk is a part of one long text that goes on in the next chunk.
     """
 
     rows: pa.RecordBatch
     data: np.ndarray
     offsets: np.ndarray
+    more: bool = False
 
     def text(self, row: int) -> bytes:
         return self.data[self.offsets[row]:self.offsets[row + 1]].tobytes()
 
 
 def chunks(batches: Iterable[pa.RecordBatch], column: str = "text",
-           max_bytes: int = CHUNK_BYTES, max_rows: int = 1 << 20, lower: bool = False) -> Iterator[Chunk]:
-    """Cut batches into chunks of about ``max_bytes`` of text, whole texts only."""
+           max_bytes: int = CHUNK_BYTES, max_rows: int = 1 << 20, lower: bool = False,
+           cut: np.ndarray | None = None) -> Iterator[Chunk]:
+    """Cut batches into chunks of about ``max_bytes`` of text.
+
+    A chunk holds whole texts.  If ``cut`` marks byte values, a text longer than
+    ``max_bytes`` is cut before such bytes into chunks of its own.
+    """
     for batch in batches:
         texts = pc.fill_null(batch.column(column), "").cast(pa.large_string())
         texts = pc.utf8_lower(texts) if lower else texts
@@ -63,11 +70,28 @@ def chunks(batches: Iterable[pa.RecordBatch], column: str = "text",
         while first < len(texts):
             last = int(np.searchsorted(offsets, offsets[first] + max_bytes, side="right")) - 1
             last = min(max(last, first + 1), len(texts), first + max_rows)
+            if cut is not None and offsets[first + 1] - offsets[first] > max_bytes:
+                yield from _parts(batch.slice(first, 1), raw[offsets[first]:offsets[first + 1]], max_bytes, cut)
+                first += 1
+                continue
             yield Chunk(batch.slice(first, last - first), raw[offsets[first]:offsets[last]],
                         offsets[first:last + 1] - offsets[first])
             first = last
 
 
+def _parts(row: pa.RecordBatch, data: np.ndarray, max_bytes: int, cut: np.ndarray) -> Iterator[Chunk]:
+    """One long text in chunks of ``max_bytes``, longer only where no byte allows a cut."""
+    start, seen = 0, max_bytes
+    while seen < len(data):
+        places = np.flatnonzero(cut[data[max(start + 1, seen - max_bytes):seen]])
+        if len(places):
+            end = max(start + 1, seen - max_bytes) + int(places[-1])
+            yield Chunk(row, data[start:end], np.array([0, end - start]), True)
+            start, seen = end, end
+        seen += max_bytes
+    yield Chunk(row, data[start:], np.array([0, len(data) - start]))
+
+
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -124,15 +148,19 @@ class Words:
     first: np.ndarray
 
 
-def words(chunk: Chunk, between: np.ndarray = SPACES) -> Words:
-    """Find and hash the words of every text of a chunk; ``between`` marks the bytes that part them."""
+def word_spans(chunk: Chunk, between: np.ndarray = SPACES) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of a chunk start and end; ``between`` marks the bytes that part them."""
     data = chunk.data
     inside = ~between[data]
     edge = np.zeros(len(data) + 1, dtype=bool)
     edge[chunk.offsets] = True
     before = np.concatenate(([False], inside[:-1])) if len(data) else inside
     after = np.concatenate((inside[1:], [False])) if len(data) else inside
-    starts = np.flatnonzero(inside & (~before | edge[:-1]))
-    ends = np.flatnonzero(inside & (~after | edge[1:])) + 1
-    hashes = span_hashes(prefix_hashes(BYTE_VALUES[data], BYTE_BASE), starts, ends, BYTE_BASE)
+    return np.flatnonzero(inside & (~before | edge[:-1])), np.flatnonzero(inside & (~after | edge[1:])) + 1
+
+
+def words(chunk: Chunk, between: np.ndarray = SPACES) -> Words:
+    """Find and hash the words of every text of a chunk."""
+    starts, ends = word_spans(chunk, between)
+    hashes = span_hashes(prefix_hashes(BYTE_VALUES[chunk.data], BYTE_BASE), starts, ends, BYTE_BASE)
     return Words(starts, ends, hashes, np.searchsorted(starts, chunk.offsets))
