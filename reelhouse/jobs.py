@@ -390,6 +390,83 @@ def load_delivery_files(spark, files_root, null_value: str = ""):
         .select(F.lit(ds.silver_name).alias("table_name"), "*") for ds in DATASETS.values()])
 
 
+def load_checked_files(spark, files_root, datasets=("movie_genre", "movie_company")):
+    """Load files that may hold broken lines; returns those lines with file, text and reason.
+
+    Sound lines reach the silver tables.  The others are kept in one table for each dataset, partitioned by
+    delivery, so that loading a delivery again replaces its broken lines too.
+    """
+    from functools import reduce
+
+    from pyspark.sql import functions as F
+
+    from reelhouse.operators.loads import replace_partitions
+    from reelhouse.sources.checked import read_checked_lines
+    from reelhouse.sources.deliveries import delivery_folders
+
+    store = _store(spark, "checked_files")
+    for file_date in delivery_folders(spark, files_root):
+        for name in datasets:
+            lines = read_checked_lines(spark, files_root, DATASETS[name], file_date)
+            load_silver(store, name, lines.where("reason IS NULL"), file_date, ENVIRONMENT)
+            replace_partitions(store, f"broken_{name}", lines.where("reason IS NOT NULL").select(
+                F.lit(name).alias("dataset"), "file_date", "file", "line", "reason"), "file_date", [file_date])
+    return reduce(DataFrame.unionByName, [store.read(f"broken_{name}") for name in datasets]).select(
+        "dataset", "file_date", "file", "line", "reason")
+
+
+def load_changed_files(spark, files_root, datasets=("movie_cast", "language", "movie_genre"), null_value: str = ""):
+    """Load files whose columns may have changed; returns every change against the declared columns."""
+    from reelhouse.sources.checked import column_changes, read_by_name
+    from reelhouse.sources.deliveries import delivery_folders
+
+    store, changes = _store(spark, "changed_files"), []
+    for file_date in delivery_folders(spark, files_root):
+        for name in datasets:
+            ds = DATASETS[name]
+            changes += [(name, file_date, *change) for change in column_changes(spark, files_root, ds, file_date, null_value)]
+            load_silver(store, name, read_by_name(spark, files_root, ds, file_date, null_value), file_date, ENVIRONMENT)
+    return spark.createDataFrame(changes, "dataset string, file_date string, column_name string, change string, "
+                                          "declared_type string, found_type string, row_count bigint")
+
+
+def load_strictly(spark, root, store: TableStore | None = None):
+    """Load the datasets that merge by key, refusing deliveries that repeat one.
+
+    A refused delivery leaves its table as it was.  Returns, for each table and delivery, the delivered
+    rows, the keys held by more than one of them, and the rows that the table holds in the end.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+    from functools import reduce
+
+    from pyspark.sql import functions as F
+
+    from reelhouse.datasets import UPSERT, silver_table_schema
+    from reelhouse.operators.loads import RepeatedKeyError
+    from reelhouse.plans.silver import silver_rows
+
+    store = store or _store(spark, "strict")
+
+    def load(ds):
+        raw = read_raw(spark, root, ds)
+        store.declare(ds.silver_table, silver_table_schema(ds), ("file_date",))
+        for file_date in delivery_dates(raw):
+            try:
+                load_silver(store, ds, raw, file_date, ENVIRONMENT, strict=True)
+            except RepeatedKeyError:
+                continue
+        keys = silver_rows(raw, ds).groupBy("file_date", *ds.keys).agg(F.count(F.lit(1)).alias("rows"))
+        loaded = store.read(ds.silver_table).groupBy("file_date").agg(F.count(F.lit(1)).alias("loaded_rows"))
+        return (keys.groupBy("file_date").agg(F.sum("rows").alias("row_count"),
+                                              F.count_if(F.col("rows") > 1).alias("repeated_keys"))
+                .join(loaded, "file_date", "left")
+                .select(F.lit(ds.silver_name).alias("table_name"), "file_date", "row_count", "repeated_keys",
+                        F.coalesce("loaded_rows", F.lit(0)).alias("loaded_rows")))
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return reduce(DataFrame.union, pool.map(load, [ds for ds in DATASETS.values() if ds.load == UPSERT]))
+
+
 def audit_stage_counts(spark, root):
     """Rows through the stages of the movie, language and genre join (latest delivery)."""
     from reelhouse.operators.quality import stage_counts
@@ -941,3 +1018,65 @@ def genre_from_overview(spark, root):
     docs = docs.checkpoint()
     weights, priors = fit_genre_tagger(docs, labels)
     return tag_genres(weights, priors, docs)
+
+
+# ---------------------------------------------------------------------------
+# named tables, totals kept by changes, searches and careers
+
+LINKED = {"movie_genre": ("genre_id", "genre_count"), "movie_language": ("language_id", "language_count"),
+          "production_country": ("country_id", "country_count"), "movie_company": ("company_id", "company_count"),
+          "movie_cast": ("person_id", "performer_count")}
+
+
+def catalogue_tables(spark, root, database: str = "catalogue"):
+    """Save movies and their links as named tables, and count from them what each movie is linked to.
+
+    The tables are bucketed by movie, so the counts and the joins move no rows.
+    """
+    from pyspark.sql import functions as F
+
+    from reelhouse.sources.catalog import Catalog
+
+    silver, catalog = Silver.derived(spark, root, ENVIRONMENT), Catalog(spark, database)
+    movies = catalog.save(silver["movies"], "silver_movies", bucket_by="movie_id")
+    described = movies.where(F.col("movie_id").isNotNull()).select("movie_id").distinct()
+    for table, (key, name) in LINKED.items():
+        links = catalog.save(silver[table], f"silver_{table}", bucket_by="movie_id")
+        counts = links.where(F.col("movie_id").isNotNull()).groupBy("movie_id").agg(F.count_distinct(key).alias(name))
+        described = described.join(counts, "movie_id", "left")
+    return described.na.fill(0)
+
+
+def country_total_changes(spark, root):
+    """Yearly country totals after each delivery, and how new and corrected movies moved them."""
+    from reelhouse.plans.totals import KEYS, SUMS, TABLE, update_country_totals
+
+    silver, store, previous = Silver.derived(spark, root, ENVIRONMENT), _store(spark, "country_totals"), None
+    for file_date in deliveries(spark, root):
+        update_country_totals(store, silver["movies"], silver["production_country"], file_date, previous)
+        previous = file_date
+    return store.read(TABLE).select("file_date", *KEYS, *SUMS)
+
+
+def overview_search(spark, root, queries):
+    """The best movies for each query, a list of words or phrases, from a stored index of all overviews."""
+    from reelhouse.plans.search import build_overview_index, search_overviews
+
+    store = _store(spark, "overview_index")
+    build_overview_index(store, read_raw(spark, root, "movie"))
+    return search_overviews(store, queries)
+
+
+def performer_careers(spark, root):
+    """Every performer's movies and revenue by year, with running totals."""
+    from reelhouse.plans import careers
+
+    return careers.performer_careers(Silver.derived(spark, root, ENVIRONMENT)["movies"], _credits(spark, root))
+
+
+def release_competition(spark, root):
+    """Rivals of the same genre that opened within a week of each movie, and their budgets."""
+    from reelhouse.plans import careers
+
+    silver = Silver.derived(spark, root, ENVIRONMENT)
+    return careers.release_competition(silver["movies"], silver["movie_genre"])

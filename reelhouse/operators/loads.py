@@ -39,7 +39,14 @@ SAFE_VALUE = re.compile(r"^[0-9A-Za-z_.:+-]+$")
 
 
 class RepeatedKeyError(ValueError):
-    """A load's source holds one key twice with different values; nothing was written."""
+    """A load's source holds one key twice; nothing was written."""
+
+
+def refuse_repeated_keys(source: DataFrame, keys: Sequence[str]) -> None:
+    """Raise :class:`RepeatedKeyError` if two rows share a key; NULL equals NULL."""
+    clash = source.groupBy(*keys).count().where(F.col("count") > 1).limit(1).collect()
+    if clash:
+        raise RepeatedKeyError(f"source repeats key {tuple(clash[0][:len(keys)])}")
 
 
 def _value_text(value) -> str:
@@ -226,7 +233,7 @@ def staged_rewrite(store: TableStore, name: str, content: DataFrame, column: str
 
 
 def upsert(store: TableStore, name: str, source: DataFrame, keys: Sequence[str],
-           partition_by: str | None = None, partitions: Sequence | None = None) -> None:
+           partition_by: str | None = None, partitions: Sequence | None = None, strict: bool = False) -> None:
     """Insert new keys and replace the rows of matched keys.
 
     Every source row replaces all table rows of its key, wherever they are,
@@ -234,9 +241,12 @@ def upsert(store: TableStore, name: str, source: DataFrame, keys: Sequence[str],
     column only the source's partitions are read and rewritten; otherwise the
     partitions holding matched rows are rewritten too, so a matched row moves
     to the partition of its new version.  ``partitions`` may name the
-    source's partition values when the caller knows them (one delivery).
+    source's partition values when the caller knows them (one delivery).  With
+    ``strict`` a source that repeats a key is refused before anything is written.
     """
     keys = list(keys)
+    if strict:
+        refuse_repeated_keys(source, keys)
     store.declare(name, source.schema, (partition_by,) if partition_by else ())
     recover(store, name)
     spark = store.spark
@@ -289,9 +299,7 @@ def merge_columns(store: TableStore, name: str, source: DataFrame, keys: Sequenc
     # into the shared checkpoint folder.
     work_root(store.spark)
     source = source.distinct().checkpoint(eager=True)
-    clash = source.groupBy(*keys).count().where(F.col("count") > 1).limit(1).collect()
-    if clash:
-        raise RepeatedKeyError(f"source holds key {clash[0][:len(keys)]} with differing values")
+    refuse_repeated_keys(source, keys)
     day = F.lit(day).cast("date")
     values = [c for c in source.columns if c not in keys]
     inserted = source.select(*source.columns, day.alias(created),

@@ -8,6 +8,8 @@ exactly as loading every delivery once leaves them (default environment
 ``dev``, rows stamped with the midnight of their delivery).
 """
 
+from reelhouse.datasets import DATASETS, UPSERT
+
 # Patterns that decide which delivered texts are values: a whole number, a
 # plain decimal number and a date written exactly yyyy-MM-dd.
 _WHOLE = "'[+-]?[0-9]+'"
@@ -463,3 +465,75 @@ DEDUP_TABLES_SQL = SILVER + "\n" + "\nUNION ALL\n".join(
     f"(SELECT COUNT(*) FROM (SELECT DISTINCT * FROM {table})) AS rows_after, 'ok' AS status FROM {table}"
     for table in ("silver_production_country", "silver_movie_company", "silver_country",
                   "silver_production_company"))
+
+
+def _strict_sql(ds) -> str:
+    keys = ", ".join(ds.keys)
+    return f"""SELECT '{ds.silver_name}' AS table_name, file_date, CAST(SUM(n) AS BIGINT) AS row_count,
+CAST(SUM(CASE WHEN n > 1 THEN 1 ELSE 0 END) AS BIGINT) AS repeated_keys,
+CAST(CASE WHEN MAX(n) > 1 THEN 0 ELSE SUM(n) END AS BIGINT) AS loaded_rows
+FROM (SELECT file_date, {keys}, COUNT(*) AS n FROM {ds.silver_name} GROUP BY file_date, {keys}) GROUP BY file_date"""
+
+
+STRICT_LOAD_SQL = SILVER + "\n" + "\nUNION ALL\n".join(_strict_sql(ds) for ds in DATASETS.values() if ds.load == UPSERT)
+
+_LATEST = """
+latest AS (
+  SELECT m.movie_id, MAX(year_release_date) AS year_release_date, MAX(revenue_value) AS revenue,
+         MAX(release_date) AS release_date, MAX(budget) AS budget
+  FROM silver_movies m JOIN (SELECT movie_id, MAX(file_date) AS file_date FROM silver_movies GROUP BY movie_id) l
+       ON m.movie_id = l.movie_id AND m.file_date = l.file_date GROUP BY m.movie_id)"""
+
+
+def _linked_sql(table: str, key: str) -> str:
+    return f"(SELECT COUNT(DISTINCT l.{key}) FROM silver_{table} l WHERE l.movie_id = m.movie_id)"
+
+
+CATALOGUE_TABLES_SQL = SILVER + f"""
+SELECT movie_id, {_linked_sql("movie_genre", "genre_id")}, {_linked_sql("movie_language", "language_id")},
+       {_linked_sql("production_country", "country_id")}, {_linked_sql("movie_company", "company_id")},
+       {_linked_sql("movie_cast", "person_id")}
+FROM (SELECT DISTINCT movie_id FROM silver_movies WHERE movie_id IS NOT NULL) m"""
+
+PERFORMER_CAREERS_SQL = SILVER + "," + _LATEST + """,
+years AS (
+  SELECT person_id, year_release_date, COUNT(*) AS movie_count, SUM(COALESCE(revenue, 0)) AS revenue
+  FROM (SELECT DISTINCT movie_id, person_id FROM silver_movie_cast WHERE person_id <> 1) JOIN latest USING (movie_id)
+  WHERE year_release_date IS NOT NULL GROUP BY person_id, year_release_date)
+SELECT person_id, year_release_date, movie_count, revenue,
+       CAST(SUM(movie_count) OVER w AS BIGINT) AS movies_so_far, SUM(revenue) OVER w AS revenue_so_far,
+       year_release_date - LAG(year_release_date) OVER w AS years_since_previous
+FROM years WINDOW w AS (PARTITION BY person_id ORDER BY year_release_date)"""
+
+RELEASE_COMPETITION_SQL = SILVER + "," + _LATEST + """,
+dated AS (
+  SELECT DISTINCT l.movie_id, g.genre_id, l.release_date, COALESCE(l.budget, 0) AS budget
+  FROM latest l JOIN silver_movie_genre g ON l.movie_id = g.movie_id
+  WHERE l.release_date IS NOT NULL AND g.genre_id IS NOT NULL)
+SELECT a.movie_id, a.genre_id, COUNT(b.movie_id) AS rival_count, CAST(COALESCE(SUM(b.budget), 0) AS BIGINT) AS rival_budget
+FROM dated a LEFT JOIN dated b ON a.genre_id = b.genre_id AND a.movie_id <> b.movie_id
+     AND abs(date_diff('day', a.release_date, b.release_date)) <= 7
+GROUP BY a.movie_id, a.genre_id"""
+
+# Every delivery's state is counted from the start: by movie, then by year and country.
+COUNTRY_TOTAL_CHANGES_SQL = SILVER + """,
+days AS (SELECT file_date AS day, LAG(file_date) OVER (ORDER BY file_date) AS before
+         FROM (SELECT DISTINCT file_date FROM silver_movies)),
+newest AS (SELECT day, movie_id, MIN(file_date) AS first_date, MAX(file_date) AS file_date
+           FROM days JOIN silver_movies ON file_date <= day WHERE movie_id IS NOT NULL GROUP BY day, movie_id),
+versions AS (SELECT day, n.movie_id, first_date, MAX(year_release_date) AS year_release_date,
+                    COALESCE(MAX(revenue_value), 0) AS revenue
+             FROM newest n JOIN silver_movies m ON n.movie_id = m.movie_id AND n.file_date = m.file_date
+             GROUP BY day, n.movie_id, first_date),
+counted AS (SELECT v.day, v.movie_id, first_date, year_release_date, country_id, revenue
+            FROM versions v JOIN (SELECT DISTINCT day, movie_id, country_id FROM days JOIN silver_production_country
+                                  ON file_date <= day WHERE country_id IS NOT NULL) c
+                 ON v.day = c.day AND v.movie_id = c.movie_id
+            WHERE year_release_date >= 2015),
+moves AS (SELECT day, year_release_date, country_id, 1 AS n, revenue AS after, 0 AS earlier,
+                 CASE WHEN first_date = day THEN revenue ELSE 0 END AS fresh FROM counted
+          UNION ALL
+          SELECT d.day, year_release_date, country_id, 0, 0, revenue, 0 FROM counted c JOIN days d ON c.day = d.before)
+SELECT day AS file_date, year_release_date, country_id, CAST(SUM(n) AS BIGINT) AS movie_count,
+       SUM(after) AS total_revenue, SUM(fresh) AS revenue_new, SUM(after) - SUM(earlier) - SUM(fresh) AS revenue_corrected
+FROM moves GROUP BY day, year_release_date, country_id"""

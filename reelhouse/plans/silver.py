@@ -56,11 +56,12 @@ def silver_rows(raw: DataFrame, dataset: str | Dataset, environment: str = "dev"
 
 
 def load_silver(store: TableStore, dataset: str | Dataset, delivery: DataFrame, file_date: str,
-                environment: str = "dev", load_time=None) -> None:
+                environment: str = "dev", load_time=None, strict: bool = False) -> None:
     """Load one delivery of a dataset into its silver table.
 
     ``delivery`` holds the delivered rows; only those with ``file_date``
-    equal to the delivery date are loaded.
+    equal to the delivery date are loaded.  With ``strict`` an upsert refuses a
+    delivery that repeats a key.
     """
     ds = _dataset(dataset)
     rows = silver_rows(delivery.where(F.col("file_date") == F.lit(file_date)), ds,
@@ -69,7 +70,7 @@ def load_silver(store: TableStore, dataset: str | Dataset, delivery: DataFrame,
         replace_partitions(store, ds.silver_table, rows, "file_date", [file_date])
     else:
         upsert(store, ds.silver_table, rows, list(ds.keys) + ["file_date"],
-               partition_by="file_date", partitions=[file_date])
+               partition_by="file_date", partitions=[file_date], strict=strict)
 
 
 class Silver(Mapping):

@@ -17,11 +17,15 @@ from pyspark.sql import types as T
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None,
-             header: bool = True, multiline: bool = False) -> DataFrame:
-    """CSV with ``"`` as quote and escape; types inferred when no schema is given."""
+             header: bool = True, multiline: bool = False, infer: bool = True, null_value: str = "") -> DataFrame:
+    """CSV with ``"`` as quote and escape.
+
+    Without a schema types are inferred, or all columns are text if ``infer`` is off.  A field equal to
+    ``null_value`` is NULL.
+    """
     reader = spark.read.options(header=header, multiLine=multiline, quote='"', escape='"',
-                                mode="PERMISSIVE")
-    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
+                                mode="PERMISSIVE", nullValue=null_value)
+    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", infer)
     return reader.csv(path)
 
 

@@ -67,6 +67,11 @@ CASES = {
     "movie_preview": (jobs.movie_preview, R.MOVIE_PREVIEW_SQL),
     "dedup_tables": (jobs.dedup_tables, R.DEDUP_TABLES_SQL),
     "load_reconciliation": (jobs.load_reconciliation, R.RECONCILIATION_SQL),
+    "load_strictly": (jobs.load_strictly, R.STRICT_LOAD_SQL),
+    "catalogue_tables": (jobs.catalogue_tables, R.CATALOGUE_TABLES_SQL),
+    "country_total_changes": (jobs.country_total_changes, R.COUNTRY_TOTAL_CHANGES_SQL),
+    "performer_careers": (jobs.performer_careers, R.PERFORMER_CAREERS_SQL),
+    "release_competition": (jobs.release_competition, R.RELEASE_COMPETITION_SQL),
 }
 
 ORDERED = {"report_year_leaderboard", "distinct_release_years", "report_titles", "report_top_countries",
