@@ -39,7 +39,9 @@ def read_path(spark: SparkSession, path: str, schema: T.StructType | None = None
         schema = T.StructType.fromJson(json.loads(meta)["schema"])
     if not fs.has_data(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+    rows = spark.read.schema(schema).parquet(path)
+    # Folders can part a table further than its declared columns do.
+    return rows.drop(*[c for c in rows.columns if c not in schema.fieldNames()])
 
 
 class TableStore:

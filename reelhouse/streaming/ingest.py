@@ -1,43 +1,49 @@
-"""Streams of deliveries kept as append-only tables, read as current state.
-
-A landing folder receives each delivery as new Parquet files (the
-delivered columns plus ``file_date``).  Each stream projects the arriving
-rows as the silver load does and appends them to its table through Spark's
-Parquet file sink.  The sink records every committed micro-batch in the
-table's ``_spark_metadata`` log and the query records its progress in its
-checkpoint, so a stopped query resumes where it left off, and a
-micro-batch replayed after a failure is written once: no row is lost or
-doubled.  Readers of the table see committed micro-batches only.
-
-A trigger therefore writes only its own rows, however large the table has
-grown.  The state a reader wants (the latest row per key, the distinct
-links seen in any delivery) is derived when the table is read, with
-aggregates that Spark combines map-side before the shuffle.
+"""Streams of deliveries merged into stored tables, trigger by trigger.
+
+A landing folder receives each delivery as new Parquet files (the delivered columns plus
+``file_date``).  Every trigger merges its rows into tables that always hold the current state:
+the silver movies, each person's current name, the credits joined to their movies, and the
+yearly country totals.
+
+Merging the same rows twice gives the same table.  So a trigger that is repeated after a
+failure, and a delivery that lands again under new file names, change nothing.  Tables that are merged by key are
+partitioned by a hash of the key, and a trigger rewrites only the partitions that its keys fall into.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from reelhouse.datasets import DATASETS, silver_table_schema
+from reelhouse.functions import as_number
+from reelhouse.operators.loads import recover, replace_table, staged_rewrite
 from reelhouse.operators.relational import latest_version
+from reelhouse.plans.analyses import CURRENT_COLUMNS
 from reelhouse.plans.silver import silver_rows
 from reelhouse.sources import fs
 from reelhouse.sources.tables import TableStore
 
 # The silver movies table itself, so the gold jobs of the store read the streamed rows.
-MOVIE_STREAM_TABLE = DATASETS["movie"].silver_table
-PERSON_STREAM_TABLE = "person_stream"
-MOVIES_STREAM_TABLE = "movie_versions_stream"
-CREDITS_TABLE = "credits_stream"
-MOVIE_COUNTRY_TABLE = "movie_country_stream"
-COUNTRY_NAMES_TABLE = "country_names_stream"
-
-MOVIE_VERSION_COLUMNS = ["movie_id", "title", "budget", "revenue", "year_release_date", "file_date"]
+SILVER_MOVIES = DATASETS["movie"].silver_table
+LANDED_FILES = "landed_movie_files"
+CURRENT_PERSONS = "current_persons"
+CURRENT_MOVIES = "current_movies"
+CREDITS = "credits"
+CREDITED_MOVIES = "credited_movies"
+MOVIE_COUNTRIES = "movie_countries"
+COUNTRY_NAMES = "country_names"
+PARTIAL_TOTALS = "country_totals_by_slice"
+COUNTRY_TOTALS = "country_totals"
+
 PERSON_COLUMNS = ["person_id", "name", "file_date"]
+TOTAL_KEYS = ["year_release_date", "country_name"]
+SLICES = 8
 
 
 def delivery_stream(spark: SparkSession, landing: str, dataset: str,
@@ -56,132 +62,171 @@ def delivery_stream(spark: SparkSession, landing: str, dataset: str,
     return reader.parquet(landing)
 
 
-def append_stream(store: TableStore, table: str, rows: DataFrame, checkpoint: str,
-                  partition_by: str | None = "file_date",
-                  available_now: bool = True) -> StreamingQuery:
-    """Append a stream's rows to a stored table, exactly once per micro-batch.
+def merge_stream(store: TableStore, rows: DataFrame, checkpoint: str, available_now: bool,
+                 merge: Callable[[TableStore, DataFrame, int], None]) -> StreamingQuery:
+    """Run ``merge(store, rows, batch_id)`` for every trigger.
 
-    With ``available_now`` the query processes what has landed (in
-    ``maxFilesPerTrigger`` steps) and stops; otherwise it keeps running.
+    With ``available_now`` the query processes what has landed and stops; otherwise it keeps running.
     """
-    store.declare(table, rows.schema, (partition_by,) if partition_by else ())
-    writer = (rows.writeStream.format("parquet").outputMode("append")
-              .option("path", store.path(table)).option("checkpointLocation", checkpoint))
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
+
+    def trigger(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            merge(TableStore(batch.sparkSession, store.root), batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    writer = rows.writeStream.foreachBatch(trigger).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
-def _silver_stream(store: TableStore, landing: str, dataset: str, columns: list[str],
-                   files_per_trigger: int | None, environment: str = "dev") -> DataFrame:
-    stream = delivery_stream(store.spark, landing, dataset, files_per_trigger)
-    # current_timestamp() is fixed per micro-batch: each trigger gets its own load time.
-    return silver_rows(stream, dataset, environment, F.current_timestamp()).select(*columns)
-
+def merge_keyed(store: TableStore, table: str, rows: DataFrame, key: str,
+                merged: Callable[[DataFrame], DataFrame], slices: int = SLICES) -> set[int]:
+    """Merge rows into a table partitioned by a hash of their key; returns the partitions touched.
 
-def start_movie_ingest(store: TableStore, landing: str, checkpoint: str, environment: str = "dev",
-                       files_per_trigger: int | None = None,
-                       available_now: bool = True) -> StreamingQuery:
-    """Load arriving movie deliveries into the silver movies table.
-
-    Rows are projected exactly as a silver load does, stamped with the
-    trigger's load time, and appended to the delivery's partition, so a
-    delivery split over several triggers accumulates all of its rows.  A store
-    whose movies are streamed leaves the movie step out of its weekly runs.
+    ``merged`` gives the new content from the old rows and the arriving ones together.
     """
-    columns = silver_table_schema(DATASETS["movie"]).fieldNames()
-    rows = _silver_stream(store, landing, "movie", columns, files_per_trigger, environment)
-    return append_stream(store, MOVIE_STREAM_TABLE, rows, checkpoint, "file_date", available_now)
+    rows = rows.where(F.col(key).isNotNull())
+    schema = T.StructType([*rows.schema.fields, T.StructField("slice", T.IntegerType())])
+    rows = rows.withColumn("slice", F.pmod(F.xxhash64(key), F.lit(slices)).cast("int"))
+    touched = {r[0] for r in rows.select("slice").distinct().collect()}
+    if touched:
+        store.declare(table, schema, ("slice",))
+        recover(store, table)
+        old = store.read(table).where(F.col("slice").isin(sorted(touched)))
+        both = old.unionByName(rows).drop("slice")
+        content = merged(both).withColumn("slice", F.pmod(F.xxhash64(key), F.lit(slices)).cast("int"))
+        staged_rewrite(store, table, content.select(schema.fieldNames()), "slice", sorted(touched))
+    return touched
 
 
-def start_person_latest(store: TableStore, landing: str, checkpoint: str,
-                        files_per_trigger: int | None = None,
-                        available_now: bool = True) -> StreamingQuery:
-    """Record arriving person rows; :func:`current_persons` reads each person's latest."""
-    rows = _silver_stream(store, landing, "person", PERSON_COLUMNS, files_per_trigger)
-    return append_stream(store, PERSON_STREAM_TABLE, rows, checkpoint, "file_date", available_now)
+def _derive(store: TableStore, table: str, content: DataFrame, touched: Iterable[int]) -> None:
+    """Replace the partitions of a table that is worked out from others."""
+    store.declare(table, content.schema, ("slice",))
+    recover(store, table)
+    staged_rewrite(store, table, content, "slice", sorted(touched))
 
 
-def start_movies_current(store: TableStore, landing: str, checkpoint: str,
-                         files_per_trigger: int | None = None,
-                         available_now: bool = True) -> StreamingQuery:
-    """Record arriving movie versions; :func:`current_movies` reads the latest per movie."""
-    rows = _silver_stream(store, landing, "movie", MOVIE_VERSION_COLUMNS, files_per_trigger)
-    return append_stream(store, MOVIES_STREAM_TABLE, rows, checkpoint, "file_date", available_now)
+def _part(store: TableStore, table: str, touched: Iterable[int]) -> DataFrame:
+    return store.read(table).where(F.col("slice").isin(sorted(touched)))
 
 
-def start_credits(store: TableStore, landing: str, checkpoint: str,
-                  files_per_trigger: int | None = None,
-                  available_now: bool = True) -> StreamingQuery:
-    """Record arriving cast credits (movie, performer, character)."""
-    rows = _silver_stream(store, landing, "movie_cast",
-                          ["movie_id", "person_id", "character_name", "file_date"],
-                          files_per_trigger)
-    return append_stream(store, CREDITS_TABLE, rows, checkpoint, "file_date", available_now)
+def _streams(store: TableStore, landings: dict[str, str], files_per_trigger: int | None) -> DataFrame:
+    """The silver rows of several datasets as one stream, each marked with its dataset."""
+    # current_timestamp() is fixed per trigger: each one gets its own load time.
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [
+        silver_rows(delivery_stream(store.spark, landing, name, files_per_trigger), name, "dev", F.current_timestamp())
+        .withColumn("dataset", F.lit(name)) for name, landing in landings.items()])
 
 
-def start_movie_countries(store: TableStore, landing: str, checkpoint: str,
-                          files_per_trigger: int | None = None,
-                          available_now: bool = True) -> StreamingQuery:
-    """Record arriving movie-country links."""
-    rows = _silver_stream(store, landing, "production_country",
-                          ["movie_id", "country_id", "file_date"], files_per_trigger)
-    return append_stream(store, MOVIE_COUNTRY_TABLE, rows, checkpoint, "file_date", available_now)
+# ---------------------------------------------------------------------------
+# silver movies
+
 
+def start_movie_ingest(store: TableStore, landing: str, checkpoint: str, environment: str = "dev",
+                       files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Load arriving movie deliveries into the silver movies table, one row for each delivered row.
 
-def start_country_names(store: TableStore, landing: str, checkpoint: str,
-                        files_per_trigger: int | None = None,
-                        available_now: bool = True) -> StreamingQuery:
-    """Record arriving country names."""
-    rows = _silver_stream(store, landing, "country", ["country_id", "country_name", "file_date"],
-                          files_per_trigger)
-    return append_stream(store, COUNTRY_NAMES_TABLE, rows, checkpoint, "file_date", available_now)
+    A file is known by a checksum of its rows, so one that lands again under another name is left out.  (Two files
+    of one delivery with exactly the same rows count as one.)  Each trigger owns its partitions, which a
+    repeated trigger writes again.  A store whose movies are streamed leaves the movie step out of its weekly runs.
+    """
+    stream = delivery_stream(store.spark, landing, "movie", files_per_trigger).withColumn(
+        "file", F.col("_metadata.file_path"))
+    names = silver_table_schema(DATASETS["movie"]).fieldNames()
+    rows = stream.select("file", "file_date", F.xxhash64(*DATASETS["movie"].raw_schema.fieldNames(), "file_date").alias("hash"),
+                         F.struct(*DATASETS["movie"].raw_schema.fieldNames()).alias("row"))
+
+    def merge(store: TableStore, batch: DataFrame, batch_id: int) -> None:
+        files = (batch.groupBy("file").agg(F.count(F.lit(1)).alias("rows"), F.bit_xor("hash").alias("mixed"),
+                                           F.sum(F.col("hash").cast("decimal(38,0)")).alias("total"))
+                 .groupBy("rows", "mixed", "total").agg(F.min("file").alias("file")))
+        store.declare(LANDED_FILES, T.StructType([*files.schema.fields, T.StructField("trigger", T.LongType())]), ("trigger",))
+        known = store.read(LANDED_FILES).where(F.col("trigger") != batch_id).drop("file", "trigger")
+        fresh = files.join(known, ["rows", "mixed", "total"], "left_anti").checkpoint()
+        loaded = silver_rows(batch.join(fresh.select("file"), "file", "left_semi").select("row.*", "file_date"),
+                             "movie", environment, F.current_timestamp())
+        store.declare(SILVER_MOVIES, loaded.schema, ("file_date",))
+        (loaded.select(*names, F.lit(batch_id).alias("trigger")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("file_date", "trigger").parquet(store.path(SILVER_MOVIES)))
+        fresh.write.mode("overwrite").parquet(f"{store.path(LANDED_FILES)}/trigger={batch_id}")
+
+    return merge_stream(store, rows, checkpoint, available_now, merge)
 
 
 # ---------------------------------------------------------------------------
-# current state, derived on read
+# current persons
+
+
+def start_current_persons(store: TableStore, landing: str, checkpoint: str,
+                          files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Keep one row per non-NULL person: the name from the latest delivery that brought it."""
+
+    def merge(store: TableStore, batch: DataFrame, batch_id: int) -> None:
+        merge_keyed(store, CURRENT_PERSONS, batch.select(PERSON_COLUMNS), "person_id",
+                    lambda rows: latest_version(rows, "person_id", "file_date", PERSON_COLUMNS))
 
+    return merge_stream(store, _streams(store, {"person": landing}, files_per_trigger), checkpoint, available_now, merge)
 
-def current_persons(store: TableStore) -> DataFrame:
-    """One row per non-NULL person: the name from the latest delivery that brought it."""
-    return latest_version(store.read(PERSON_STREAM_TABLE), "person_id", "file_date", PERSON_COLUMNS)
+
+# ---------------------------------------------------------------------------
+# movies with their credits and countries
 
 
-def current_movies(store: TableStore) -> DataFrame:
-    """One row per non-NULL movie: its version from the latest delivery that brought it."""
-    return latest_version(store.read(MOVIES_STREAM_TABLE), "movie_id", "file_date",
-                          MOVIE_VERSION_COLUMNS)
+def _merge_movies(store: TableStore, batch: DataFrame) -> set[int]:
+    return merge_keyed(store, CURRENT_MOVIES, batch.where("dataset = 'movie'").select(CURRENT_COLUMNS), "movie_id",
+                       lambda rows: latest_version(rows, "movie_id", "file_date", CURRENT_COLUMNS))
 
 
-def credited_movies(store: TableStore) -> DataFrame:
-    """Credits seen in any delivery joined to the current version of their movie.
+def start_credited_movies(store: TableStore, landings: dict[str, str], checkpoint: str,
+                          files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Keep every credit joined to the current version of its movie.
 
-    Credits and movies are recorded by their own streams, so a credit that
-    arrives before or after its movie (by any number of deliveries) joins as
-    soon as both have arrived; credits of movies never delivered stay out.
+    ``landings`` names the folders of ``movie`` and ``movie_cast``.  Both are remembered, so a credit that arrives
+    any number of deliveries before or after its movie joins as soon as both are there.
     """
-    credits = (store.read(CREDITS_TABLE).select("movie_id", "person_id", "character_name")
-               .distinct())
-    movies = current_movies(store).select("movie_id", "title")
-    return credits.join(movies, "movie_id").select("movie_id", "person_id", "character_name", "title")
+    columns = ["movie_id", "person_id", "character_name"]
+
+    def merge(store: TableStore, batch: DataFrame, batch_id: int) -> None:
+        touched = _merge_movies(store, batch) | merge_keyed(
+            store, CREDITS, batch.where("dataset = 'movie_cast'").select(columns), "movie_id", DataFrame.distinct)
+        if touched and store.is_declared(CREDITS) and store.is_declared(CURRENT_MOVIES):
+            joined = _part(store, CREDITS, touched).join(
+                _part(store, CURRENT_MOVIES, touched).select("movie_id", "title"), "movie_id")
+            _derive(store, CREDITED_MOVIES, joined.select(*columns, "title", "slice"), touched)
 
+    return merge_stream(store, _streams(store, landings, files_per_trigger), checkpoint, available_now, merge)
 
-def country_totals(store: TableStore, min_year: int = 2015) -> DataFrame:
-    """Budget and revenue totals per release year and country over current movies.
 
-    Computed from the recorded streams, so a corrected movie counts only
-    with its latest values and a renamed country under every name it was
-    delivered with.
+def start_country_totals(store: TableStore, landings: dict[str, str], checkpoint: str, min_year: int = 2015,
+                         files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Keep movies, budget and revenue per release year and country name.
+
+    ``landings`` names the folders of ``movie``, ``production_country`` and ``country``.  Totals are kept for each
+    partition of the movies and worked out again for those that a trigger touches, so a
+    corrected movie takes its old values back.  A country counts under every name it was delivered with.
     """
-    from reelhouse.functions import as_number
-
-    movies = (current_movies(store).where(F.col("year_release_date") >= min_year)
-              .select("movie_id", "year_release_date", "budget", as_number("revenue").alias("revenue")))
-    names = store.read(COUNTRY_NAMES_TABLE).select("country_id", "country_name").distinct()
-    pairs = (store.read(MOVIE_COUNTRY_TABLE).select("movie_id", "country_id").distinct()
-             .join(names, "country_id").select("movie_id", "country_name").distinct())
-    return (movies.join(pairs, "movie_id").groupBy("year_release_date", "country_name")
-            .agg(F.count(F.lit(1)).alias("movie_count"), F.sum("budget").alias("total_budget"),
-                 F.sum("revenue").alias("total_revenue")))
+
+    def merge(store: TableStore, batch: DataFrame, batch_id: int) -> None:
+        touched = _merge_movies(store, batch) | merge_keyed(
+            store, MOVIE_COUNTRIES, batch.where("dataset = 'production_country' AND country_id IS NOT NULL")
+            .select("movie_id", "country_id"), "movie_id", DataFrame.distinct)
+        names = batch.where("dataset = 'country'").select("country_id", "country_name").distinct()
+        known = store.read(COUNTRY_NAMES).drop("slice") if store.is_declared(COUNTRY_NAMES) else names.limit(0)
+        if not names.exceptAll(known).isEmpty():
+            merge_keyed(store, COUNTRY_NAMES, names, "country_id", DataFrame.distinct, slices=1)
+            touched = set(range(SLICES))  # a new name can concern any movie
+        if not touched or not all(map(store.is_declared, (CURRENT_MOVIES, MOVIE_COUNTRIES, COUNTRY_NAMES))):
+            return
+        pairs = (_part(store, MOVIE_COUNTRIES, touched).join(store.read(COUNTRY_NAMES).drop("slice"), "country_id")
+                 .select("movie_id", "country_name").distinct())
+        movies = _part(store, CURRENT_MOVIES, touched).where(F.col("year_release_date") >= min_year)
+        _derive(store, PARTIAL_TOTALS, movies.join(pairs, "movie_id").groupBy("slice", *TOTAL_KEYS).agg(
+            F.count(F.lit(1)).alias("movie_count"), F.sum("budget").alias("total_budget"),
+            F.sum(as_number("revenue")).alias("total_revenue")), touched)
+        replace_table(store, COUNTRY_TOTALS, store.read(PARTIAL_TOTALS).groupBy(*TOTAL_KEYS).agg(
+            *[F.sum(c).alias(c) for c in ("movie_count", "total_budget", "total_revenue")]))
+
+    return merge_stream(store, _streams(store, landings, files_per_trigger), checkpoint, available_now, merge)
