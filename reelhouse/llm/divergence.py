@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelhouse.llm.blocks import stored
-from reelhouse.llm.text import Chunk, chunks, words
+from reelhouse.llm.text import CHUNK_BYTES, Chunk, chunks, words
 
 # Terms are runs of ASCII letters and of all characters beyond ASCII.
 _BYTES = np.arange(256)
@@ -37,7 +37,7 @@ def gathered(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array
     return pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(edges), pa.py_buffer(text)).cast(pa.string())
 
 
-def count_terms(batches: Iterator[pa.RecordBatch], max_bytes: int = 3 << 20) -> Iterator[pa.RecordBatch]:
+def count_terms(batches: Iterator[pa.RecordBatch], max_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """For every chunk of texts, each group's terms with their number and the texts that hold them.
 
     A text longer than a chunk is counted in parts, which remember what the parts before them held.
