@@ -1,9 +1,8 @@
 """Document quality as an ordered grade.
 
 Ratings are graded: unusable (0), usable with reservations (1) and good (2).  One weighted sum of
-hashed text features, the shapes of its letters and its words, is compared with ordered
-thresholds (cumulative-link regression), so all grades share what they say about the text.
-Words also move the second threshold: an insult makes a text less good, not unusable.  The
+hashed text features, the shapes of its letters and its words, is compared with two fixed, ordered
+thresholds (cumulative-link regression), so all grades share what they say about the text.  The
 model gives an expected grade and the probability of reaching a grade, by which documents
 are selected.
 """
@@ -71,21 +70,19 @@ def word_scores(buckets: np.ndarray, count: np.ndarray, weights: np.ndarray) ->
     return np.bincount(of, weights[buckets], minlength=len(count)) / np.sqrt(np.maximum(count, 1))
 
 
-def tails(score: np.ndarray, distance: np.ndarray) -> np.ndarray:
-    """The probability of reaching grade 1 and grade 2 for every score."""
-    return np.column_stack([sigmoid(score), sigmoid(score - distance)])
+def tails(score: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
+    """The probability of reaching grade 1 and grade 2 for every score.
 
-
-def distances(start: float, by_words: np.ndarray) -> np.ndarray:
-    """How much more score grade 2 takes than grade 1; an exponential keeps the grades in order."""
-    return np.exp(np.clip(start + by_words, -20, 4))
+    ``thresholds`` holds the first one and the logarithm of the distance to the second, so they stay in order.
+    """
+    above = score - thresholds[0]
+    return np.column_stack([sigmoid(above), sigmoid(above - np.exp(thresholds[1]))])
 
 
 def chances(chunk: Chunk, model: dict[str, np.ndarray]) -> np.ndarray:
     """The probability of reaching grade 1 and grade 2 for every text."""
-    said = word_features(chunk)
-    score = text_features(chunk) @ model["weights"] + word_scores(*said, model["words"]) - model["thresholds"][0]
-    return tails(score, distances(model["thresholds"][1], word_scores(*said, model["distance_words"])))
+    score = text_features(chunk) @ model["weights"] + word_scores(*word_features(chunk), model["words"])
+    return tails(score, model["thresholds"])
 
 
 def train(batches: list[pa.RecordBatch], rounds: int = 20, batch: int = 64) -> dict[str, np.ndarray]:
@@ -99,32 +96,27 @@ def train(batches: list[pa.RecordBatch], rounds: int = 20, batch: int = 64) -> d
     x, grade = np.concatenate(x), np.array(grade)
     weights = FollowTheLeader((x.shape[1],), rate=1.0, l2=0.01)
     # Most words say nothing about the grade; the penalty leaves them without a weight.
-    words_score = FollowTheLeader((1 << WORD_BITS,), rate=0.3, l1=0.6, l2=0.01)
-    words_distance = FollowTheLeader((1 << WORD_BITS,), rate=0.5, l1=0.6, l2=0.01)
-    # The first threshold, and the logarithm of the distance to the second.
+    words_score = FollowTheLeader((1 << WORD_BITS,), rate=0.5, l1=0.6, l2=0.01)
     thresholds = FollowTheLeader((GRADES - 1,), rate=0.2)
     draw = np.random.Generator(np.random.PCG64(13))
     for _ in range(rounds):
         for at in np.array_split(draw.permutation(len(x)), max(1, len(x) // batch)):
             buckets, count = np.concatenate([said[i] for i in at]), np.array([len(said[i]) for i in at])
-            score = (x[at] @ weights.weights + word_scores(buckets, count, words_score.weights)
-                     - thresholds.weights[0])
-            distance = distances(thresholds.weights[1], word_scores(buckets, count, words_distance.weights))
-            reached = np.column_stack([np.ones(len(at)), tails(score, distance), np.zeros(len(at))])
+            score = x[at] @ weights.weights + word_scores(buckets, count, words_score.weights)
+            reached = np.column_stack([np.ones(len(at)), tails(score, thresholds.weights), np.zeros(len(at))])
             rows = np.arange(len(at))
             upper, lower = reached[rows, grade[at]], reached[rows, grade[at] + 1]
             chance = np.maximum(upper - lower, 1e-9)
             slope_up, slope_down = upper * (1 - upper) / chance, lower * (1 - lower) / chance
             by_score = slope_down - slope_up
-            by_distance = distance * (np.where(grade[at] == 2, slope_up, 0) - np.where(grade[at] == 1, slope_down, 0))
+            by_distance = np.exp(thresholds.weights[1]) * (
+                np.where(grade[at] == 2, slope_up, 0) - np.where(grade[at] == 1, slope_down, 0))
             weights.step(x[at].T @ by_score)
             used, place = np.unique(buckets, return_inverse=True)
-            for model, slope in ((words_score, by_score), (words_distance, by_distance)):
-                each = np.repeat(slope / np.sqrt(np.maximum(count, 1)), count)
-                model.step(np.bincount(place, each, minlength=len(used)), used)
+            each = np.repeat(by_score / np.sqrt(np.maximum(count, 1)), count)
+            words_score.step(np.bincount(place, each, minlength=len(used)), used)
             thresholds.step(np.array([-by_score.sum(), by_distance.sum()]))
-    return {"weights": weights.weights, "words": words_score.weights, "distance_words": words_distance.weights,
-            "thresholds": thresholds.weights}
+    return {"weights": weights.weights, "words": words_score.weights, "thresholds": thresholds.weights}
 
 
 def ratings(labels: DataFrame) -> DataFrame:
