@@ -732,6 +732,26 @@ def weekly_batch_run(spark, root):
     return table_counts(silver_store, gold_store, dates[-1])
 
 
+def delivery_withdrawal(spark, root, file_date: str = "2024-12-23"):
+    """Run every delivery, then take one back; row counts per table and delivery before and after."""
+    from pyspark.sql import functions as F
+
+    from reelhouse.plans.batch import GOLD_STEPS, SILVER_STEPS, run_weekly, table_counts, withdraw_delivery
+
+    silver_store, gold_store = _weekly_stores(spark, "delivery_withdrawal")
+    dates = deliveries(spark, root)
+    for date in dates:
+        run_weekly(silver_store, gold_store, root, date, ENVIRONMENT, steps=SILVER_STEPS + GOLD_STEPS)
+    # Counted before the tables change.
+    before = table_counts(silver_store, gold_store, dates[-1]).checkpoint()
+    left = withdraw_delivery(silver_store, gold_store, file_date)
+    after = table_counts(silver_store, gold_store, left[-1] if left else None)
+    return (before.withColumnRenamed("row_count", "rows_before")
+            .join(after.withColumnRenamed("row_count", "rows_after"), ["table_name", "file_date"], "full")
+            .select("table_name", "file_date", F.coalesce("rows_before", F.lit(0)).alias("rows_before"),
+                    F.coalesce("rows_after", F.lit(0)).alias("rows_after")))
+
+
 def batch_restart(spark, root):
     """Every delivery run; the last one stops half way and is started again.
 
@@ -765,7 +785,7 @@ def gold_movie_facts_cumulative(spark, root):
     silver = Silver.derived(spark, root, ENVIRONMENT)
     for file_date in deliveries(spark, root):
         merge_facts(store, silver, file_date)
-    return store.read(CUMULATIVE_FACTS)
+    return store.read(CUMULATIVE_FACTS).drop("part")
 
 
 def report_history(spark, root):

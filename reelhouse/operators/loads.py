@@ -284,16 +284,20 @@ def upsert(store: TableStore, name: str, source: DataFrame, keys: Sequence[str],
 
 
 def merge_columns(store: TableStore, name: str, source: DataFrame, keys: Sequence[str],
-                  day, created: str = "created_date", updated: str = "updated_date") -> None:
+                  day, created: str = "created_date", updated: str = "updated_date",
+                  partition_by: str | None = None) -> None:
     """Merge by key, stamping creation and update days.
 
     A key already in the table takes the source's other columns and
     ``updated = day``; a new key is inserted with ``created = day`` and a NULL
     ``updated``, which running the same day again leaves as it is; other rows stay.  Exact repeats in the source collapse; a
     key held twice with different values fails the load before anything is
-    written.
+    written.  With ``partition_by``, one of the keys, only partitions that the source
+    has rows for are read and rewritten.
     """
     keys = list(keys)
+    if partition_by and partition_by not in keys:
+        raise ValueError("the table must be partitioned by one of the keys")
     recover(store, name)
     # Read twice (the repeated-key check, then the merge): compute it once
     # into the shared checkpoint folder.
@@ -305,9 +309,12 @@ def merge_columns(store: TableStore, name: str, source: DataFrame, keys: Sequenc
     inserted = source.select(*source.columns, day.alias(created),
                              F.lit(None).cast("date").alias(updated))
     if not (store.is_declared(name) and store.has_rows(name)):
-        replace_table(store, name, inserted)
+        replace_table(store, name, inserted, [partition_by] if partition_by else [])
         return
-    target = store.read(name).withColumn("__in_target", F.lit(True))
+    target, touched = store.read(name).withColumn("__in_target", F.lit(True)), []
+    if partition_by:
+        touched = delivery_dates(source, partition_by)
+        target = target.where(F.col(partition_by).isin(touched))
     prefix = "__src_"
     src = source.select(*[F.col(c).alias(prefix + c) for c in source.columns],
                         F.lit(True).alias("__in_source"))
@@ -325,7 +332,7 @@ def merge_columns(store: TableStore, name: str, source: DataFrame, keys: Sequenc
             out.append(F.when(in_source, F.col(prefix + c)).otherwise(F.col(c)).alias(c))
         else:
             out.append(F.col(c))
-    staged_rewrite(store, name, joined.select(*out), None)
+    staged_rewrite(store, name, joined.select(*out), partition_by, touched)
 
 
 def dedup_table(store: TableStore, name: str) -> tuple[int, int]:

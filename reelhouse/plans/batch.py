@@ -20,13 +20,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.datasets import DATASETS
-from reelhouse.operators.loads import append, merge_columns, replace_partitions, replace_table
+from reelhouse.operators.loads import append, merge_columns, refresh_table, replace_partitions, replace_table
 from reelhouse.operators.quality import batch_counts
-from reelhouse.operators.relational import latest_version
+from reelhouse.operators.relational import latest_per_key, latest_version
 from reelhouse.plans import gold, reports
 from reelhouse.plans.silver import Silver, load_silver
 from reelhouse.session import work_root
-from reelhouse.sources.deliveries import read_raw
+from reelhouse.sources.deliveries import delivery_dates, read_raw
 from reelhouse.sources.tables import TableStore
 
 SILVER_STEPS = [f"silver:{name}" for name in DATASETS]
@@ -154,10 +154,46 @@ def table_counts(silver_store: TableStore, gold_store: TableStore,
     return batch_counts(tables)
 
 
+# ---------------------------------------------------------------------------
+# taking a delivery back
+
+
+def withdraw_delivery(silver_store: TableStore, gold_store: TableStore, file_date: str,
+                      load_time=None, parallelism: int = 4) -> list[str]:
+    """Leave every table as if a delivery had never arrived; returns the deliveries that stay.
+
+    The delivery's silver partitions are emptied.  Gold rows that it replaced come back, and
+    names and links known only from it go: each gold table is refreshed from the deliveries
+    left.  Withdrawing a delivery again changes nothing.
+    """
+    for ds in DATASETS.values():
+        if silver_store.partition_exists(ds.silver_table, "file_date", file_date):
+            nothing = silver_store.spark.createDataFrame([], silver_store.schema(ds.silver_table))
+            replace_partitions(silver_store, ds.silver_table, nothing, "file_date", [file_date])
+    silver = Silver.stored(silver_store)
+    left = delivery_dates(silver["movies"])
+    builds = {
+        gold.MOVIE_GENRE_LANGUAGE: (gold.movie_genre_language(silver), ["movie_id", "language_id", "genre_id"]),
+        gold.COUNTRY_COMPANY: (gold.country_company(silver), FACT_KEYS),
+        gold.GENRE_RANKING: (gold.yearly_ranking(silver, "genre"), ["year_release_date", "genre_name"]),
+        gold.COUNTRY_RANKING: (gold.yearly_ranking(silver, "country"), ["year_release_date", "country_name", "create_date"]),
+    }
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        for done in [pool.submit(refresh_table, gold_store, table, latest_per_key(rows, keys, "create_date"))
+                     for table, (rows, keys) in builds.items()]:
+            done.result()
+    if left:
+        gold.rebuild_facts(gold_store, gold.movie_facts(silver, left[-1]), _day(left[-1], load_time))
+    else:
+        refresh_table(gold_store, gold.MOVIE_FACTS, gold_store.read(gold.MOVIE_FACTS).where("false"))
+    return left
+
+
 # ---------------------------------------------------------------------------
 # facts of every delivery
 
 FACT_KEYS = ["movie_id", "country_id", "company_id"]
+FACT_PARTS = 16
 
 
 def cumulative_facts(silver: Silver, delivery: str) -> DataFrame:
@@ -187,12 +223,14 @@ def merge_facts(store: TableStore, silver: Silver, delivery: str) -> None:
     table ``results_movie_conflicts``, partitioned by delivery.
     """
     work_root(store.spark)
-    facts = cumulative_facts(silver, delivery).checkpoint()
+    # Partitioned by movie, so that a delivery rewrites the parts that its movies fall into.
+    part = F.pmod(F.xxhash64("movie_id"), F.lit(FACT_PARTS)).cast("int")
+    facts = cumulative_facts(silver, delivery).withColumn("part", part).checkpoint()
     conflicts = (facts.where("versions > 1").select(*FACT_KEYS, "versions")
                  .withColumn("file_date", F.lit(delivery)))
     replace_partitions(store, FACT_CONFLICTS, conflicts, "file_date", [delivery])
-    merge_columns(store, CUMULATIVE_FACTS, facts.drop("versions"), FACT_KEYS,
-                  dt.date.fromisoformat(delivery))
+    merge_columns(store, CUMULATIVE_FACTS, facts.drop("versions"), [*FACT_KEYS, "part"],
+                  dt.date.fromisoformat(delivery), partition_by="part")
 
 
 # ---------------------------------------------------------------------------

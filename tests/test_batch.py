@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelhouse import jobs
 from reelhouse.datasets import DATASETS
 from reelhouse.operators.relational import latest_per_key
-from reelhouse.plans import gold
+from reelhouse.plans import batch, gold
 from reelhouse.plans.batch import (
     FACT_KEYS, GOLD_STEPS, REPORT_HISTORY, SILVER_STEPS, merge_facts, run_weekly, save_report_history)
 from reelhouse.plans.silver import Silver
@@ -139,3 +139,27 @@ def test_report_history_keeps_one_copy_of_each_run_and_shows_moves(spark, scratc
                     key=lambda r: r.position)
     top = jobs.report_top_countries(spark, SF).collect()
     assert [(r.name, r.total_revenue) for r in latest] == [(r.country_name, r.total_revenue) for r in top]
+
+
+def test_withdrawn_delivery_leaves_no_trace(spark, scratch):
+    """Tables after a withdrawal equal those of runs that never saw the delivery."""
+    root, faulty, steps = data_dir("odd"), "2024-12-23", batch.SILVER_STEPS + batch.GOLD_STEPS
+
+    def without(spark, root, dataset, file_date=None):
+        return read_raw(spark, root, dataset, file_date).where(f"file_date <> '{faulty}'")
+
+    def run(name, dates, read):
+        stores = [TableStore(spark, f"{scratch}/{name}/{layer}") for layer in ("silver", "gold")]
+        for file_date in dates:
+            batch.run_weekly(*stores, root, file_date, steps=steps, read=read)
+        return stores
+
+    clean = run("clean", ["2024-12-16", "2024-12-30"], without)
+    stores = run("all", ["2024-12-16", faulty, "2024-12-30"], read_raw)
+    for _ in range(2):
+        assert batch.withdraw_delivery(*stores, faulty) == ["2024-12-16", "2024-12-30"]
+    tables = [(0, ds.silver_table) for ds in DATASETS.values()] + [(1, t) for t in (*batch.GOLD_TABLES, gold.MOVIE_FACTS)]
+    for layer, table in tables:
+        left, right = clean[layer].read(table), stores[layer].read(table)
+        assert left.count() and left.exceptAll(right.select(left.columns)).isEmpty(), table
+        assert left.count() == right.count(), table

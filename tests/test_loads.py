@@ -132,3 +132,17 @@ def test_append_adds_rows_and_creates_the_table(spark, scratch):
     loads.append(store, "log", day, ["file_date"])
     loads.append(store, "log", day, ["file_date"])
     assert rows(store.read("log")) == [(1, "a", "d1")] * 2
+
+
+def test_merge_columns_leaves_untouched_partitions_alone(spark, scratch):
+    store, schema = TableStore(spark, scratch), "k long, part int, v double"
+    d16, d23 = dt.date(2024, 12, 16), dt.date(2024, 12, 23)
+    rows = spark.createDataFrame([(k, k % 4, 1.0) for k in range(20)], schema)
+    loads.merge_columns(store, "f", rows, ["k", "part"], d16, partition_by="part")
+    before = {f for f in store.read("f").inputFiles()}
+    update = spark.createDataFrame([(4, 0, 5.0), (24, 0, 2.0)], schema)
+    loads.merge_columns(store, "f", update, ["k", "part"], d23, partition_by="part")
+    kept = {f for f in store.read("f").inputFiles()} & before
+    assert kept == {f for f in before if "part=0" not in f}
+    got = {r.k: (r.v, r.created_date, r.updated_date) for r in store.read("f").collect()}
+    assert len(got) == 21 and got[4] == (5.0, d16, d23) and got[24] == (2.0, d23, None) and got[5] == (1.0, d16, None)
