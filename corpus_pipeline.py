@@ -65,9 +65,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents as often as the mix takes them, in training order.
 
-    A document taken twice comes twice, and the last one of a source is cut to fit.
+    A document taken twice comes twice, and the last one of a source is cut to fit.  A column ``n_chars``
+    follows the text.
     """
     mixed = mixing.mixed_documents(docs, mixing.mix_plan(docs))
+    if "n_chars" not in docs.columns:
+        return mixed
     return mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
