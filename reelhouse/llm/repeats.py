@@ -88,7 +88,7 @@ class RunLengthIndex:
         held = np.concatenate(([0], np.cumsum((ends - starts)[by_head])))[:-1]
         steps = np.empty(len(starts), dtype=np.int32)
         steps[by_head] = held
-        self.starts, self.ends_, self.heads, self.steps = (x.astype(np.int32) for x in (starts, ends - 1, heads, steps))
+        self.starts, self.run_ends, self.heads, self.steps = (x.astype(np.int32) for x in (starts, ends - 1, heads, steps))
         self.first, self.last = order[starts].astype(np.int32), order[ends - 1].astype(np.int32)
         self.by_head, self.head_keys = by_head.astype(np.int32), heads[by_head] * len(starts) + by_head
 
@@ -124,7 +124,7 @@ class RunLengthIndex:
             if len(off):
                 near = np.searchsorted(self.head_keys, symbol[off] * len(self.starts) + run[off])
                 most, longest = np.minimum(held[off], self.width - 1), np.full(len(off), -1)
-                for side, sample, edge in ((near - 1, self.last, self.ends_), (near, self.first, self.starts)):
+                for side, sample, edge in ((near - 1, self.last, self.run_ends), (near, self.first, self.starts)):
                     found = self.by_head[np.clip(side, 0, len(self.by_head) - 1)]
                     fits = (side >= 0) & (side < len(self.by_head)) & (self.heads[found] == symbol[off])
                     common = np.where(fits, self._common(sample[found], symbols, place[off] + 1, np.where(fits, most, 0)), -1)
