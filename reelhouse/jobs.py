@@ -915,6 +915,29 @@ def costar_distance(spark, root, start=None):
     return hop_distances(credits, "person_id", "movie_id", start)
 
 
+def costar_rank(spark, root):
+    """PageRank of every performer over the co-star graph, where a pair is linked once."""
+    from reelhouse.operators.overlap import neighbour_rank
+
+    return neighbour_rank(_credits(spark, root), "person_id", "movie_id")
+
+
+def most_similar_casts(spark, root):
+    """The five movies whose casts overlap each movie's most."""
+    from reelhouse.operators.overlap import most_similar_sets
+
+    return (most_similar_sets(_credits(spark, root), "movie_id", "person_id")
+            .withColumnsRenamed({"item": "movie_id", "other": "other_movie_id"}))
+
+
+def similar_casts(spark, root, least: float = 0.6):
+    """Pairs of movies whose casts have a Jaccard similarity of ``least`` or more."""
+    from reelhouse.operators.overlap import similar_sets
+
+    return (similar_sets(_credits(spark, root), "movie_id", "person_id", least)
+            .withColumnsRenamed({"a": "movie_a", "b": "movie_b"}))
+
+
 def company_coproduction_components(spark, root):
     """Connected groups of companies linked by jointly produced movies."""
     from pyspark.sql import functions as F

@@ -537,3 +537,21 @@ moves AS (SELECT day, year_release_date, country_id, 1 AS n, revenue AS after, 0
 SELECT day AS file_date, year_release_date, country_id, CAST(SUM(n) AS BIGINT) AS movie_count,
        SUM(after) AS total_revenue, SUM(fresh) AS revenue_new, SUM(after) - SUM(earlier) - SUM(fresh) AS revenue_corrected
 FROM moves GROUP BY day, year_release_date, country_id"""
+
+# Every pair of movies with a common performer, the placeholder left out.
+_CAST_OVERLAP = """,
+credits AS (SELECT DISTINCT movie_id, person_id FROM silver_movie_cast WHERE movie_id IS NOT NULL AND person_id <> 1),
+sizes AS (SELECT movie_id, COUNT(*) AS n FROM credits GROUP BY movie_id),
+overlap AS (
+  SELECT p.*, shared / (a.n + b.n - shared) AS similarity
+  FROM (SELECT a.movie_id AS movie_a, b.movie_id AS movie_b, COUNT(*) AS shared
+        FROM credits a JOIN credits b ON a.person_id = b.person_id AND a.movie_id <> b.movie_id GROUP BY ALL) p
+       JOIN sizes a ON a.movie_id = movie_a JOIN sizes b ON b.movie_id = movie_b)"""
+
+SIMILAR_CASTS_SQL = SILVER + _CAST_OVERLAP + """
+SELECT movie_a, movie_b, similarity FROM overlap WHERE movie_a < movie_b AND similarity >= 0.6"""
+
+MOST_SIMILAR_CASTS_SQL = SILVER + _CAST_OVERLAP + """
+SELECT movie_a AS movie_id, movie_b AS other_movie_id, similarity,
+       ROW_NUMBER() OVER (PARTITION BY movie_a ORDER BY similarity DESC, movie_b) AS rnk
+FROM overlap QUALIFY rnk <= 5"""

@@ -72,6 +72,8 @@ CASES = {
     "country_total_changes": (jobs.country_total_changes, R.COUNTRY_TOTAL_CHANGES_SQL),
     "performer_careers": (jobs.performer_careers, R.PERFORMER_CAREERS_SQL),
     "release_competition": (jobs.release_competition, R.RELEASE_COMPETITION_SQL),
+    "similar_casts": (jobs.similar_casts, R.SIMILAR_CASTS_SQL),
+    "most_similar_casts": (jobs.most_similar_casts, R.MOST_SIMILAR_CASTS_SQL),
 }
 
 ORDERED = {"report_year_leaderboard", "distinct_release_years", "report_titles", "report_top_countries",
