@@ -9,6 +9,7 @@ probabilities that can be trusted.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import cache
 
@@ -31,8 +32,33 @@ def letters() -> np.ndarray:
     return np.array([chr(code).isalpha() for code in range(0x110000)])
 
 
-def gram_counts(texts: list[str]) -> np.ndarray:
-    """How often each hashed n-gram occurs in each text; none without letters."""
+# White space, digits, and commas and full stops of scripts without blanks.  No n-gram spans
+# them, and whether a letter beside them is lower-cased one way or another doesn't depend on what follows.
+CUT = re.compile(r"[\s\d、。，！？]")
+
+
+def pieces(text: str, chars: int) -> Iterator[str]:
+    """A text in pieces of ``chars`` characters, each going on to the next place where it can be cut."""
+    start = 0
+    while start < len(text):
+        place = CUT.search(text, start + chars)
+        end = place.start() if place else len(text)
+        yield text[start:end]
+        start = end
+
+
+def gram_counts(texts: list[str], piece_chars: int = BLOCK_CHARS) -> np.ndarray:
+    """How often each hashed n-gram occurs in each text; none without letters.
+
+    A text of more than ``piece_chars`` characters is counted piece by piece.
+    """
+    if any(len(text) > piece_chars for text in texts):
+        return np.stack([sum((_gram_counts([piece])[0] for piece in pieces(text, piece_chars)),
+                             np.zeros(BUCKETS, dtype=np.int64)) for text in texts])
+    return _gram_counts(texts)
+
+
+def _gram_counts(texts: list[str]) -> np.ndarray:
     lowered = [f" {text.lower()} " for text in texts]
     codes = np.frombuffer("".join(lowered).encode("utf-32-le"), dtype=np.uint32)
     row = np.repeat(np.arange(len(texts)), [len(text) for text in lowered])

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.llm.learning import FollowTheLeader, fit_in_one_task, is_held_out, sample, sigmoid
-from reelhouse.llm.text import Chunk, chunks, mix, words
+from reelhouse.llm.text import CHUNK_BYTES, SPACES, Chunk, chunks, mix, words
 from reelhouse.llm.toxicity import BETWEEN
 
 BUCKETS = 1 << 11
@@ -31,35 +31,48 @@ SHAPES = np.array([ord("a") if byte >= 128 or chr(byte).islower() else ord("A")
                    else ord("0") if chr(byte).isdigit() else byte for byte in range(256)], dtype=np.uint64)
 
 
-def text_features(chunk: Chunk) -> np.ndarray:
+def parts(chunk: Chunk, part_bytes: int, between: np.ndarray, lower: bool = False) -> Iterator[Chunk]:
+    """The texts of a chunk; a single long one in parts that end between words."""
+    return chunks([chunk.rows], max_bytes=part_bytes if chunk.rows.num_rows == 1 else 1 << 62, lower=lower, cut=between)
+
+
+def text_features(chunk: Chunk, part_bytes: int = CHUNK_BYTES) -> np.ndarray:
     """Hashed shares of letter shapes and of words said again, one row for each text.
 
     Features are groups of three shapes, and words in their text's order that equal the
     word before.  Shares are taken as square roots, so each kind has length one at most.
     """
-    rows, size = len(chunk.offsets) - 1, len(chunk.data)
-    text = np.repeat(np.arange(rows), np.diff(chunk.offsets))
-    shape = SHAPES[chunk.data]
-    inside = np.flatnonzero(text[2:] == text[:-2]) if size > 2 else np.zeros(0, dtype=np.int64)
-    three = shape[inside] | shape[inside + 1] << np.uint64(8) | shape[inside + 2] << np.uint64(16)
-    bucket = (mix(three) >> np.uint64(64 - 11)).astype(np.int64)
-    out = np.bincount(text[inside] * BUCKETS + bucket, minlength=rows * BUCKETS).reshape(rows, BUCKETS)
+    rows = chunk.rows.num_rows
+    out, count, again = np.zeros((rows, BUCKETS), dtype=np.int64), np.zeros(rows), np.zeros(rows)
+    # A part of a long text begins with the last two bytes and the last word of the part before.
+    tail, last = np.zeros(0, dtype=np.uint8), np.zeros(0, dtype=np.uint64)
+    for part in parts(chunk, part_bytes, SPACES):
+        data = np.concatenate((tail, part.data))
+        text = np.concatenate((np.zeros(len(tail), dtype=np.int64), np.repeat(np.arange(rows), np.diff(part.offsets))))
+        shape = SHAPES[data]
+        inside = np.flatnonzero(text[2:] == text[:-2]) if len(data) > 2 else np.zeros(0, dtype=np.int64)
+        three = shape[inside] | shape[inside + 1] << np.uint64(8) | shape[inside + 2] << np.uint64(16)
+        bucket = (mix(three) >> np.uint64(64 - 11)).astype(np.int64)
+        out += np.bincount(text[inside] * BUCKETS + bucket, minlength=rows * BUCKETS).reshape(rows, BUCKETS)
+        found = words(part)
+        hashes = np.concatenate((last, found.hashes))
+        of = np.concatenate((np.zeros(len(last), dtype=np.int64), np.repeat(np.arange(rows), np.diff(found.first))))
+        same = np.flatnonzero((hashes[1:] == hashes[:-1]) & (of[1:] == of[:-1]))
+        again += np.bincount(of[same], minlength=rows)
+        count += np.diff(found.first)
+        tail, last = data[-2:], hashes[-1:]
     out = np.sqrt(out / np.maximum(out.sum(axis=1, keepdims=True), 1)).astype(np.float32)
-    found = words(chunk)
-    count = np.diff(found.first)
-    of = np.repeat(np.arange(rows), count)
-    again = np.flatnonzero((found.hashes[1:] == found.hashes[:-1]) & (of[1:] == of[:-1]))
-    share = np.bincount(of[again], minlength=rows) / np.maximum(count, 1)
-    return np.column_stack([out, np.sqrt(share), np.ones(rows)]).astype(np.float32)
+    return np.column_stack([out, np.sqrt(again / np.maximum(count, 1)), np.ones(rows)]).astype(np.float32)
 
 
-def word_features(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
+def word_features(chunk: Chunk, part_bytes: int = CHUNK_BYTES) -> tuple[np.ndarray, np.ndarray]:
     """The buckets of each text's different lower-case words, text by text, and their number per text."""
-    (lower,) = chunks([chunk.rows], max_bytes=1 << 62, lower=True)
-    found = words(lower, BETWEEN)
-    of = np.repeat(np.arange(len(chunk.offsets) - 1), np.diff(found.first))
-    bucket = (mix(found.hashes) >> np.uint64(64 - WORD_BITS)).astype(np.int64)
-    both = np.unique(of << WORD_BITS | bucket)
+    both = np.zeros(0, dtype=np.int64)
+    for part in parts(chunk, part_bytes, BETWEEN, lower=True):
+        found = words(part, BETWEEN)
+        of = np.repeat(np.arange(part.rows.num_rows), np.diff(found.first))
+        bucket = (mix(found.hashes) >> np.uint64(64 - WORD_BITS)).astype(np.int64)
+        both = np.union1d(both, of << WORD_BITS | bucket)
     return ((both & (1 << WORD_BITS) - 1).astype(np.int32),
             np.bincount(both >> WORD_BITS, minlength=len(chunk.offsets) - 1))
 

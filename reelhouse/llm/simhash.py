@@ -12,6 +12,7 @@ Fingerprints are compared at each anchor only.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from itertools import chain, combinations
 
@@ -33,26 +34,47 @@ SEED = 42
 BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.int64)
 
 
-def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
+SPACE = re.compile(rb"[\x20\x09-\x0D]")
+PIECE_BYTES = 1 << 20
+
+
+def shingles(text: bytes, shingle_words: int, piece_bytes: int = PIECE_BYTES) -> Iterator[tuple[bytes, np.ndarray]]:
+    """Word-shingles of a text, piece by piece: words joined by blanks, and (start, end) of each shingle.
+
+    Every piece but the first begins with the last words of the one before, so that no shingle is
+    lost.  A text with fewer words than a shingle is one shingle.
+    """
+    held, start, any_yet = [], 0, False
+    while start < len(text):
+        space = SPACE.search(text, start + piece_bytes)
+        end = space.start() if space else len(text)
+        words = held + text[start:end].lower().split()
+        start = end
+        if len(words) < shingle_words and (start < len(text) or any_yet or not words):
+            held = words
+            continue
+        ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1) - 1
+        starts = np.concatenate(([0], ends[:-1] + 1))
+        size = min(shingle_words, len(words))
+        yield b" ".join(words), np.column_stack([starts[:len(words) - size + 1], ends[size - 1:]])
+        held, any_yet = words[len(words) - size + 1:], True
+
+
+def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS, piece_bytes: int = PIECE_BYTES) -> int:
     """The 64-bit SimHash of a text's word shingles.
 
     A-Z count as a-z and words are what lies between ASCII white space.  A bit is set if
     more than half of the shingles' hashes, repeats included, have it set.  A shorter
-    text is one shingle; a text without words has fingerprint zero.
+    text is one shingle; a text without words has fingerprint zero.  A long text is read
+    in pieces of ``piece_bytes``.
     """
-    words = text.lower().split()
-    if not words:
-        return 0
-    joined = b" ".join(words)
-    if len(words) <= shingle_words:
-        return xxhash.xxh64_intdigest(joined, SEED)
-    ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1) - 1
-    starts = np.concatenate(([0], ends[:-1] + 1))
-    spans = zip(starts[:len(words) - shingle_words + 1].tolist(), ends[shingle_words - 1:].tolist())
-    hashes = np.array([xxhash.xxh64_intdigest(joined[a:b], SEED) for a, b in spans], dtype="<u8")
-    columns = hashes.view(np.uint8).reshape(-1, 8)
-    set_in = np.concatenate([np.bincount(columns[:, i], minlength=256) @ BITS for i in range(8)])
-    return int.from_bytes(np.packbits(2 * set_in > len(hashes), bitorder="little").tobytes(), "little")
+    set_in, count = np.zeros(64, dtype=np.int64), 0
+    for joined, spans in shingles(text, shingle_words, piece_bytes):
+        hashes = np.array([xxhash.xxh64_intdigest(joined[a:b], SEED) for a, b in spans.tolist()], dtype="<u8")
+        columns = hashes.view(np.uint8).reshape(-1, 8)
+        set_in += np.concatenate([np.bincount(columns[:, i], minlength=256) @ BITS for i in range(8)])
+        count += len(hashes)
+    return int.from_bytes(np.packbits(2 * set_in > count, bitorder="little").tobytes(), "little")
 
 
 # The Golay code: multiples of this polynomial over two elements.

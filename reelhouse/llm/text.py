@@ -3,8 +3,8 @@
 Arrow hands a Spark task its strings as one byte buffer with row offsets.  The
 helpers here work on that buffer directly, so a word or a byte costs a few array
 operations and no Python object.  A batch is cut into chunks of a few megabytes.  A
-longer text is a chunk of its own, which needs memory in proportion to its length,
-or several chunks where the caller names the bytes at which it may be cut.
+longer text is several chunks where the caller names the bytes at which it may be cut.
+Otherwise it is a chunk of its own, which needs memory in proportion to its length.
 """
 
 from __future__ import annotations

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.llm.learning import FollowTheLeader, fit_in_one_task, is_held_out, sample, sigmoid
-from reelhouse.llm.text import Chunk, chunks, mix, words
+from reelhouse.llm.text import CHUNK_BYTES, Chunk, chunks, mix, words
 
 THRESHOLD = 0.3
 
@@ -59,6 +59,38 @@ def noisy_or(chance: np.ndarray, text: np.ndarray, texts: int) -> np.ndarray:
     return -np.expm1(np.bincount(text, np.log1p(-np.minimum(chance, 1 - 1e-12)), minlength=texts))
 
 
+def sentence_chances(batches: Iterator[pa.RecordBatch], made: dict[str, np.ndarray] | None,
+                     part_bytes: int = CHUNK_BYTES
+                     ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
+    """Rows with the (text, first byte, probability) of all their sentences; 0 without a model.
+
+    A long text is read in parts that end between sentences, and comes back as one row.
+    """
+    model = made or {"features": np.zeros(0, np.uint64), "weights": np.zeros(0), "bias": [-np.inf]}
+    # Few features have a weight; a table of their first bits rules out nearly all others.
+    listed = np.zeros(1 << 20, dtype=bool)
+    listed[model["features"] >> np.uint64(44)] = True
+    held, seen = [], 0
+    for chunk in chunks(batches, max_bytes=part_bytes, lower=True, cut=SENTENCE_ENDS):
+        hashes, of, text, start = sentence_features(chunk)
+        maybe = np.flatnonzero(listed[hashes >> np.uint64(44)])
+        place = np.searchsorted(model["features"], hashes[maybe])
+        place = np.minimum(place, max(0, len(model["features"]) - 1))
+        hit = model["features"][place] == hashes[maybe] if len(maybe) else np.zeros(0, dtype=bool)
+        chance = sigmoid(model["bias"][0] + np.bincount(of[maybe[hit]], model["weights"][place[hit]],
+                                                        minlength=len(text))) * bool(made)
+        if held or chunk.more:
+            held.append((len(hashes) > 0, text, start + seen, chance))
+            seen += len(chunk.data)
+            if chunk.more:
+                continue
+            # A part without words is no sentence, unless the whole text has none.
+            worded = [part[1:] for part in held if part[0]] or [held[0][1:]]
+            text, start, chance = (np.concatenate(values) for values in zip(*worded))
+            held, seen = [], 0
+        yield chunk.rows, text, start, chance
+
+
 def train(batches: list[pa.RecordBatch], rounds: int = 6, batch: int = 16) -> dict[str, np.ndarray]:
     """Feature hashes with their weights, and the bias, from labelled texts."""
     kept, label = [], []
@@ -105,26 +137,15 @@ def score(docs: DataFrame, labels: DataFrame, sample_rows: int = 6000,
     model = docs.sparkSession.sparkContext.broadcast(made)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        made = model.value or {"features": np.zeros(0, np.uint64), "weights": np.zeros(0), "bias": [-np.inf]}
-        # Few features have a weight; a table of their first bits rules out nearly all others.
-        listed = np.zeros(1 << 20, dtype=bool)
-        listed[made["features"] >> np.uint64(44)] = True
-        for chunk in chunks(batches, lower=True):
-            hashes, of, text, start = sentence_features(chunk)
-            maybe = np.flatnonzero(listed[hashes >> np.uint64(44)])
-            place = np.searchsorted(made["features"], hashes[maybe])
-            place = np.minimum(place, max(0, len(made["features"]) - 1))
-            hit = made["features"][place] == hashes[maybe] if len(maybe) else np.zeros(0, dtype=bool)
-            chance = sigmoid(made["bias"][0] + np.bincount(of[maybe[hit]], made["weights"][place[hit]],
-                                                           minlength=len(text))) * bool(model.value)
-            whole = noisy_or(chance, text, chunk.rows.num_rows)
+        for part, text, start, chance in sentence_chances(batches, model.value):
+            whole = noisy_or(chance, text, part.num_rows)
             bad = np.flatnonzero(chance >= threshold)
             bad = bad[np.lexsort((start[bad], text[bad]))]
-            ends = np.searchsorted(text[bad], np.arange(chunk.rows.num_rows + 1))
+            ends = np.searchsorted(text[bad], np.arange(part.num_rows + 1))
             sentences = pa.StructArray.from_arrays([pa.array(start[bad]), pa.array(chance[bad])],
                                                    names=["start", "score"])
             yield pa.RecordBatch.from_arrays(
-                [chunk.rows.column("doc_id"), chunk.rows.column("held_out"), pa.array(whole),
+                [part.column("doc_id"), part.column("held_out"), pa.array(whole),
                  pa.array((whole >= threshold).astype(np.int32)),
                  pa.ListArray.from_arrays(pa.array(ends, pa.int32()), sentences)],
                 names=["doc_id", "held_out", "score", "predicted", "offending"])
