@@ -1,3 +1,5 @@
+import pytest
+
 from reelhouse.llm.passages import COVER, PERIOD, remove_repeated_passages
 from tests.llm.rows import documents, empty, odd_texts, prose
 
@@ -33,6 +35,16 @@ def test_removed_words_match_brute_force(spark):
     assert sum(w[1] > 0 for w in want) > 20
 
 
+@pytest.mark.parametrize("part_bytes", [1, 900])
+def test_long_texts_in_parts(spark, part_bytes):
+    shared = prose(20, 130)
+    texts = [prose(1, 400), None, " \n" * 600, f"{prose(2, 300)} {shared} {prose(3, 200)} {shared}", shared, "x " * 700,
+             f"{shared} {prose(4, 90)} {shared[200:]}", "x " * 300, f"{prose(5, 150)} {prose(1, 400)[90:]}", "a" * 2000]
+    got = {r.doc_id: tuple(r)[1:] for r in
+           remove_repeated_passages(documents(spark, texts), part_bytes=part_bytes).collect()}
+    assert [got[10 + i] for i in range(len(texts))] == expected(texts, 50)
+
+
 def test_an_id_with_two_texts_leaves_others_alone(spark):
     shared, other = prose(30, 80), prose(31, 70)
     rows = [(1, shared), (2, other), (2, f"{prose(32, 300)} {shared}"), (3, None), (4, other), (5, prose(33, 400))]
