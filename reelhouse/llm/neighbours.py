@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelhouse.llm.blocks import complete, lists, matrix, meet, of_usual_length, sampled, stored
+from reelhouse.llm.blocks import complete, copied, lists, matrix, meet, of_usual_length, sampled, stored
 
 FOUND = "query_id long, vec_id long, score double"
 
@@ -194,8 +194,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, count: int = 10, dir
             at, reach = matrix(batch.column("at")), batch.column("reach").to_numpy()
             near = gaps(at, low, high) <= (limit * reach * reach + 1e-12 * (at * at).sum(axis=1))[:, None]
             row, cell = np.nonzero(near & (number != batch.column("cell").to_numpy()[:, None]))
-            found = batch.take(pa.array(row))
-            yield found.set_column(found.schema.get_field_index("cell"), "cell", pa.array(number[cell]))
+            yield from copied(batch, row, number[cell])
 
     known = home.groupBy("query_id").agg(F.when(F.count("score") == count, F.max("score")).alias("reach"))
     asked = (asking.join(known, F.col("id") == F.col("query_id"), "left")
