@@ -101,7 +101,11 @@ def cluster_movies(features: DataFrame, k: int = 8, seed: int = 7) -> DataFrame:
 
 
 def _term_counts(docs: DataFrame) -> DataFrame:
-    """(movie_id, term, n): how often each document uses each of its terms."""
+    """(movie_id, term, n): how often each document uses each of its terms.
+
+    Spark takes the rows for as few as the documents, and would send them all through the driver to
+    every task.  So joins with them ask for a merge.
+    """
     terms = F.explode(F.split("text", TERM_SEPARATOR)).alias("term")
     return (docs.select("movie_id", terms).where(F.col("term") != "")
             .groupBy("movie_id", "term").agg(F.count(F.lit(1)).alias("n")))
@@ -123,7 +127,7 @@ def fit_genre_tagger(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, dic
     priors = {row["genre_name"]: math.log(row["count"] / sum(r["count"] for r in counted)) for row in counted}
     genres = labels.groupBy("movie_id").agg(F.collect_set("genre_name").alias("genres"))
     uses = [F.sum(F.when(F.array_contains("genres", name), F.col("n")).otherwise(0)) for name in priors]
-    terms = _term_counts(docs).join(genres, "movie_id").groupBy("term").agg(F.array(*uses).alias("uses")).checkpoint()
+    terms = _term_counts(docs).join(genres.hint("merge"), "movie_id").groupBy("term").agg(F.array(*uses).alias("uses")).checkpoint()
     size = terms.agg(F.count(F.lit(1)), *[F.sum(F.col("uses")[i]) for i in range(len(priors))]).first()
     weights = [F.log((F.col("uses")[i] + 1) / F.lit(float((total or 0) + size[0])))
                for i, total in enumerate(size[1:])]
@@ -136,7 +140,7 @@ def tag_genres(weights: DataFrame, priors: dict[str, float], docs: DataFrame, k:
     A document without a known term gets the most frequent genres.
     """
     sums = [F.sum(F.col("n") * F.col("weights")[i]) for i in range(len(priors))]
-    known = _term_counts(docs).join(weights, "term").groupBy("movie_id").agg(F.array(*sums).alias("sums"))
+    known = _term_counts(docs).join(weights.hint("merge"), "term").groupBy("movie_id").agg(F.array(*sums).alias("sums"))
     likely = F.array(*[F.struct((F.lit(prior) + F.coalesce(F.col("sums")[i], F.lit(0.0))).alias("log"),
                                 F.lit(-i).alias("turn"), F.lit(name).alias("genre_name"))
                        for i, (name, prior) in enumerate(priors.items())])

@@ -54,3 +54,17 @@ def test_genre_from_overview_tags_every_movie_with_an_overview(spark):
     tags = jobs.genre_from_overview(spark, root)
     assert tags.select("movie_id").distinct().count() == docs.count()
     assert tags.groupBy("movie_id").count().where("count > 3").count() == 0
+
+
+def test_term_counts_are_never_sent_to_every_task(spark, scratch):
+    from reelhouse.operators.models import fit_genre_tagger, tag_genres
+
+    # Made-up overviews of very many words in a small file, which Spark takes for a small table.
+    docs = [(i, " ".join(["sheriff galaxy"] * 500)) for i in range(20)]
+    spark.createDataFrame(docs, "movie_id long, text string").write.parquet(f"{scratch}/docs")
+    docs = spark.read.parquet(f"{scratch}/docs")
+    weights, priors = fit_genre_tagger(docs, docs.selectExpr("movie_id", "'western' AS genre_name"))
+    tags = tag_genres(weights, priors, docs)
+    assert tags.count() == 20
+    plan = tags._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [term" in plan and "BroadcastHashJoin [term" not in plan
