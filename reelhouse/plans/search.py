@@ -84,16 +84,18 @@ def find_persons(names: DataFrame, typed: DataFrame) -> DataFrame:
     """The names that differ from a typed one by at most one letter put in, left out or replaced.
 
     Two such names become equal if at most one letter is left out of each.  So both
-    are filed under themselves and all their versions one letter shorter, and only names that meet there are compared.
+    are filed under hashes of themselves and all their versions one letter shorter, and only names that meet there are
+    compared.  Spark takes the versions for as few as the names, and would send them all through the driver to every
+    task.  So the joins ask for a merge.
     """
 
     def versions(column: str):
         shorter = F.expr(f"transform(sequence(1, length({column})), "
-                         f"i -> concat(left({column}, i - 1), substring({column}, i + 1)))")
-        return F.explode(F.array_distinct(F.concat(F.array(column), F.when(F.length(column) > 0, shorter)
-                                                   .otherwise(F.array().cast("array<string>"))))).alias("version")
+                         f"i -> xxhash64(concat(left({column}, i - 1), substring({column}, i + 1))))")
+        return F.explode(F.array_distinct(F.concat(F.array(F.xxhash64(column)), F.when(F.length(column) > 0, shorter)
+                                                   .otherwise(F.array().cast("array<bigint>"))))).alias("version")
 
     asked = typed.select("typed").where(F.col("typed").isNotNull()).distinct()
-    met = (asked.select("typed", versions("typed")).join(names.select("name", versions("name")), "version")
-           .select("typed", "name").distinct().withColumn("edits", F.levenshtein("typed", "name")).where("edits <= 1"))
-    return met.join(names, "name").select("typed", "name", "edits", "person_count", "first_person_id")
+    met = (asked.select("typed", versions("typed")).join(names.select("name", versions("name")).hint("merge"), "version")
+           .select("typed", "name", F.levenshtein("typed", "name").alias("edits")).where("edits <= 1").distinct())
+    return met.join(names.hint("merge"), "name").select("typed", "name", "edits", "person_count", "first_person_id")

@@ -72,3 +72,11 @@ def test_names_within_one_edit_are_found(spark):
     got = find_persons(person_names(spark.createDataFrame(persons, "person_id long, name string")),
                        spark.createDataFrame([(t,) for t in typed], "typed string")).collect()
     assert len(got) == len(right) and {tuple(r) for r in got} == right
+
+
+def test_shortened_names_are_never_sent_to_every_task(spark, scratch):
+    spark.createDataFrame([(i, f"name {i}") for i in range(50)], "person_id long, name string").write.parquet(f"{scratch}/p")
+    names = person_names(spark.read.parquet(f"{scratch}/p"))
+    found = find_persons(names, names.selectExpr("name AS typed"))
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert found.where("edits = 0").count() == 50
