@@ -99,17 +99,18 @@ def overview_term_counts(raw_movie: DataFrame) -> DataFrame:
 
     Over distinct (movie, overview) pairs: text is NFC-normalised and
     case-folded, then split at runs of characters that are neither letters
-    nor digits.  Counting is two partial aggregates, so frequent terms are
-    combined map-side.
+    nor digits.  A movie's terms are sorted within its row, where the first of equal ones
+    counts the movie.  So only the terms are grouped, never the terms of each movie.
     """
     docs = (raw_movie.where(F.col("movieId").isNotNull())
             .select("movieId", "overview").distinct()
             .where(F.col("overview").isNotNull()))
-    terms = docs.select("movieId", F.explode(F.split(fold_text("overview"), TERM_SEPARATOR))
-                        .alias("term")).where(F.col("term") != "")
-    per_movie = terms.groupBy("term", "movieId").agg(F.count(F.lit(1)).alias("n"))
-    return per_movie.groupBy("term").agg(F.count(F.lit(1)).alias("movie_count"),
-                                         F.sum("n").alias("occurrences"))
+    movies = (docs.select("movieId", F.split(fold_text("overview"), TERM_SEPARATOR).alias("terms"))
+              .groupBy("movieId").agg(F.sort_array(F.flatten(F.collect_list("terms"))).alias("terms")))
+    terms = movies.select(F.explode(F.transform("terms", lambda term, i: F.struct(
+        term.alias("term"), (~term.eqNullSafe(F.get("terms", i - 1))).cast("long").alias("first")))).alias("one"))
+    return (terms.select("one.*").where(F.col("term") != "").groupBy("term")
+            .agg(F.sum("first").alias("movie_count"), F.count(F.lit(1)).alias("occurrences")))
 
 
 def movie_language_roles(raw_movie_language: DataFrame, raw_language: DataFrame,

@@ -1,5 +1,6 @@
 """Analyses checked against brute-force pandas versions on the odd-rows tables."""
 
+import re
 import unicodedata
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
@@ -9,6 +10,7 @@ import pytest
 import regex
 
 from reelhouse import jobs
+from reelhouse.plans import analyses
 from reelhouse.plans.silver import Silver
 from reelhouse.sources import read_raw
 from tests.conftest import data_dir
@@ -268,3 +270,12 @@ def test_every_current_movie_is_in_one_cluster(spark):
     got = jobs.movie_clusters(spark, ODD, k=4).toPandas()
     assert sorted(got.movie_id) == sorted(r.movie_id for r in jobs.movies_current(spark, ODD).collect())
     assert 2 <= got.iloc[:, 1].nunique() <= 4
+
+
+def test_overview_terms_are_grouped_without_their_movies(spark):
+    # Made-up overviews: one delivered twice, one corrected, one empty.
+    rows = [(1, "Night, night river"), (1, "Night, night river"), (1, "river"), (2, "NIGHT"), (3, ""), (None, "river")]
+    counts = analyses.overview_term_counts(spark.createDataFrame(rows, "movieId long, overview string"))
+    assert {tuple(r) for r in counts.collect()} == {("night", 2, 3), ("river", 1, 2)}
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(term#" in plan and not re.search(r"hashpartitioning\(term#\d+, movieId", plan)
