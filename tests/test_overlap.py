@@ -86,6 +86,18 @@ def test_neighbour_rank(spark, links):
     assert all(abs(got[a] / want[a] - 1) < 1e-3 for a in want)
 
 
+def test_small_groups_need_few_rounds(spark, monkeypatch):
+    """A pair, a chain and a large group of nodes: plain rounds from equal shares take about eighty."""
+    made = [(n, 1) for n in range(60)] + [(n, 100 + h) for h in range(12) for n in (100 + h, 101 + h)] + [(200, 300), (201, 300)]
+    links, rounds = spark.createDataFrame(made, "s long, e long"), []
+    keep = type(links).checkpoint
+    monkeypatch.setattr(type(links), "checkpoint", lambda df, *a, **b: (rounds.append(1), keep(df, *a, **b))[1])
+    got = {r.s: r.score for r in neighbour_rank(links, "s", "e").collect()}
+    want = plain_rank(sets_of(made))
+    assert all(abs(got[a] / want[a] - 1) < 1e-3 for a in want) and len(got) == len(want)
+    assert len(rounds) < 25
+
+
 def test_nothing_linked(spark, links):
     for run in (similar_sets, most_similar_sets, neighbour_rank):
         assert run(links.where("false"), "s", "e").collect() == []
