@@ -98,6 +98,18 @@ def test_small_groups_need_few_rounds(spark, monkeypatch):
     assert len(rounds) < 25
 
 
+def test_joint_pairs_through_the_commonest_element(spark):
+    """Pairs whose commonest elements are equal, held by the other set too, or by one set only."""
+    made = {1: {1, 2, 9}, 2: {1, 3, 9}, 3: {1, 4, 8, 9}, 4: {1, 5, 8}, 5: {2, 8, 7}, 6: {2, 7, 9}, 7: {3, 8}, 8: {4, 9}, 9: {8, 5, 6}}
+    _, rows = equal_sets(spark.createDataFrame([(s, e) for s in made for e in made[s]], "s long, e long"), "s", "e")
+    pairs = joint_pairs(rows)
+    want = {(a, b): len(made[a] & made[b]) for a, b in combinations(made, 2) if len(made[a] & made[b]) > 1}
+    assert {(min(r.a, r.b), max(r.a, r.b)): r.shared for r in pairs.collect()} == want
+    # No pair is joined with all elements of its sets: one look into one set is enough.
+    plan = pairs._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 10
+
+
 def test_nothing_linked(spark, links):
     for run in (similar_sets, most_similar_sets, neighbour_rank):
         assert run(links.where("false"), "s", "e").collect() == []
