@@ -49,6 +49,13 @@ def test_joint_pairs(spark, links):
     assert {(min(r.a, r.b), max(r.a, r.b)): r.shared for r in got} == want and len(got) == len(want) > 300
 
 
+def test_joint_pairs_of_like_sizes(spark, links):
+    _, rows = equal_sets(links, "s", "e")
+    sizes = {r["class"]: r.n for r in rows.collect()}
+    every, like = ({(r.a, r.b): r.shared for r in joint_pairs(rows, ratio).collect()} for ratio in (0.0, 0.6))
+    assert like == {(a, b): n for (a, b), n in every.items() if 5 * sizes[a] >= 3 * sizes[b]} and len(like) < len(every)
+
+
 def test_similar_sets(spark, links):
     sets = sets_of(made_links())
     want = {(a, b, jaccard(sets[a], sets[b])) for a, b in combinations(sorted(sets), 2)
