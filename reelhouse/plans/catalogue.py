@@ -128,6 +128,7 @@ def related_movies(cast: DataFrame, excluded: tuple[int, ...] = (1,), least: flo
     busy, the first one that a pair shares must be followed, itself included, by a
     weight of at least ``least`` in both casts.  Only such credits bring movies
     together, so busy performers, which come last, hardly ever do, and no pair is missed.
+    Only the ids of one cast travel with a pair.
     """
     credits = _links(cast, "person_id").where(~F.col("person_id").isin(list(excluded)))
     movies = credits.groupBy("person_id").agg(F.count(F.lit(1)).alias("c"))
@@ -142,9 +143,11 @@ def related_movies(cast: DataFrame, excluded: tuple[int, ...] = (1,), least: flo
     pairs = a.join(b, "person_id").where("movie_a < movie_b").select("movie_a", "movie_b").distinct()
     casts = (credits.where("c > 1").groupBy("movie_id")
              .agg(F.collect_list(F.struct("c", "person_id")).alias("people")))
-    both = F.array_intersect("people_a", "people_b")
+    # Bound to a name, the common ids are worked out once for each pair.
+    both = F.transform(F.array(F.array_intersect("ids_a", "people_b.person_id")), lambda ids: F.filter(
+        "people_b", lambda one: F.array_contains(ids, one["person_id"])))[0]
     score = F.aggregate("both", F.lit(0.0), lambda total, one: total + 1 / one["c"])
-    return (pairs.join(casts.toDF("movie_a", "people_a"), "movie_a")
+    return (pairs.join(casts.select(F.col("movie_id").alias("movie_a"), F.col("people.person_id").alias("ids_a")), "movie_a")
             .join(casts.toDF("movie_b", "people_b"), "movie_b")
             .select("movie_a", "movie_b", both.alias("both"))
             .select("movie_a", "movie_b", F.size("both").alias("shared"), score.alias("score"))
