@@ -35,11 +35,11 @@ def build_overview_index(store: TableStore, raw_movie: DataFrame) -> None:
               .agg(F.max(F.struct("file_date", "overview")).alias("row")).select("movie_id", "row.overview"))
     docs = latest.select("movie_id", _terms("overview").alias("terms")).where(F.size("terms") > 0)
     replace_table(store, LENGTHS, docs.select("movie_id", F.size("terms").alias("length")))
-    placed = docs.select("movie_id", F.posexplode("terms").alias("place", "term"))
-    postings = (placed.groupBy("term", "movie_id").agg(F.collect_list("place").alias("places"))
-                .withColumn("slice", _slice("term")))
-    replace_table(store, POSTINGS, postings.repartitionByRange("slice", "term", "movie_id")
-                  .sortWithinPartitions("slice", "term"), ["slice"])
+    postings = (docs.select("movie_id", F.posexplode("terms").alias("place", "term"))
+                .select("term", "movie_id", "place", _slice("term").alias("slice")))
+    # Large slices are split over several tasks, so no task sorts more when there are more movies.
+    replace_table(store, POSTINGS, postings.hint("rebalance", "slice")
+                  .sortWithinPartitions("slice", "term", "movie_id"), ["slice"])
 
 
 def search_overviews(store: TableStore, queries: Sequence[Sequence[str]], best: int = 10) -> DataFrame:
@@ -57,7 +57,7 @@ def search_overviews(store: TableStore, queries: Sequence[Sequence[str]], best:
     docs, length = store.read(LENGTHS).agg(F.count(F.lit(1)), F.avg("length")).first()
     # As many rows as the queries have words: small enough for every task.
     places = (store.read(POSTINGS).where(F.col("slice").isin(slices)).join(F.broadcast(wanted), "term")
-              .select("query_no", "item", "size", "movie_id", "offset", F.explode("places").alias("place")))
+              .select("query_no", "item", "size", "movie_id", "offset", "place"))
     found = (places.groupBy("query_no", "item", "size", "movie_id", (F.col("place") - F.col("offset")).alias("start"))
              .agg(F.count(F.lit(1)).alias("held")).where("held = size")
              .groupBy("query_no", "item", "movie_id").agg(F.count(F.lit(1)).alias("f")))

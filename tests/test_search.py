@@ -5,7 +5,7 @@ import random
 import re
 from collections import Counter
 
-from reelhouse.plans.search import build_overview_index, find_persons, person_names, search_overviews
+from reelhouse.plans.search import POSTINGS, build_overview_index, find_persons, person_names, search_overviews
 from reelhouse.sources.tables import TableStore
 
 WORDS = ["river", "stone", "Élan", "straße", "night", "x9"]
@@ -32,6 +32,14 @@ def plain_search(docs, queries):
     return out
 
 
+def test_a_repeated_word_fills_no_single_row(spark, scratch):
+    store = TableStore(spark, scratch)
+    build_overview_index(store, spark.createDataFrame([(1, "stone " * 5000 + "river", "2024-12-16")],
+                                                      "movieId long, overview string, file_date string"))
+    assert store.read(POSTINGS).where("term = 'stone'").count() == 5000
+    assert [r.movie_id for r in search_overviews(store, [["stone river"]]).collect()] == [1]
+
+
 def test_search_matches_plain_scorer(spark, scratch):
     draw = random.Random(2)
     rows = [(i, " ".join(draw.choices(WORDS, k=draw.randrange(1, 30))) + "; STONE stone", "2024-12-16") for i in range(60)]
