@@ -36,6 +36,7 @@ from reelhouse.sources.deliveries import delivery_dates
 from reelhouse.sources.tables import TableStore
 
 SAFE_VALUE = re.compile(r"^[0-9A-Za-z_.:+-]+$")
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"  # Spark's folder name for rows without a value
 
 
 class RepeatedKeyError(ValueError):
@@ -163,7 +164,8 @@ def replace_partitions(store: TableStore, name: str, df: DataFrame, column: str,
         rows.select(*data_schema.fieldNames()).write.mode("overwrite").parquet(target)
 
 
-def _write_into_partitions(df: DataFrame, path: str, column: str) -> None:
+def write_into_partitions(df: DataFrame, path: str, column: str) -> None:
+    """Replace the partitions that ``df``, which must not read them, has rows for."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(column).parquet(path))
 
@@ -184,7 +186,7 @@ def _commit(store: TableStore, name: str, state: dict, made_here: bool) -> None:
     staged = (spark.read.schema(schema).parquet(stage) if fs.has_data(spark, stage)
               else spark.createDataFrame([], schema))
     if column:
-        _write_into_partitions(staged, store.path(name), column)
+        write_into_partitions(staged, store.path(name), column)
         present = set(fs.list_partition_values(spark, stage, column))
         empty = spark.createDataFrame([], _drop_columns(schema, [column]))
         for value in state.get("partitions", []):
@@ -219,15 +221,20 @@ def staged_rewrite(store: TableStore, name: str, content: DataFrame, column: str
     stops after staging, as a run interrupted at that point would.
     """
     spark = store.spark
-    state_path = _state_path(store, name)
-    fs.write_text(spark, state_path, json.dumps({"state": "staging"}))
+    fs.write_text(spark, _state_path(store, name), json.dumps({"state": "staging"}))
     writer = content.write.mode("overwrite")
     if column:
         writer = writer.partitionBy(column)
     writer.parquet(_stage_data_path(store, name))
+    _commit_staged(store, name, column, partitions, commit)
+
+
+def _commit_staged(store: TableStore, name: str, column: str | None, partitions: Sequence,
+                   commit: bool = True) -> None:
+    """Record that the new content is staged in full, then (with ``commit``) move it into the table."""
     state = {"state": "staged", "column": column,
              "partitions": [_value_text(v) for v in partitions]}
-    fs.write_text(spark, state_path, json.dumps(state))
+    fs.write_text(store.spark, _state_path(store, name), json.dumps(state))
     if commit:
         _commit(store, name, state, made_here=True)
 
@@ -257,30 +264,30 @@ def upsert(store: TableStore, name: str, source: DataFrame, keys: Sequence[str],
         staged_rewrite(store, name, merge_rows(store.read(name), source, keys), None)
         return
 
-    target_has_rows = store.has_rows(name)
-    moves = target_has_rows and partition_by not in keys
-    if moves or partitions is None:
-        # The source is read more than once (its partitions, moved keys, then
-        # the merge): compute it once into the shared checkpoint folder.
-        work_root(spark)
-        source = source.checkpoint(eager=True)
-    affected = set(str(v) for v in (partitions if partitions is not None
-                                    else delivery_dates(source, partition_by)))
-    if not affected:
+    if not store.has_rows(name) or (partition_by in keys and partitions is not None and not any(
+            store.partition_exists(name, partition_by, v) for v in partitions)):
+        write_into_partitions(source, store.path(name), partition_by)
         return
-    if moves:
+    # The source is read more than once (its partitions, its keys, then the new
+    # content): it is computed once, as the first part of what is staged.
+    fs.write_text(spark, _state_path(store, name), json.dumps({"state": "staging"}))
+    stage = _stage_data_path(store, name)
+    source.write.mode("overwrite").partitionBy(partition_by).parquet(stage)
+    staged = fs.list_partition_values(spark, stage, partition_by)
+    affected = {str(v) for v in partitions or ()} | {v for v in staged if v != NULL_PARTITION}
+    if staged:
         prefix = "__key_"
-        source_keys = source.select(*[F.col(k).alias(prefix + k) for k in keys])
-        target = store.read(name)
-        moved = target.join(source_keys, key_match(target, source_keys, keys, prefix), "left_semi")
-        affected |= set(str(v) for v in delivery_dates(moved, partition_by))
-    existing = [v for v in affected if store.partition_exists(name, partition_by, v)]
-    if not existing:
-        _write_into_partitions(source, store.path(name), partition_by)
-        return
-    target = store.read(name)
-    base = target.where(F.col(partition_by).cast("string").isin(sorted(affected)))
-    staged_rewrite(store, name, merge_rows(base, source, keys), partition_by, sorted(affected))
+        target, arrived = store.read(name), spark.read.schema(store.schema(name)).parquet(stage)
+        source_keys = arrived.select(*[F.col(k).alias(prefix + k) for k in keys])
+        matched = key_match(target, source_keys, keys, prefix)
+        if partition_by not in keys:
+            affected |= set(map(str, delivery_dates(target.join(source_keys, matched, "left_semi"), partition_by)))
+        base = target.where(F.col(partition_by).cast("string").isin(sorted(affected)))
+        kept = base.join(source_keys, matched, "left_anti")
+        # A delivery that is loaded again replaces all rows of its partition: the keys alone show it.
+        if partition_by not in keys or not kept.select(*keys).isEmpty():
+            kept.write.mode("append").partitionBy(partition_by).parquet(stage)
+        _commit_staged(store, name, partition_by, sorted(affected))
 
 
 def merge_columns(store: TableStore, name: str, source: DataFrame, keys: Sequence[str],

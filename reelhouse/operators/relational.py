@@ -21,10 +21,11 @@ def label_bridge(bridge: DataFrame, dimension: DataFrame, key: str, name: str,
     smallest id carrying the name is kept as well.  Bridge rows whose key has
     no dimension row drop out (inner join).  The dimension is reduced to its
     distinct (id, name) pairs first, so Spark can broadcast it when its
-    measured size is small.
+    measured size is small.  Rows come partitioned by ``keep``, ready to be
+    joined on those columns without another shuffle.
     """
     names = dimension.select(key, name).distinct()
-    joined = bridge.select(*keep, key).join(names, key)
+    joined = bridge.select(*keep, key).join(names, key).repartition(*keep)
     if keep_id:
         return joined.groupBy(*keep, name).agg(F.min(key).alias(key))
     return joined.select(*keep, name).distinct()

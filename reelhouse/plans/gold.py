@@ -155,6 +155,7 @@ def country_company(silver: Silver, deliveries: Sequence[str] | None = None,
                  .select("file_date", "company_id", "company_name")
                  .join(silver["movie_company"].select("movie_id", "company_id").distinct(),
                        "company_id")
+                 .repartition("file_date", "movie_id")
                  .groupBy("file_date", "movie_id", "company_name")
                  .agg(F.min("company_id").alias("company_id")))
     rows = movies.join(countries, ["file_date", "movie_id"]).join(companies, ["file_date", "movie_id"])
@@ -166,24 +167,24 @@ def movie_facts(silver: Silver, delivery: str) -> DataFrame:
     """Distinct movie x country x company facts for one delivery's movies.
 
     Bridges and dimensions are read across every delivery.  Each bridge is
-    labelled and reduced to distinct rows before the fan-out, so repeated
-    bridge rows never multiply the join.
+    labelled and reduced to distinct rows before the fan-out, as the movies are, so
+    repeated rows never multiply the join and its rows are distinct.
     """
     movies = delivery_movies(silver, [delivery]).select(
         "movie_id", "year_release_date", F.col("budget").cast("double").alias("budget"),
-        as_number("revenue").alias("revenue"))
+        as_number("revenue").alias("revenue")).repartition("movie_id").distinct()
     # The bridges hold every delivery: cut them to this delivery's movies first.
     silver = of_movies(silver, movies)
     countries = (silver["production_country"].select("movie_id", "country_id")
-                 .join(silver["country"].select("country_id", "country_name"), "country_id")
-                 .distinct())
+                 .join(silver["country"].select("country_id", "country_name").distinct(), "country_id")
+                 .repartition("movie_id").distinct())
     companies = (silver["movie_company"].select("movie_id", "company_id")
-                 .join(silver["production_company"].select("company_id", "company_name"),
+                 .join(silver["production_company"].select("company_id", "company_name").distinct(),
                        "company_id")
-                 .distinct())
+                 .repartition("movie_id").distinct())
     rows = movies.join(countries, "movie_id").join(companies, "movie_id")
     return rows.select("year_release_date", "country_name", "company_name", "budget", "revenue",
-                       "movie_id", "country_id", "company_id").distinct()
+                       "movie_id", "country_id", "company_id")
 
 
 # ---------------------------------------------------------------------------

@@ -146,3 +146,20 @@ def test_merge_columns_leaves_untouched_partitions_alone(spark, scratch):
     assert kept == {f for f in before if "part=0" not in f}
     got = {r.k: (r.v, r.created_date, r.updated_date) for r in store.read("f").collect()}
     assert len(got) == 21 and got[4] == (5.0, d16, d23) and got[24] == (2.0, d23, None) and got[5] == (1.0, d16, None)
+
+
+def test_an_upsert_computes_its_source_once(spark, scratch):
+    store, computed = TableStore(spark, scratch), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    for week in ("2024-12-16", "2024-12-16", "2024-12-23"):
+        rows = spark.range(6).selectExpr("id", f"'{week}' AS file_date")
+        loads.upsert(store, "ids", rows.mapInPandas(counted, rows.schema), ["id", "file_date"],
+                     partition_by="file_date", partitions=[week])
+    assert computed.value == 18
+    assert sorted(tuple(r) for r in store.read("ids").collect()) == [
+        (i, week) for i in range(6) for week in ("2024-12-16", "2024-12-23")]
