@@ -7,7 +7,8 @@ yearly country totals.
 
 Merging the same rows twice gives the same table.  So a trigger that is repeated after a
 failure, and a delivery that lands again under new file names, change nothing.  Tables that are merged by key are
-partitioned by a hash of the key, and a trigger rewrites only the partitions that its keys fall into.
+partitioned by a hash of the key, and a trigger rewrites only the partitions that its keys fall into.  Links, which
+never change, are only added.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelhouse.datasets import DATASETS, silver_table_schema
 from reelhouse.functions import as_number
-from reelhouse.operators.loads import recover, replace_table, staged_rewrite
+from reelhouse.operators.loads import append, recover, replace_table, staged_rewrite, write_into_partitions
 from reelhouse.operators.relational import latest_version
 from reelhouse.plans.analyses import CURRENT_COLUMNS
 from reelhouse.plans.silver import silver_rows
@@ -102,6 +103,19 @@ def merge_keyed(store: TableStore, table: str, rows: DataFrame, key: str,
     return touched
 
 
+def add_links(store: TableStore, table: str, rows: DataFrame) -> set[int]:
+    """Append the distinct links of movies that a table does not hold yet; returns the partitions that ``rows`` fall into.
+
+    A trigger repeated after it wrote some of its links adds the others.
+    """
+    rows = rows.where("movie_id IS NOT NULL").withColumn("slice", F.pmod(F.xxhash64("movie_id"), F.lit(SLICES)).cast("int"))
+    touched = {r[0] for r in rows.select("slice").distinct().collect()}
+    if touched:
+        store.declare(table, rows.schema, ("slice",))
+        append(store, table, rows.subtract(_part(store, table, touched).select(rows.columns)), ["slice"])
+    return touched
+
+
 def _derive(store: TableStore, table: str, content: DataFrame, touched: Iterable[int]) -> None:
     """Replace the partitions of a table that is worked out from others."""
     store.declare(table, content.schema, ("slice",))
@@ -190,12 +204,15 @@ def start_credited_movies(store: TableStore, landings: dict[str, str], checkpoin
     columns = ["movie_id", "person_id", "character_name"]
 
     def merge(store: TableStore, batch: DataFrame, batch_id: int) -> None:
-        touched = _merge_movies(store, batch) | merge_keyed(
-            store, CREDITS, batch.where("dataset = 'movie_cast'").select(columns), "movie_id", DataFrame.distinct)
+        touched = _merge_movies(store, batch) | add_links(
+            store, CREDITS, batch.where("dataset = 'movie_cast'").select(columns))
         if touched and store.is_declared(CREDITS) and store.is_declared(CURRENT_MOVIES):
             joined = _part(store, CREDITS, touched).join(
                 _part(store, CURRENT_MOVIES, touched).select("movie_id", "title"), "movie_id")
-            _derive(store, CREDITED_MOVIES, joined.select(*columns, "title", "slice"), touched)
+            rows = joined.select(*columns, "title", "slice")
+            store.declare(CREDITED_MOVIES, rows.schema, ("slice",))
+            # No partition loses all its rows, because credits and movies stay.
+            write_into_partitions(rows, store.path(CREDITED_MOVIES), "slice")
 
     return merge_stream(store, _streams(store, landings, files_per_trigger), checkpoint, available_now, merge)
 
@@ -210,9 +227,9 @@ def start_country_totals(store: TableStore, landings: dict[str, str], checkpoint
     """
 
     def merge(store: TableStore, batch: DataFrame, batch_id: int) -> None:
-        touched = _merge_movies(store, batch) | merge_keyed(
+        touched = _merge_movies(store, batch) | add_links(
             store, MOVIE_COUNTRIES, batch.where("dataset = 'production_country' AND country_id IS NOT NULL")
-            .select("movie_id", "country_id"), "movie_id", DataFrame.distinct)
+            .select("movie_id", "country_id"))
         names = batch.where("dataset = 'country'").select("country_id", "country_name").distinct()
         known = store.read(COUNTRY_NAMES).drop("slice") if store.is_declared(COUNTRY_NAMES) else names.limit(0)
         if not names.exceptAll(known).isEmpty():

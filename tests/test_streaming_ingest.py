@@ -97,3 +97,17 @@ def test_corrected_movies_take_their_old_values_back(spark, scratch):
                      (2021, "New Xanadu", 1, 6, 30.0), (2021, "Xanadu", 1, 6, 30.0)]
     land(spark, landings["movie"], "movie", [movie(1, "one", "6", "1999-01-01")], WEEKS[2])
     assert run() == [(2020, "New Xanadu", 1, None, None), (2020, "Xanadu", 1, None, None)]
+
+
+def test_known_credits_are_not_written_again(spark, scratch):
+    store, landings = TableStore(spark, f"{scratch}/tables"), {n: f"{scratch}/{n}" for n in ("movie", "movie_cast")}
+
+    def run():
+        ingest.start_credited_movies(store, landings, f"{scratch}/checkpoint").awaitTermination()
+        return set(store.read(ingest.CREDITS).inputFiles())
+
+    land(spark, landings["movie_cast"], "movie_cast", [(i, 7, None) for i in range(9)], WEEKS[0])
+    first = run()
+    land(spark, landings["movie_cast"], "movie_cast", [(i, 7, None) for i in range(9)] + [(1, 8, "b")], WEEKS[1])
+    assert first < run()
+    assert store.read(ingest.CREDITS).count() == 10
